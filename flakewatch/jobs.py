@@ -12,12 +12,16 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flakewatch.operators import history_checks, requests, scoring
+from flakewatch.functions.columns import archive_key_from_path
+from flakewatch.operators import history_checks, ingest, requests, scoring
+from flakewatch.plans import harvest as harvest_plan
 from flakewatch.plans import report
 from flakewatch.schemas import HISTORY
 from flakewatch.session import scratch_path
-from flakewatch.sources import tables
+from flakewatch.sources import archives as archive_source
+from flakewatch.sources import listings, tables
 
 # The project a single-project job reports on when the caller names none.
 HOT_OWNER = "northwind-labs"
@@ -231,3 +235,155 @@ def report_json(spark: SparkSession, tables_dir: str, output_path: str | None =
     """Write the report as JSON lines, one folder per project; return the records."""
     target = output_path or scratch_path(spark, "report-json")
     return report.write_report_json(flakiness_report(spark, tables_dir), target)
+
+
+# Listings, archives and the harvest -----------------------------------------------------------
+
+
+def listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_listing_pages(spark, table_path(tables_dir, "listing_pages"))
+
+
+def archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_archives(spark, table_path(tables_dir, "archives"))
+
+
+def artifact_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.artifact_listing(listing_pages(spark, tables_dir))
+
+
+def distinct_artifacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    firsts = listings.distinct_artifacts(listings.artifact_listing(listing_pages(spark, tables_dir), with_landed_at=True))
+    return firsts.drop("first_listed_at")
+
+
+def listing_page_check(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Validate every landed page and write the pages that cannot be harvested to a quarantine table."""
+    checked = listings.listing_page_check(listing_pages(spark, tables_dir))
+    target = quarantine_path or scratch_path(spark, "quarantined-pages")
+    checked.where(F.col("status") != "ok").write.mode("overwrite").parquet(target)
+    return checked
+
+
+def archive_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archive_source.archive_extract(archives(spark, tables_dir))
+
+
+def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archive_source.archive_members(archives(spark, tables_dir))
+
+
+def junit_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archive_source.junit_cases(archives(spark, tables_dir))
+
+
+def junit_document_status(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Classify every archive's report; archives whose report is unusable go to a quarantine table."""
+    statuses = archive_source.junit_document_status(archives(spark, tables_dir)).checkpoint(eager=True)
+    target = quarantine_path or scratch_path(spark, "quarantined-archives")
+    statuses.where(F.col("status") != "ok").write.mode("overwrite").parquet(target)
+    return statuses
+
+
+def new_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.new_runs(artifact_listing(spark, tables_dir), history(spark, tables_dir))
+
+
+def _listed_documents(spark: SparkSession, tables_dir: str, listing: DataFrame) -> DataFrame:
+    """Parsed documents of the archives that listed entries point to, checkpointed once."""
+    wanted = listing.where(F.col("artifact_key").isNotNull()).select("artifact_key").distinct()
+    landed = archives(spark, tables_dir).withColumn("artifact_key", archive_key_from_path("path"))
+    needed = landed.join(ingest.size_checked_broadcast(wanted), "artifact_key", "left_semi").drop("artifact_key")
+    return archive_source.parsed_documents(needed).checkpoint(eager=True)
+
+
+def first_usable_artifact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    listing = listings.artifact_listing(listing_pages(spark, tables_dir), with_landed_at=True)
+    return ingest.first_usable_artifact(listing, _listed_documents(spark, tables_dir, listing))
+
+
+def attach_run_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    listing = artifact_listing(spark, tables_dir)
+    cases = archive_source.document_cases(_listed_documents(spark, tables_dir, listing))
+    return ingest.attach_run_metadata(listing, cases)
+
+
+def orphan_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.orphan_archives(archives(spark, tables_dir), artifact_listing(spark, tables_dir))
+
+
+def late_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    firsts = listings.distinct_artifacts(listings.artifact_listing(listing_pages(spark, tables_dir), with_landed_at=True))
+    return ingest.late_archives(firsts, archives(spark, tables_dir))
+
+
+def _decisions(spark: SparkSession, tables_dir: str, outcomes_path: str | None = None) -> DataFrame:
+    """Decide and write the outcomes of harvesting every landed page against the stored history."""
+    folder = outcomes_path or scratch_path(spark, "harvest-outcomes")
+    written, _ = harvest_plan.record_outcomes(
+        spark, listing_pages(spark, tables_dir), archives(spark, tables_dir), history(spark, tables_dir), folder
+    )
+    return written
+
+
+def harvest_outcomes(spark: SparkSession, tables_dir: str, outcomes_path: str | None = None) -> DataFrame:
+    """Every listed entry's harvest outcome, written as a table and read back."""
+    return ingest.harvest_outcomes(_decisions(spark, tables_dir, outcomes_path))
+
+
+def outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.outcome_counts(harvest_outcomes(spark, tables_dir))
+
+
+def dropped_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.dropped_shards(_decisions(spark, tables_dir))
+
+
+def expired_artifact_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.expired_artifact_backlog(_decisions(spark, tables_dir), archives(spark, tables_dir), history(spark, tables_dir))
+
+
+def quarantine_bad_artifacts(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Write every unusable listed entry and page, with its reason, to a quarantine table; return it."""
+    target = quarantine_path or scratch_path(spark, "quarantine")
+    bad = ingest.quarantine(_decisions(spark, tables_dir), listing_pages(spark, tables_dir))
+    bad.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def harvest(
+    spark: SparkSession,
+    tables_dir: str,
+    history_path: str | None = None,
+    outcomes_path: str | None = None,
+    owner: str | None = None,
+    repo: str | None = None,
+) -> DataFrame:
+    """Harvest every landed page against the stored history; return the rows appended.
+
+    The stored ``test_runs`` table is read, never written: new rows go to the history
+    table at ``history_path`` (a fresh folder under the checkpoint folder by default),
+    which together with ``test_runs`` makes up the history.
+    """
+    return harvest_plan.harvest(
+        spark,
+        listing_pages(spark, tables_dir),
+        archives(spark, tables_dir),
+        history_path or scratch_path(spark, "history"),
+        outcomes_path or scratch_path(spark, "harvest-outcomes"),
+        base_history=history(spark, tables_dir),
+        owner=owner,
+        repo=repo,
+    )
+
+
+def harvest_project(spark: SparkSession, tables_dir: str, owner: str = HOT_OWNER, repo: str = HOT_REPO) -> DataFrame:
+    """Harvest one project's landed pages; other projects are left alone."""
+    return harvest(spark, tables_dir, owner=owner, repo=repo)
+
+
+def history_append(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
+    """Harvest into the history and return the whole history after the append, ids included."""
+    target = history_path or scratch_path(spark, "history")
+    harvest(spark, tables_dir, history_path=target)
+    return history(spark, tables_dir).unionByName(tables.read_history(spark, target))
