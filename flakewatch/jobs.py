@@ -18,10 +18,12 @@ from flakewatch.functions.columns import archive_key_from_path
 from flakewatch.operators import history_checks, ingest, requests, scoring
 from flakewatch.plans import harvest as harvest_plan
 from flakewatch.plans import report
-from flakewatch.schemas import HISTORY
+from flakewatch.schemas import HISTORY, TEST_KEY
 from flakewatch.session import scratch_path
 from flakewatch.sources import archives as archive_source
 from flakewatch.sources import listings, tables
+from flakewatch.streaming import changelog as stream_changelog
+from flakewatch.streaming import harvest_streams, history_streams
 
 # The project a single-project job reports on when the caller names none.
 HOT_OWNER = "northwind-labs"
@@ -387,3 +389,118 @@ def history_append(spark: SparkSession, tables_dir: str, history_path: str | Non
     target = history_path or scratch_path(spark, "history")
     harvest(spark, tables_dir, history_path=target)
     return history(spark, tables_dir).unionByName(tables.read_history(spark, target))
+
+
+# Streams ------------------------------------------------------------------------------------------
+#
+# Each streaming job reads its source folder as a file stream, runs until every file
+# present is processed (an ``availableNow`` trigger) and returns the result table.
+# Progress and state live in a checkpoint under the session's checkpoint folder.
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str, str]:
+    base = scratch_path(spark, name)
+    return f"{base}/result", f"{base}/work", f"{base}/checkpoint"
+
+
+def streaming_run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    result, _, checkpoint = _stream_paths(spark, "stream-run-stats")
+    _run(history_streams.run_stats_stream(history_streams.history_stream(spark, tables_dir, "test_runs.parquet"), result, checkpoint))
+    return stream_changelog.current(spark, result, list(TEST_KEY)).select(*TEST_KEY, "total_runs", "passes", "pass_rate")
+
+
+def streaming_failure_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    result, _, checkpoint = _stream_paths(spark, "stream-failure-hours")
+    source = history_streams.history_stream(spark, tables_dir, "test_runs.parquet")
+    _run(history_streams.failure_hours_stream(source, result, checkpoint))
+    return stream_changelog.current(spark, result, [*TEST_KEY, "hour"]).select(*TEST_KEY, "hour", "failures")
+
+
+def streaming_duration_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    result, _, checkpoint = _stream_paths(spark, "stream-duration-score")
+    source = history_streams.history_stream(spark, tables_dir, "test_runs.parquet")
+    _run(history_streams.duration_score_stream(source, result, checkpoint))
+    return stream_changelog.current(spark, result, list(TEST_KEY)).select(*TEST_KEY, "duration_score")
+
+
+def streaming_time_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    result, _, checkpoint = _stream_paths(spark, "stream-time-score")
+    source = history_streams.history_stream(spark, tables_dir, "test_runs.parquet")
+    _run(history_streams.time_score_stream(source, result, checkpoint))
+    return stream_changelog.current(spark, result, list(TEST_KEY)).select(*TEST_KEY, "failures", "time_score")
+
+
+def streaming_flip_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    result, work, checkpoint = _stream_paths(spark, "stream-flip-score")
+    source = history_streams.history_stream(spark, tables_dir, "test_runs.parquet")
+    _run(history_streams.flip_score_stream(source, result, work, checkpoint))
+    return stream_changelog.current(spark, result, list(TEST_KEY)).select(*TEST_KEY, "total_runs", "flips", "flip_score")
+
+
+def streaming_test_last_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    result, work, checkpoint = _stream_paths(spark, "stream-last-status")
+    source = history_streams.history_stream(spark, tables_dir, "test_runs.parquet")
+    _run(history_streams.last_status_stream(source, result, work, checkpoint))
+    return stream_changelog.current(spark, result, list(TEST_KEY)).select(
+        *TEST_KEY, "last_status", "last_run_id", "last_run_at", "streak"
+    )
+
+
+def streaming_flakiness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    result, work, checkpoint = _stream_paths(spark, "stream-report")
+    source = history_streams.history_stream(spark, tables_dir, "test_runs.parquet")
+    _run(history_streams.flakiness_report_stream(source, result, work, checkpoint))
+    return history_streams.current_report(spark, result)
+
+
+def streaming_same_commit_flips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    result, _, checkpoint = _stream_paths(spark, "stream-same-commit")
+    source = history_streams.history_stream(spark, tables_dir, "test_runs.parquet")
+    _run(history_streams.same_commit_flips_stream(source, result, checkpoint))
+    return history_streams.current_same_commit_flips(spark, result)
+
+
+def streaming_junit_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    result, work, checkpoint = _stream_paths(spark, "stream-junit")
+    source = harvest_streams.archive_stream(spark, tables_dir, "archives.parquet")
+    _run(harvest_streams.junit_cases_stream(source, result, f"{work}/quarantine", checkpoint))
+    return spark.read.parquet(result).drop("batch_id")
+
+
+def _harvest_stream(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    base = scratch_path(spark, name)
+    history_path, outcomes_path = f"{base}/history", f"{base}/outcomes"
+    source = harvest_streams.page_table_stream(spark, tables_dir, "listing_pages.parquet")
+    query = harvest_streams.incremental_harvest(
+        source,
+        archives(spark, tables_dir),
+        history_path,
+        outcomes_path,
+        f"{base}/checkpoint",
+        base_history=history(spark, tables_dir),
+    )
+    _run(query)
+    return history_path, outcomes_path
+
+
+def incremental_harvest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Harvest landed pages as a stream; return every row appended to the history."""
+    history_path, _ = _harvest_stream(spark, tables_dir, "stream-harvest")
+    return tables.read_history(spark, history_path).drop("id")
+
+
+def streaming_history_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Harvest landed pages as a stream; return the whole history afterwards, ids included."""
+    history_path, _ = _harvest_stream(spark, tables_dir, "stream-history-append")
+    return history(spark, tables_dir).unionByName(tables.read_history(spark, history_path))
+
+
+def streaming_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, outcomes_path = _harvest_stream(spark, tables_dir, "stream-outcome-counts")
+    return harvest_streams.outcome_counts_table(spark, outcomes_path)

@@ -23,9 +23,9 @@ from flakewatch.functions.columns import (
 from flakewatch.operators.scoring import MIN_RUNS, default_tiebreak, flip_score_expr, named
 from flakewatch.operators.sequence import (
     SEGMENT_COLUMNS,
+    last_status,
     ordered_rows,
     row_transitions,
-    segment_order,
     segment_summaries,
     test_totals,
 )
@@ -59,10 +59,9 @@ def broken_tests(history: DataFrame, min_runs: int = MIN_RUNS) -> DataFrame:
     return per_test.where(broken).select(*TEST_KEY, "total_runs", "last_run_at")
 
 
-def _ordered_segments(history: DataFrame, key: Sequence[str], tiebreak: Sequence[str] | None, extra=()):
+def _ordered_segments(history: DataFrame, key: Sequence[str], tiebreak: Sequence[str] | None):
     tb = default_tiebreak(history) if tiebreak is None else tuple(tiebreak)
-    rows = ordered_rows(history, key, tb)
-    return segment_summaries(rows, key, extra)
+    return segment_summaries(ordered_rows(history, key, tb), key)
 
 
 def status_sequence(history: DataFrame, tiebreak: Sequence[str] | None = None) -> DataFrame:
@@ -90,34 +89,7 @@ def status_sequence(history: DataFrame, tiebreak: Sequence[str] | None = None) -
 
 def test_last_status(history: DataFrame, tiebreak: Sequence[str] | None = None) -> DataFrame:
     """Each test's most recent status, run and time, and how many executions in a row ended so."""
-    summaries = _ordered_segments(
-        named(history), TEST_KEY, tiebreak, extra=[F.max_by("status", "rn").alias("last_status")]
-    )
-    whole = Window.partitionBy(*TEST_KEY).orderBy(*segment_order()).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    later = Window.partitionBy(*TEST_KEY).orderBy(*segment_order()).rowsBetween(1, Window.unboundedFollowing)
-    final_passed = F.last("last_passed").over(whole)
-    s = summaries.withColumn("final_passed", final_passed)
-    breaks = (F.col("last_passed") != F.col("final_passed")) | (F.col("trail") < F.col("n"))
-    s = s.withColumn("breaks", breaks).withColumn("later_break", F.coalesce(F.max("breaks").over(later), F.lit(False)))
-    contribution = (
-        F.when(F.col("later_break"), F.lit(0))
-        .when(~F.col("breaks"), F.col("n"))
-        .when(F.col("last_passed") == F.col("final_passed"), F.col("trail"))
-        .otherwise(F.lit(0))
-    )
-    last_row = F.struct(
-        F.col("seg_hour").isNull().alias("late"),
-        F.coalesce("seg_hour", F.lit(0)).alias("hour"),
-        F.col("seg_block").alias("block"),
-    )
-    return s.groupBy(*TEST_KEY).agg(
-        F.max_by("last_status", last_row).alias("last_status"),
-        F.max_by("last_run_id", last_row).alias("last_run_id"),
-        F.max_by("last_run_at", last_row).alias("last_run_at"),
-        F.sum(contribution).cast("bigint").alias("streak"),
-    )
+    return last_status(_ordered_segments(named(history), TEST_KEY, tiebreak), TEST_KEY)
 
 
 def flakiness_by_week(history: DataFrame, tiebreak: Sequence[str] | None = None) -> DataFrame:

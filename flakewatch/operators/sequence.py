@@ -68,19 +68,30 @@ def ordered_rows(
     )
 
 
-def segment_summaries(rows: DataFrame, key: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
-    """One row per segment of :func:`ordered_rows` output, stitched to its predecessor.
-
-    Columns: the key, the segment, ``n``, ``passes``, ``failures``, ``pass_ms``,
-    ``fail_ms``, ``first_passed``, ``last_passed``, ``trail`` (rows at the segment's
-    end with its last status), ``last_run_id``, ``last_run_at``, ``prev_last_passed``
-    and ``prev_last_run_id`` (the previous segment's last row, null for the first),
-    ``offset`` (rows of the test before this segment) and ``flips`` (status changes
-    inside the segment plus the one at its start, if any).
+SUMMARY_FIELDS = (
+    "n",
+    "passes",
+    "failures",
+    "pass_ms",
+    "fail_ms",
+    "inner_flips",
+    "first_passed",
+    "last_passed",
+    "trail",
+    "last_run_id",
+    "last_run_at",
+    "last_status",
+)
+
+
+def summarize_segments(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One summary row per segment of :func:`ordered_rows` output (see :data:`SUMMARY_FIELDS`).
+
+    ``trail`` counts the rows at the segment's end that share its last status.
     """
     seg = [*key, *SEGMENT_COLUMNS]
-    pass_rn = F.max(F.when(F.col("passed"), F.col("rn")))
-    fail_rn = F.max(F.when(~F.col("passed"), F.col("rn")))
+    pass_rn = F.coalesce(F.max(F.when(F.col("passed"), F.col("rn"))), F.lit(0))
+    fail_rn = F.coalesce(F.max(F.when(~F.col("passed"), F.col("rn"))), F.lit(0))
     summary = rows.groupBy(*seg).agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("passed"), 1)).alias("passes"),
@@ -90,20 +101,27 @@ def segment_summaries(rows: DataFrame, key: Sequence[str], extra: Sequence[Colum
         F.count(F.when(F.col("prev_passed_in_seg") != F.col("passed"), 1)).alias("inner_flips"),
         F.min_by("passed", "rn").alias("first_passed"),
         F.max_by("passed", "rn").alias("last_passed"),
-        F.coalesce(pass_rn, F.lit(0)).alias("last_pass_rn"),
-        F.coalesce(fail_rn, F.lit(0)).alias("last_fail_rn"),
+        pass_rn.alias("last_pass_rn"),
+        fail_rn.alias("last_fail_rn"),
         F.max_by("run_id", "rn").alias("last_run_id"),
         F.max_by("run_at", "rn").alias("last_run_at"),
-        *extra,
+        F.max_by("status", "rn").alias("last_status"),
     )
+    trail = F.col("n") - F.when(F.col("last_passed"), F.col("last_fail_rn")).otherwise(F.col("last_pass_rn"))
+    return summary.withColumn("trail", trail).select(*seg, *SUMMARY_FIELDS)
+
+
+def stitch_segments(summary: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join each segment summary to its predecessor in the test's order.
+
+    Adds ``prev_last_passed`` and ``prev_last_run_id`` (the previous segment's last
+    row, null for the first segment), ``offset`` (rows of the test before this
+    segment) and ``flips`` (changes inside the segment plus the one at its start).
+    """
     w = Window.partitionBy(*key).orderBy(*segment_order())
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        summary.withColumn(
-            "trail",
-            F.col("n") - F.when(F.col("last_passed"), F.col("last_fail_rn")).otherwise(F.col("last_pass_rn")),
-        )
-        .withColumn("prev_last_passed", F.lag("last_passed").over(w))
+        summary.withColumn("prev_last_passed", F.lag("last_passed").over(w))
         .withColumn("prev_last_run_id", F.lag("last_run_id").over(w))
         .withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)).cast("bigint"))
         .withColumn(
@@ -111,7 +129,38 @@ def segment_summaries(rows: DataFrame, key: Sequence[str], extra: Sequence[Colum
             F.col("inner_flips")
             + F.when(F.col("prev_last_passed") != F.col("first_passed"), F.lit(1)).otherwise(F.lit(0)),
         )
-        .drop("last_pass_rn", "last_fail_rn")
+    )
+
+
+def segment_summaries(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Summaries of every segment, stitched to their predecessors."""
+    return stitch_segments(summarize_segments(rows, key), key)
+
+
+def last_status(stitched: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key: the final row's status, run and time, and the streak of rows ending with that status."""
+    ordered = Window.partitionBy(*key).orderBy(*segment_order())
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    later = ordered.rowsBetween(1, Window.unboundedFollowing)
+    s = stitched.withColumn("final_passed", F.last("last_passed").over(whole))
+    breaks = (F.col("last_passed") != F.col("final_passed")) | (F.col("trail") < F.col("n"))
+    s = s.withColumn("breaks", breaks).withColumn("later_break", F.coalesce(F.max("breaks").over(later), F.lit(False)))
+    contribution = (
+        F.when(F.col("later_break"), F.lit(0))
+        .when(~F.col("breaks"), F.col("n"))
+        .when(F.col("last_passed") == F.col("final_passed"), F.col("trail"))
+        .otherwise(F.lit(0))
+    )
+    position = F.struct(
+        F.col("seg_hour").isNull().alias("late"),
+        F.coalesce("seg_hour", F.lit(0)).alias("hour"),
+        F.col("seg_block").alias("block"),
+    )
+    return s.groupBy(*key).agg(
+        F.max_by("last_status", position).alias("last_status"),
+        F.max_by("last_run_id", position).alias("last_run_id"),
+        F.max_by("last_run_at", position).alias("last_run_at"),
+        F.sum(contribution).cast("bigint").alias("streak"),
     )
 
 
