@@ -306,3 +306,178 @@ def history_dedup(history: DataFrame) -> DataFrame:
     best = F.min_by(F.struct(*others), "id")
     deduped = history.groupBy("owner", "repo", "run_id", "position").agg(best.alias("row"))
     return deduped.select(*[F.col(c) if c in ("owner", "repo", "run_id", "position") else F.col(f"row.{c}") for c in HISTORY.fieldNames()])
+
+
+# DuckDB statements of the checks over a ``test_runs`` view, used to test the Spark plans.
+_NAMED_SQL = "SELECT * FROM test_runs WHERE test_name IS NOT NULL"
+_ORDER_SQL = "ORDER BY run_at ASC NULLS LAST, run_id, position, id"
+
+FLIP_EVENTS_SQL = f"""
+WITH o AS (
+    SELECT *, lag(status = 'Passed') OVER w AS prev_passed, lag(run_id) OVER w AS prev_run_id
+    FROM ({_NAMED_SQL}) WINDOW w AS (PARTITION BY owner, repo, test_name {_ORDER_SQL})
+)
+SELECT id, owner, repo, test_name, run_id, timezone('UTC', run_at) AS run_at, commit_hash, prev_run_id,
+       CASE WHEN status = 'Failed' THEN 'to_failed' ELSE 'to_passed' END AS direction
+FROM o WHERE prev_passed IS NOT NULL AND prev_passed <> (status = 'Passed')
+"""
+
+BROKEN_TESTS_SQL = f"""
+SELECT owner, repo, test_name, count(*) AS total_runs, timezone('UTC', max(run_at)) AS last_run_at
+FROM ({_NAMED_SQL}) GROUP BY owner, repo, test_name
+HAVING count(*) >= 5 AND count(*) = count(*) FILTER (WHERE status = 'Failed')
+"""
+
+STATUS_SEQUENCE_SQL = f"""
+SELECT owner, repo, test_name, count(*) AS total_runs,
+       string_agg(CASE WHEN status = 'Passed' THEN 'P' ELSE 'F' END, '' {_ORDER_SQL}) AS sequence
+FROM ({_NAMED_SQL}) GROUP BY owner, repo, test_name
+"""
+
+TEST_LAST_STATUS_SQL = f"""
+WITH o AS (
+    SELECT *, row_number() OVER (PARTITION BY owner, repo, test_name
+                                 ORDER BY run_at DESC NULLS FIRST, run_id DESC, position DESC, id DESC) AS back
+    FROM ({_NAMED_SQL})
+), final AS (
+    SELECT owner, repo, test_name, status AS last_status, run_id AS last_run_id, run_at AS last_run_at
+    FROM o WHERE back = 1
+), brk AS (
+    SELECT o.owner, o.repo, o.test_name, count(*) AS n, min(back) FILTER (WHERE o.status <> f.last_status) AS first_other
+    FROM o JOIN final f USING (owner, repo, test_name) GROUP BY ALL
+)
+SELECT f.owner, f.repo, f.test_name, f.last_status, f.last_run_id, timezone('UTC', f.last_run_at) AS last_run_at,
+       CAST(coalesce(b.first_other - 1, b.n) AS BIGINT) AS streak
+FROM final f JOIN brk b USING (owner, repo, test_name)
+"""
+
+FLAKINESS_BY_WEEK_SQL = f"""
+WITH w AS (
+    SELECT *, CAST(date_trunc('week', timezone('UTC', run_at)) AS DATE) AS week_start
+    FROM ({_NAMED_SQL}) WHERE run_at IS NOT NULL
+), o AS (
+    SELECT *, lag(status = 'Passed') OVER (PARTITION BY owner, repo, test_name, week_start {_ORDER_SQL}) AS prev_passed
+    FROM w
+)
+SELECT owner, repo, test_name, week_start, count(*) AS total_runs,
+       count(*) FILTER (WHERE status = 'Failed') AS failures,
+       CASE WHEN count(*) > 1
+            THEN count(*) FILTER (WHERE prev_passed IS NOT NULL AND prev_passed <> (status = 'Passed'))
+                 / CAST(count(*) - 1 AS DOUBLE)
+            ELSE 0.0 END AS flip_score
+FROM o GROUP BY owner, repo, test_name, week_start
+"""
+
+SAME_COMMIT_FLIPS_SQL = """
+SELECT owner, repo, commit_hash, test_name, count(DISTINCT run_id) AS runs,
+       count(*) FILTER (WHERE status = 'Passed') AS passes, count(*) FILTER (WHERE status = 'Failed') AS failures,
+       timezone('UTC', min(run_at)) AS first_run_at, timezone('UTC', max(run_at)) AS last_run_at
+FROM test_runs WHERE test_name IS NOT NULL AND commit_hash IS NOT NULL
+GROUP BY owner, repo, commit_hash, test_name
+HAVING count(*) FILTER (WHERE status = 'Passed') > 0 AND count(*) FILTER (WHERE status = 'Failed') > 0
+"""
+
+COMMIT_SUMMARY_SQL = """
+SELECT owner, repo, commit_hash, count(DISTINCT run_id) AS runs, count(*) AS executions,
+       count(*) FILTER (WHERE status = 'Failed') AS failures,
+       count(DISTINCT test_name) FILTER (WHERE status = 'Failed') AS failing_tests,
+       timezone('UTC', min(run_at)) AS first_run_at, timezone('UTC', max(run_at)) AS last_run_at
+FROM test_runs WHERE commit_hash IS NOT NULL GROUP BY owner, repo, commit_hash
+"""
+
+RUN_SUMMARY_SQL = """
+SELECT owner, repo, run_id, timezone('UTC', min(run_at)) AS run_at, min(commit_hash) AS commit_hash,
+       count(*) AS rows, count(*) FILTER (WHERE status = 'Failed') AS failures,
+       count(*) FILTER (WHERE test_name IS NULL) AS nameless, CAST(sum(duration_ms) AS BIGINT) AS total_ms
+FROM test_runs GROUP BY owner, repo, run_id
+"""
+
+REPEATED_NAMES_IN_RUN_SQL = f"""
+SELECT owner, repo, run_id, test_name, count(DISTINCT position) AS positions,
+       count(DISTINCT position) FILTER (WHERE status = 'Failed') AS failures
+FROM ({_NAMED_SQL}) GROUP BY owner, repo, run_id, test_name HAVING count(DISTINCT position) >= 2
+"""
+
+NAME_VARIANTS_SQL = f"""
+WITH names AS (
+    SELECT owner, repo, test_name, count(*) AS rows,
+           lower(regexp_replace(test_name, '^\\s+|\\s+$', '', 'g')) AS normalized
+    FROM ({_NAMED_SQL}) GROUP BY owner, repo, test_name
+)
+SELECT owner, repo, normalized, test_name, rows FROM (
+    SELECT *, count(*) OVER (PARTITION BY owner, repo, normalized) AS variants FROM names)
+WHERE variants >= 2
+"""
+
+LATE_RUNS_SQL = """
+WITH runs AS (
+    SELECT owner, repo, run_id, min(run_at) AS run_at FROM test_runs WHERE run_at IS NOT NULL GROUP BY ALL
+), scan AS (
+    SELECT *, max(run_at) OVER (PARTITION BY owner, repo ORDER BY run_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+    FROM runs
+)
+SELECT owner, repo, run_id, timezone('UTC', run_at) AS run_at,
+       CAST((epoch_us(before) - epoch_us(run_at)) // 1000000 AS BIGINT) AS lead_seconds
+FROM scan WHERE run_at < before
+"""
+
+POSITION_BY_STATUS_SQL = f"""
+SELECT owner, repo, test_name,
+       count(*) FILTER (WHERE status = 'Passed') AS passed_runs, count(*) FILTER (WHERE status = 'Failed') AS failed_runs,
+       avg(position) FILTER (WHERE status = 'Passed') AS passed_position,
+       avg(position) FILTER (WHERE status = 'Failed') AS failed_position,
+       avg(position) FILTER (WHERE status = 'Failed') - avg(position) FILTER (WHERE status = 'Passed') AS position_gap
+FROM ({_NAMED_SQL}) GROUP BY owner, repo, test_name
+"""
+
+SLOWEST_TESTS_SQL = f"""
+WITH per AS (
+    SELECT owner, repo, test_name, count(*) AS runs, CAST(sum(duration_ms) AS BIGINT) AS total_ms
+    FROM ({_NAMED_SQL}) GROUP BY ALL
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY owner, repo ORDER BY total_ms DESC, test_name) AS rank,
+           sum(total_ms) OVER (PARTITION BY owner, repo) AS project_ms
+    FROM per
+)
+SELECT owner, repo, CAST(rank AS INTEGER) AS rank, test_name, runs, total_ms, total_ms / CAST(runs AS DOUBLE) AS mean_ms,
+       CASE WHEN project_ms <> 0 THEN total_ms / CAST(project_ms AS DOUBLE) END AS share
+FROM ranked WHERE rank <= 10
+"""
+
+PROJECT_FAILURE_HOURS_SQL = """
+SELECT owner, repo, CAST(hour(timezone('UTC', run_at)) AS INTEGER) AS hour, count(*) AS executions,
+       count(*) FILTER (WHERE status = 'Failed') AS failures,
+       count(*) FILTER (WHERE status = 'Failed') / CAST(count(*) AS DOUBLE) AS failure_share
+FROM test_runs WHERE run_at IS NOT NULL GROUP BY ALL
+"""
+
+HISTORY_VALIDATION_SQL = """
+WITH runs AS (
+    SELECT owner, repo, run_id, count(*) AS rows, count(DISTINCT position) AS positions,
+           count(DISTINCT coalesce(CAST(run_at AS VARCHAR), '<null>')) > 1
+           OR count(DISTINCT coalesce(commit_hash, '<null>')) > 1 AS split
+    FROM test_runs GROUP BY ALL
+), projects AS (
+    SELECT owner, repo, count(*) AS rows, count(DISTINCT run_id) AS runs, count(DISTINCT test_name) AS tests,
+           count(*) FILTER (WHERE test_name IS NULL) AS null_names, count(*) FILTER (WHERE run_at IS NULL) AS null_run_at,
+           count(*) FILTER (WHERE status IS NULL OR status NOT IN ('Passed', 'Failed')) AS bad_status
+    FROM test_runs GROUP BY ALL
+), run_totals AS (
+    SELECT owner, repo, CAST(sum(rows - positions) AS BIGINT) AS repeated_keys, count(*) FILTER (WHERE split) AS split_runs
+    FROM runs GROUP BY ALL
+)
+SELECT p.owner, p.repo, p.rows, p.runs, p.tests, p.null_names, p.null_run_at, r.repeated_keys, p.bad_status, r.split_runs
+FROM projects p JOIN run_totals r USING (owner, repo)
+"""
+
+HISTORY_DEDUP_SQL = """
+SELECT id, owner, repo, run_id, commit_hash, test_name, status, timezone('UTC', run_at) AS run_at, duration_ms, position
+FROM test_runs
+QUALIFY row_number() OVER (PARTITION BY owner, repo, run_id, position ORDER BY id) = 1
+"""
+
+HISTORY_SCAN_SQL = """
+SELECT owner, repo, run_id, commit_hash, test_name, status, timezone('UTC', run_at) AS run_at, duration_ms, position
+FROM test_runs WHERE owner = 'northwind-labs' AND repo = 'core-platform'
+"""

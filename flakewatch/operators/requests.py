@@ -89,3 +89,51 @@ def request_volume(requests: DataFrame, unanswered: DataFrame) -> DataFrame:
     return flagged.groupBy("owner", "repo", utc_date("requested_at").alias("day"), "source").agg(
         F.count(F.lit(1)).alias("requests"), F.count("missed").alias("unanswered")
     )
+
+
+def requests_sql(scores_sql: str) -> dict[str, str]:
+    """DuckDB statements of the request queries over a ``report_requests`` view, given the ranked scores' SQL."""
+    answer = f"""
+SELECT r.request_id, r.owner, r.repo, s.rank, s.test_name, s.total_runs, s.pass_rate, s.flip_score, s.duration_score,
+       s.time_score, s.composite_score
+FROM report_requests r JOIN ({scores_sql}) s ON r.owner = s.owner AND r.repo = s.repo
+WHERE coalesce(r.top, 5) > 0 AND s.rank <= coalesce(r.top, 5)
+"""
+    unanswered = f"""
+SELECT request_id, owner, repo,
+       CASE WHEN coalesce(top, 5) < 0 THEN 'invalid_top'
+            WHEN NOT EXISTS (SELECT 1 FROM ({scores_sql}) s WHERE s.owner = r.owner AND s.repo = r.repo) THEN 'no_data'
+            ELSE 'empty_top' END AS reason
+FROM report_requests r
+WHERE coalesce(top, 5) < 0 OR coalesce(top, 5) = 0
+   OR NOT EXISTS (SELECT 1 FROM ({scores_sql}) s WHERE s.owner = r.owner AND s.repo = r.repo)
+"""
+    retries = """
+WITH o AS (
+    SELECT *, lag(requested_at) OVER w AS prev_at FROM report_requests
+    WINDOW w AS (PARTITION BY owner, repo, top, source ORDER BY requested_at, request_id)
+), flagged AS (
+    SELECT *, (epoch_us(requested_at) - epoch_us(prev_at)) / 1000000.0 AS gap_seconds,
+           coalesce((epoch_us(requested_at) - epoch_us(prev_at)) <= 60000000, false) AS retry
+    FROM o
+), chained AS (
+    SELECT *, last_value(CASE WHEN NOT retry THEN request_id END IGNORE NULLS) OVER (
+        PARTITION BY owner, repo, top, source ORDER BY requested_at, request_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS original_id
+    FROM flagged
+)
+SELECT request_id, original_id, owner, repo, gap_seconds FROM chained WHERE retry
+"""
+    volume = f"""
+WITH missed AS ({unanswered})
+SELECT r.owner, r.repo, CAST(timezone('UTC', r.requested_at) AS DATE) AS day, r.source, count(*) AS requests,
+       count(m.request_id) AS unanswered
+FROM report_requests r LEFT JOIN missed m USING (request_id)
+GROUP BY r.owner, r.repo, day, r.source
+"""
+    return {
+        "answer_report_requests": answer,
+        "unanswered_requests": unanswered,
+        "request_retries": retries,
+        "request_volume": volume,
+    }

@@ -100,7 +100,7 @@ def significant_tests(history: DataFrame, min_runs: int = MIN_RUNS) -> DataFrame
     """The rows of tests with at least ``min_runs`` rows, unchanged."""
     rows = named(history)
     qualified = rows.groupBy(*TEST_KEY).count().where(F.col("count") >= F.lit(min_runs)).select(*TEST_KEY)
-    return rows.join(qualified, list(TEST_KEY), "left_semi")
+    return rows.join(qualified, list(TEST_KEY), "left_semi").select(*history.columns)
 
 
 def duration_by_status(history: DataFrame) -> DataFrame:
@@ -222,3 +222,96 @@ def merge_scores(
     """All three scores and the composite for every named test, with no minimum of executions."""
     scored = score_totals(test_summaries(history, tiebreak), saturation_ms, min_failures, weights)
     return scored.select(*TEST_KEY, "total_runs", "flip_score", "duration_score", "time_score", "composite_score")
+
+
+# DuckDB statements of the per-test statistics over a ``test_runs`` view, used to
+# check the Spark plans on real tables.
+_NAMED_SQL = "SELECT * FROM test_runs WHERE test_name IS NOT NULL"
+
+RUN_STATS_SQL = f"""
+SELECT owner, repo, test_name, count(*) AS total_runs,
+       count(*) FILTER (WHERE status = 'Passed') AS passes,
+       count(*) FILTER (WHERE status = 'Passed') / CAST(count(*) AS DOUBLE) AS pass_rate
+FROM ({_NAMED_SQL}) GROUP BY owner, repo, test_name
+"""
+
+FAILED_RUNS_SQL = """
+SELECT id, owner, repo, run_id, commit_hash, test_name, status, timezone('UTC', run_at) AS run_at, duration_ms, position
+FROM test_runs WHERE status = 'Failed'
+"""
+
+SIGNIFICANT_TESTS_SQL = f"""
+WITH qualified AS (
+    SELECT owner, repo, test_name FROM ({_NAMED_SQL}) GROUP BY owner, repo, test_name HAVING count(*) >= 5
+)
+SELECT t.id, t.owner, t.repo, t.run_id, t.commit_hash, t.test_name, t.status, timezone('UTC', t.run_at) AS run_at,
+       t.duration_ms, t.position
+FROM ({_NAMED_SQL}) t SEMI JOIN qualified q ON t.owner = q.owner AND t.repo = q.repo AND t.test_name = q.test_name
+"""
+
+DURATION_BY_STATUS_SQL = f"""
+SELECT owner, repo, test_name,
+       count(*) FILTER (WHERE status = 'Passed') AS passed_rows,
+       avg(duration_ms) FILTER (WHERE status = 'Passed') AS mean_passed_ms,
+       count(*) FILTER (WHERE status = 'Failed') AS failed_rows,
+       avg(duration_ms) FILTER (WHERE status = 'Failed') AS mean_failed_ms
+FROM ({_NAMED_SQL}) GROUP BY owner, repo, test_name
+"""
+
+DURATION_SCORE_SQL = f"""
+SELECT owner, repo, test_name,
+       CASE WHEN mean_passed_ms IS NOT NULL AND mean_failed_ms IS NOT NULL AND mean_failed_ms > mean_passed_ms
+            THEN least((mean_failed_ms - mean_passed_ms) / 1000.0::DOUBLE, 1.0::DOUBLE) ELSE 0.0 END AS duration_score
+FROM ({DURATION_BY_STATUS_SQL})
+"""
+
+FAILURE_HOURS_SQL = f"""
+SELECT owner, repo, test_name, CAST(hour(timezone('UTC', run_at)) AS INTEGER) AS hour, count(*) AS failures
+FROM ({_NAMED_SQL}) WHERE status = 'Failed' GROUP BY ALL
+"""
+
+TIME_SCORE_SQL = f"""
+WITH hourly AS ({FAILURE_HOURS_SQL}),
+per_test AS (
+    SELECT owner, repo, test_name, count(*) FILTER (WHERE status = 'Failed') AS failures
+    FROM ({_NAMED_SQL}) GROUP BY owner, repo, test_name
+), busiest AS (
+    SELECT owner, repo, test_name, max(failures) AS top FROM hourly WHERE hour IS NOT NULL GROUP BY ALL
+)
+SELECT p.owner, p.repo, p.test_name, p.failures,
+       CASE WHEN p.failures >= 3 THEN coalesce(b.top, 0) / CAST(p.failures AS DOUBLE) ELSE 0.0 END AS time_score
+FROM per_test p LEFT JOIN busiest b USING (owner, repo, test_name)
+"""
+
+STATUS_TRANSITIONS_SQL = f"""
+WITH o AS (
+    SELECT id, owner, repo, test_name, status = 'Passed' AS passed,
+           row_number() OVER w AS seq, lag(status = 'Passed') OVER w AS prev_passed
+    FROM ({_NAMED_SQL})
+    WINDOW w AS (PARTITION BY owner, repo, test_name ORDER BY run_at ASC NULLS LAST, run_id, position, id)
+)
+SELECT id, owner, repo, test_name, CAST(seq AS BIGINT) AS seq, passed, prev_passed,
+       coalesce(prev_passed <> passed, false) AS is_flip
+FROM o
+"""
+
+FLIP_SCORE_SQL = f"""
+SELECT owner, repo, test_name, count(*) AS total_runs, count(*) FILTER (WHERE is_flip) AS flips,
+       CASE WHEN count(*) > 1 THEN count(*) FILTER (WHERE is_flip) / CAST(count(*) - 1 AS DOUBLE) ELSE 0.0 END AS flip_score
+FROM ({STATUS_TRANSITIONS_SQL}) GROUP BY owner, repo, test_name
+"""
+
+MERGE_SCORES_SQL = f"""
+SELECT f.owner, f.repo, f.test_name, f.total_runs, f.flip_score, d.duration_score, t.time_score,
+       f.flip_score * 0.6::DOUBLE + d.duration_score * 0.2::DOUBLE + t.time_score * 0.2::DOUBLE AS composite_score
+FROM ({FLIP_SCORE_SQL}) f
+JOIN ({DURATION_SCORE_SQL}) d USING (owner, repo, test_name)
+JOIN ({TIME_SCORE_SQL}) t USING (owner, repo, test_name)
+"""
+
+DISTINCT_TESTS_SQL = """
+WITH per_test AS (SELECT owner, repo, test_name, count(*) AS n FROM test_runs GROUP BY ALL)
+SELECT owner, repo, count(test_name) AS tests,
+       count(*) FILTER (WHERE test_name IS NOT NULL AND n >= 5) AS qualifying
+FROM per_test GROUP BY owner, repo
+"""

@@ -34,6 +34,17 @@ def time_order(tiebreak: Sequence[str] = ("id",)) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
 
 
+def join_segments(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on the test key and segment columns; rows without run_at have a null hour, so it matches null-safely."""
+    cols = [*key, *SEGMENT_COLUMNS]
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
+    cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in cols]
+    joined = left.join(r, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti"):
+        return joined
+    return joined.drop(*[f"_r_{c}" for c in cols])
+
+
 def segment_order() -> list[Column]:
     return [F.col("seg_hour").asc_nulls_last(), F.col("seg_block").asc_nulls_last()]
 
@@ -177,7 +188,7 @@ def row_transitions(
     stitch = segment_summaries(rows, key).select(
         *key, *SEGMENT_COLUMNS, "offset", "prev_last_passed", "prev_last_run_id"
     )
-    joined = rows.join(stitch, [*key, *SEGMENT_COLUMNS], "inner")
+    joined = join_segments(rows, stitch, key, "inner")
     first = F.col("rn") == F.lit(1)
     return joined.select(
         *[c for c in rows.columns if c not in ("prev_passed_in_seg", "prev_run_id_in_seg")],

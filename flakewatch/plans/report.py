@@ -256,3 +256,46 @@ FROM composite
 """
 
 FLAKINESS_REPORT_SQL = f"SELECT * FROM ({FLAKINESS_SCORES_SQL}) WHERE rank <= 5"
+
+FLAKINESS_AS_OF_SQL = FLAKINESS_SCORES_SQL.replace(
+    "FROM test_runs WHERE test_name IS NOT NULL",
+    "FROM test_runs WHERE test_name IS NOT NULL AND run_at <= TIMESTAMPTZ '2026-06-01 00:00:00+00'",
+)
+
+TOP_FLAKY_OVERALL_SQL = f"""
+SELECT overall_rank AS rank, owner, repo, test_name, total_runs, pass_rate, flip_score, duration_score, time_score,
+       composite_score
+FROM (
+    SELECT CAST(row_number() OVER (ORDER BY composite_score DESC, owner, repo, test_name) AS INTEGER) AS overall_rank,
+           owner, repo, test_name, total_runs, pass_rate, flip_score, duration_score, time_score, composite_score
+    FROM ({FLAKINESS_SCORES_SQL})
+) WHERE overall_rank <= 5
+"""
+
+SEVERITY_BANDS_SQL = f"""
+SELECT owner, repo, rank, test_name,
+       CASE WHEN composite_score > 0.40 THEN 'red' WHEN composite_score > 0.15 THEN 'yellow' ELSE 'green' END AS composite_band,
+       CASE WHEN flip_score > 0.40 THEN 'red' WHEN flip_score > 0.15 THEN 'yellow' ELSE 'green' END AS flip_band,
+       CASE WHEN duration_score > 0.40 THEN 'red' WHEN duration_score > 0.15 THEN 'yellow' ELSE 'green' END AS duration_band,
+       CASE WHEN time_score > 0.40 THEN 'red' WHEN time_score > 0.15 THEN 'yellow' ELSE 'green' END AS time_band
+FROM ({FLAKINESS_REPORT_SQL})
+"""
+
+PROJECT_SUMMARY_SQL = f"""
+WITH projects AS (
+    SELECT owner, repo, count(DISTINCT run_id) AS runs, count(*) AS executions, count(DISTINCT test_name) AS tests,
+           count(*) FILTER (WHERE status = 'Passed') / CAST(count(*) AS DOUBLE) AS pass_rate,
+           timezone('UTC', min(run_at)) AS first_run_at, timezone('UTC', max(run_at)) AS last_run_at
+    FROM test_runs GROUP BY owner, repo
+), bands AS (
+    SELECT owner, repo, count(*) AS qualifying,
+           count(*) FILTER (WHERE composite_score > 0.40) AS red,
+           count(*) FILTER (WHERE composite_score > 0.15 AND composite_score <= 0.40) AS yellow,
+           count(*) FILTER (WHERE composite_score <= 0.15) AS green
+    FROM ({FLAKINESS_SCORES_SQL}) GROUP BY owner, repo
+)
+SELECT p.owner, p.repo, p.runs, p.executions, p.tests, coalesce(b.qualifying, 0) AS qualifying, p.pass_rate,
+       coalesce(b.red, 0) AS red, coalesce(b.yellow, 0) AS yellow, coalesce(b.green, 0) AS green,
+       p.first_run_at, p.last_run_at
+FROM projects p LEFT JOIN bands b USING (owner, repo)
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +20,9 @@ from flakewatch.functions import junit
 from flakewatch.functions.columns import archive_key_from_path, case_status, duration_millis, valid_seconds
 from flakewatch.schemas import RAW_CASE
 
+# The per-document helpers travel with the tasks, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(junit)
+
 _MEMBERS_SCHEMA = T.StructType(
     [
         T.StructField("artifact_key", T.StringType()),
@@ -53,24 +57,26 @@ def keyed(archives: DataFrame) -> DataFrame:
     return archives.select(archive_key_from_path("path").alias("artifact_key"), "content")
 
 
-def _members_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys, names, sizes = [], [], []
-        for key, content in zip(batch.column("artifact_key").to_pylist(), batch.column("content").to_pylist()):
-            members = junit.list_members(content)
-            for name, size in members or ():
-                keys.append(key)
-                names.append(name)
-                sizes.append(size)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys, pa.string()), pa.array(names, pa.string()), pa.array(sizes, pa.int64())],
-            names=["artifact_key", "member", "size"],
-        )
+def _members_batches():
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, names, sizes = [], [], []
+            for key, content in zip(batch.column("artifact_key").to_pylist(), batch.column("content").to_pylist()):
+                for name, size in junit.list_members(content) or ():
+                    keys.append(key)
+                    names.append(name)
+                    sizes.append(size)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys, pa.string()), pa.array(names, pa.string()), pa.array(sizes, pa.int64())],
+                names=["artifact_key", "member", "size"],
+            )
+
+    return run
 
 
 def archive_members(archives: DataFrame) -> DataFrame:
     """One row per member of every readable ZIP archive: stored name and uncompressed size."""
-    return keyed(archives).mapInArrow(_members_batches, _MEMBERS_SCHEMA)
+    return keyed(archives).mapInArrow(_members_batches(), _MEMBERS_SCHEMA)
 
 
 def _extract_batches(member: str, max_bytes: int | None):

@@ -114,3 +114,43 @@ def distinct_artifacts(listing: DataFrame) -> DataFrame:
 def listing_rank(partition_cols: tuple[str, ...]):
     """Row number of an entry in listing order within ``partition_cols``."""
     return F.row_number().over(Window.partitionBy(*partition_cols).orderBy(*LISTING_ORDER))
+
+
+# DuckDB statements of the listing queries over a ``listing_pages`` view, used to test them.
+_PAGES_SQL = """
+SELECT path AS page_path, owner, repo, landed_at, body,
+       CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN
+                CASE WHEN json_type(body, '$.artifacts') = 'ARRAY' THEN 'ok' ELSE 'no_artifacts' END
+            ELSE 'malformed' END AS status
+FROM listing_pages
+"""
+
+LISTING_PAGE_CHECK_SQL = f"""
+SELECT page_path, owner, repo, timezone('UTC', landed_at) AS landed_at, status,
+       CAST(CASE WHEN status = 'ok' THEN json_array_length(body, '$.artifacts') ELSE 0 END AS INTEGER) AS artifacts,
+       CAST(CASE WHEN status = 'ok' THEN (
+           SELECT count(*) FROM unnest(CAST(json_extract(body, '$.artifacts[*]') AS JSON[])) AS u(a)
+           WHERE json_extract(u.a, '$.workflow_run.id') IS NULL
+              OR json_type(json_extract(u.a, '$.workflow_run.id')) = 'NULL') ELSE 0 END AS INTEGER) AS missing_runs
+FROM ({_PAGES_SQL})
+"""
+
+ARTIFACT_LISTING_SQL = f"""
+WITH entries AS (
+    SELECT page_path, owner, repo, landed_at, u.a, u.pos
+    FROM ({_PAGES_SQL}) p,
+         unnest(CAST(json_extract(body, '$.artifacts[*]') AS JSON[])) WITH ORDINALITY AS u(a, pos)
+    WHERE status = 'ok'
+)
+SELECT page_path, CAST(pos - 1 AS INTEGER) AS listing_pos, owner, repo,
+       CAST(json_extract(a, '$.id') AS BIGINT) AS artifact_id,
+       json_extract_string(a, '$.name') AS artifact_name,
+       CAST(json_extract(a, '$.workflow_run.id') AS BIGINT) AS run_id,
+       json_extract_string(a, '$.workflow_run.head_sha') AS commit_hash,
+       json_extract_string(a, '$.created_at') AS created_at,
+       timezone('UTC', try_cast(nullif(trim(json_extract_string(a, '$.created_at')), '') AS TIMESTAMPTZ)) AS run_at,
+       json_extract_string(a, '$.archive_download_url') AS archive_download_url,
+       sha256(json_extract_string(a, '$.archive_download_url')) AS artifact_key,
+       CAST(json_extract(a, '$.expired') AS BOOLEAN) AS expired
+FROM entries
+"""

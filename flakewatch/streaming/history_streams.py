@@ -38,6 +38,7 @@ from flakewatch.plans.report import _project_rank
 from flakewatch.session import path_exists
 from flakewatch.operators.sequence import (
     SEGMENT_COLUMNS,
+    join_segments,
     last_status,
     ordered_rows,
     stitch_segments,
@@ -171,7 +172,7 @@ def segment_stream(
         written = changelog.write_changes(with_segments(_named(batch)), batch_id, rows_path)
         touched_segments = size_checked_broadcast(written.select(*seg_key).distinct())
         stored = spark.read.schema(written.schema).parquet(rows_path).drop("batch_id")
-        affected = stored.join(touched_segments, seg_key, "left_semi")
+        affected = join_segments(stored, touched_segments, TEST_KEY, "left_semi")
         tiebreak = ("id",)
         rows = ordered_rows(affected.drop(*SEGMENT_COLUMNS), TEST_KEY, tiebreak)
         summaries = changelog.write_changes(summarize_segments(rows, TEST_KEY), batch_id, segments_path)

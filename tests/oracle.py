@@ -36,10 +36,23 @@ def rows(frame: pd.DataFrame) -> list[tuple]:
     frame = _normalise(frame)
     out = []
     for rec in frame.itertuples(index=False):
-        out.append(tuple(None if (v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT) else v for v in rec))
+        out.append(tuple(_scalar(v) for v in rec))
     return out
 
 
+def _scalar(v):
+    if v is None or isinstance(v, (bytes, bytearray, list, tuple, dict)):
+        return v
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        return v
+    if hasattr(v, "item") and not hasattr(v, "isoformat"):
+        return v.item()
+    return v
+
+
 def _sort_key(row):
     return tuple(f"{v:.9g}" if isinstance(v, float) else str(v) for v in row)
 
