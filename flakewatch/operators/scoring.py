@@ -60,9 +60,9 @@ def flip_score_expr(flips: str = "flips", total: str = "total_runs") -> Column:
 
 def duration_score_expr(
     pass_ms: str = "pass_ms",
-    passes: str = "passes",
+    passes: str = "timed_passes",
     fail_ms: str = "fail_ms",
-    failures: str = "failures",
+    failures: str = "timed_failures",
     saturation_ms: float = SATURATION_MS,
 ) -> Column:
     mean_pass = F.col(pass_ms) / F.col(passes)
@@ -116,9 +116,9 @@ def duration_by_status(history: DataFrame) -> DataFrame:
 def duration_score(history: DataFrame, saturation_ms: float = SATURATION_MS) -> DataFrame:
     """How much slower failures are than passes, saturating at ``saturation_ms``."""
     sums = named(history).groupBy(*TEST_KEY).agg(
-        F.count(F.when(passed_flag(), 1)).alias("passes"),
+        F.count(F.when(passed_flag(), F.col("duration_ms"))).alias("timed_passes"),
         F.sum(F.when(passed_flag(), F.col("duration_ms"))).alias("pass_ms"),
-        F.count(F.when(failed_flag(), 1)).alias("failures"),
+        F.count(F.when(failed_flag(), F.col("duration_ms"))).alias("timed_failures"),
         F.sum(F.when(failed_flag(), F.col("duration_ms"))).alias("fail_ms"),
     )
     return sums.select(*TEST_KEY, duration_score_expr(saturation_ms=saturation_ms).alias("duration_score"))

@@ -85,6 +85,8 @@ SUMMARY_FIELDS = (
     "failures",
     "pass_ms",
     "fail_ms",
+    "timed_passes",
+    "timed_failures",
     "inner_flips",
     "first_passed",
     "last_passed",
@@ -109,6 +111,8 @@ def summarize_segments(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         F.count(F.when(F.col("failed"), 1)).alias("failures"),
         F.sum(F.when(F.col("passed"), F.col("duration_ms"))).alias("pass_ms"),
         F.sum(F.when(F.col("failed"), F.col("duration_ms"))).alias("fail_ms"),
+        F.count(F.when(F.col("passed"), F.col("duration_ms"))).alias("timed_passes"),
+        F.count(F.when(F.col("failed"), F.col("duration_ms"))).alias("timed_failures"),
         F.count(F.when(F.col("prev_passed_in_seg") != F.col("passed"), 1)).alias("inner_flips"),
         F.min_by("passed", "rn").alias("first_passed"),
         F.max_by("passed", "rn").alias("last_passed"),
@@ -202,7 +206,8 @@ def test_totals(summaries: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per test: sums over its segments plus the busiest UTC hour of day for failures.
 
     Columns: the key, ``total_runs``, ``passes``, ``failures``, ``flips``,
-    ``pass_ms``, ``fail_ms``, ``max_hour_failures`` (null when no failure has a run_at).
+    ``pass_ms``, ``fail_ms``, ``timed_passes``, ``timed_failures`` (executions with a
+    known duration), ``max_hour_failures`` (null when no failure has a run_at).
     """
     hourly = summaries.groupBy(*key, F.pmod(F.col("seg_hour"), F.lit(24)).alias("hour")).agg(
         F.sum("n").alias("n"),
@@ -211,6 +216,8 @@ def test_totals(summaries: DataFrame, key: Sequence[str]) -> DataFrame:
         F.sum("flips").alias("flips"),
         F.sum("pass_ms").alias("pass_ms"),
         F.sum("fail_ms").alias("fail_ms"),
+        F.sum("timed_passes").alias("timed_passes"),
+        F.sum("timed_failures").alias("timed_failures"),
     )
     return hourly.groupBy(*key).agg(
         F.sum("n").cast("bigint").alias("total_runs"),
@@ -219,5 +226,7 @@ def test_totals(summaries: DataFrame, key: Sequence[str]) -> DataFrame:
         F.sum("flips").cast("bigint").alias("flips"),
         F.sum("pass_ms").alias("pass_ms"),
         F.sum("fail_ms").alias("fail_ms"),
+        F.sum("timed_passes").cast("bigint").alias("timed_passes"),
+        F.sum("timed_failures").cast("bigint").alias("timed_failures"),
         F.max(F.when(F.col("hour").isNotNull() & (F.col("failures") > 0), F.col("failures"))).alias("max_hour_failures"),
     )

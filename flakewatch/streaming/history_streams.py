@@ -113,9 +113,9 @@ def duration_score_stream(
 ) -> StreamingQuery:
     """Keep each test's slow-failure score current from running sums per status."""
     sums = _named(stream).groupBy(*TEST_KEY).agg(
-        F.count(F.when(passed_flag(), 1)).alias("passes"),
+        F.count(F.when(passed_flag(), F.col("duration_ms"))).alias("timed_passes"),
         F.sum(F.when(passed_flag(), F.col("duration_ms"))).alias("pass_ms"),
-        F.count(F.when(failed_flag(), 1)).alias("failures"),
+        F.count(F.when(failed_flag(), F.col("duration_ms"))).alias("timed_failures"),
         F.sum(F.when(failed_flag(), F.col("duration_ms"))).alias("fail_ms"),
     )
 
