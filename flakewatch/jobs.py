@@ -19,7 +19,7 @@ from flakewatch.operators import history_checks, ingest, requests, scoring
 from flakewatch.plans import harvest as harvest_plan
 from flakewatch.plans import report
 from flakewatch.schemas import HISTORY, TEST_KEY
-from flakewatch.session import scratch_path
+from flakewatch.session import is_directory, scratch_path
 from flakewatch.sources import archives as archive_source
 from flakewatch.sources import listings, tables
 from flakewatch.streaming import changelog as stream_changelog
@@ -404,6 +404,18 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """(folder, file glob) to watch for a table: its part files when it is a folder, else the one file."""
+    path = table_path(tables_dir, name)
+    if is_directory(spark, path):
+        return path, "*.parquet"
+    return tables_dir, f"{name}.parquet"
+
+
+def _history_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history_streams.history_stream(spark, *_stream_source(spark, tables_dir, "test_runs"))
+
+
 def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str, str]:
     base = scratch_path(spark, name)
     return f"{base}/result", f"{base}/work", f"{base}/checkpoint"
@@ -411,41 +423,41 @@ def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str, str]:
 
 def streaming_run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     result, _, checkpoint = _stream_paths(spark, "stream-run-stats")
-    _run(history_streams.run_stats_stream(history_streams.history_stream(spark, tables_dir, "test_runs.parquet"), result, checkpoint))
+    _run(history_streams.run_stats_stream(_history_source(spark, tables_dir), result, checkpoint))
     return stream_changelog.current(spark, result, list(TEST_KEY)).select(*TEST_KEY, "total_runs", "passes", "pass_rate")
 
 
 def streaming_failure_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     result, _, checkpoint = _stream_paths(spark, "stream-failure-hours")
-    source = history_streams.history_stream(spark, tables_dir, "test_runs.parquet")
+    source = _history_source(spark, tables_dir)
     _run(history_streams.failure_hours_stream(source, result, checkpoint))
     return stream_changelog.current(spark, result, [*TEST_KEY, "hour"]).select(*TEST_KEY, "hour", "failures")
 
 
 def streaming_duration_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     result, _, checkpoint = _stream_paths(spark, "stream-duration-score")
-    source = history_streams.history_stream(spark, tables_dir, "test_runs.parquet")
+    source = _history_source(spark, tables_dir)
     _run(history_streams.duration_score_stream(source, result, checkpoint))
     return stream_changelog.current(spark, result, list(TEST_KEY)).select(*TEST_KEY, "duration_score")
 
 
 def streaming_time_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     result, _, checkpoint = _stream_paths(spark, "stream-time-score")
-    source = history_streams.history_stream(spark, tables_dir, "test_runs.parquet")
+    source = _history_source(spark, tables_dir)
     _run(history_streams.time_score_stream(source, result, checkpoint))
     return stream_changelog.current(spark, result, list(TEST_KEY)).select(*TEST_KEY, "failures", "time_score")
 
 
 def streaming_flip_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     result, work, checkpoint = _stream_paths(spark, "stream-flip-score")
-    source = history_streams.history_stream(spark, tables_dir, "test_runs.parquet")
+    source = _history_source(spark, tables_dir)
     _run(history_streams.flip_score_stream(source, result, work, checkpoint))
     return stream_changelog.current(spark, result, list(TEST_KEY)).select(*TEST_KEY, "total_runs", "flips", "flip_score")
 
 
 def streaming_test_last_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     result, work, checkpoint = _stream_paths(spark, "stream-last-status")
-    source = history_streams.history_stream(spark, tables_dir, "test_runs.parquet")
+    source = _history_source(spark, tables_dir)
     _run(history_streams.last_status_stream(source, result, work, checkpoint))
     return stream_changelog.current(spark, result, list(TEST_KEY)).select(
         *TEST_KEY, "last_status", "last_run_id", "last_run_at", "streak"
@@ -454,21 +466,21 @@ def streaming_test_last_status(spark: SparkSession, tables_dir: str) -> DataFram
 
 def streaming_flakiness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     result, work, checkpoint = _stream_paths(spark, "stream-report")
-    source = history_streams.history_stream(spark, tables_dir, "test_runs.parquet")
+    source = _history_source(spark, tables_dir)
     _run(history_streams.flakiness_report_stream(source, result, work, checkpoint))
     return history_streams.current_report(spark, result)
 
 
 def streaming_same_commit_flips(spark: SparkSession, tables_dir: str) -> DataFrame:
     result, _, checkpoint = _stream_paths(spark, "stream-same-commit")
-    source = history_streams.history_stream(spark, tables_dir, "test_runs.parquet")
+    source = _history_source(spark, tables_dir)
     _run(history_streams.same_commit_flips_stream(source, result, checkpoint))
     return history_streams.current_same_commit_flips(spark, result)
 
 
 def streaming_junit_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     result, work, checkpoint = _stream_paths(spark, "stream-junit")
-    source = harvest_streams.archive_stream(spark, tables_dir, "archives.parquet")
+    source = harvest_streams.archive_stream(spark, *_stream_source(spark, tables_dir, "archives"))
     _run(harvest_streams.junit_cases_stream(source, result, f"{work}/quarantine", checkpoint))
     return spark.read.parquet(result).drop("batch_id")
 
@@ -476,7 +488,7 @@ def streaming_junit_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _harvest_stream(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
     base = scratch_path(spark, name)
     history_path, outcomes_path = f"{base}/history", f"{base}/outcomes"
-    source = harvest_streams.page_table_stream(spark, tables_dir, "listing_pages.parquet")
+    source = harvest_streams.page_table_stream(spark, *_stream_source(spark, tables_dir, "listing_pages"))
     query = harvest_streams.incremental_harvest(
         source,
         archives(spark, tables_dir),
