@@ -239,6 +239,32 @@ def report_json(spark: SparkSession, tables_dir: str, output_path: str | None =
     return report.write_report_json(flakiness_report(spark, tables_dir), target)
 
 
+def passed_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored row with its passed and failed flags."""
+    return scoring.flagged_rows(history(spark, tables_dir))
+
+
+def run_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored row with the UTC hour of day of its run."""
+    return scoring.run_hours(history(spark, tables_dir))
+
+
+def fill_missing_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time scores of every qualifying test, zero for tests that never failed."""
+    return scoring.fill_missing_scores(history(spark, tables_dir))
+
+
+def composite_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoring.composite_scores(history(spark, tables_dir))
+
+
+def top_flaky(
+    spark: SparkSession, tables_dir: str, owner: str = HOT_OWNER, repo: str = HOT_REPO, top: int = report.DEFAULT_TOP
+) -> DataFrame:
+    """One project's flakiest tests."""
+    return report.top_flaky(history(spark, tables_dir), owner, repo, top)
+
+
 # Listings, archives and the harvest -----------------------------------------------------------
 
 
@@ -287,6 +313,16 @@ def junit_document_status(spark: SparkSession, tables_dir: str, quarantine_path:
     return statuses
 
 
+def case_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The status of every case of every well-formed landed report."""
+    return archive_source.case_statuses(archives(spark, tables_dir))
+
+
+def duration_millis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The duration of every case of every well-formed landed report, as truncated milliseconds."""
+    return archive_source.case_durations(archives(spark, tables_dir))
+
+
 def new_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.new_runs(artifact_listing(spark, tables_dir), history(spark, tables_dir))
 

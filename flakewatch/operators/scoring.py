@@ -224,6 +224,49 @@ def merge_scores(
     return scored.select(*TEST_KEY, "total_runs", "flip_score", "duration_score", "time_score", "composite_score")
 
 
+def flagged_rows(history: DataFrame) -> DataFrame:
+    """Every row with ``passed`` and ``failed``: case-sensitive tests of the status text."""
+    return history.withColumn("passed", passed_flag()).withColumn("failed", failed_flag())
+
+
+def run_hours(history: DataFrame) -> DataFrame:
+    """Every row with the UTC hour of day (0-23) of its run time; null without one."""
+    return history.withColumn("hour", utc_hour("run_at"))
+
+
+def fill_missing_scores(history: DataFrame, min_runs: int = MIN_RUNS, min_failures: int = MIN_FAILURES) -> DataFrame:
+    """Time scores of every qualifying test, 0.0 for tests that never failed.
+
+    Scores are computed from failed rows only, so tests without failures are absent
+    from them; a left join from the qualifying tests fills those in with zero. Both
+    sides are one row per test.
+    """
+    tests = named(history).groupBy(*TEST_KEY).agg(F.count(F.lit(1)).alias("total_runs"))
+    tests = tests.where(F.col("total_runs") >= F.lit(min_runs))
+    hourly = (
+        named(history)
+        .where(failed_flag())
+        .groupBy(*TEST_KEY, utc_hour("run_at").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_test = hourly.groupBy(*TEST_KEY).agg(
+        F.sum("n").cast("bigint").alias("failures"),
+        F.max(F.when(F.col("hour").isNotNull(), F.col("n"))).alias("max_hour_failures"),
+    )
+    scores = per_test.select(*TEST_KEY, "failures", time_score_expr(min_failures=min_failures).alias("time_score"))
+    return tests.join(scores, list(TEST_KEY), "left").select(
+        *TEST_KEY,
+        "total_runs",
+        F.coalesce(F.col("failures"), F.lit(0).cast("bigint")).alias("failures"),
+        F.coalesce(F.col("time_score"), F.lit(0.0)).alias("time_score"),
+    )
+
+
+def composite_scores(history: DataFrame, tiebreak: Sequence[str] | None = None) -> DataFrame:
+    """The weighted composite of the three scores for every named test."""
+    return merge_scores(history, tiebreak).select(*TEST_KEY, "composite_score")
+
+
 # DuckDB statements of the per-test statistics over a ``test_runs`` view, used to
 # check the Spark plans on real tables.
 _NAMED_SQL = "SELECT * FROM test_runs WHERE test_name IS NOT NULL"
@@ -315,3 +358,25 @@ SELECT owner, repo, count(test_name) AS tests,
        count(*) FILTER (WHERE test_name IS NOT NULL AND n >= 5) AS qualifying
 FROM per_test GROUP BY owner, repo
 """
+
+FLAGGED_ROWS_SQL = """
+SELECT id, owner, repo, run_id, commit_hash, test_name, status, timezone('UTC', run_at) AS run_at, duration_ms, position,
+       status = 'Passed' AS passed, status = 'Failed' AS failed
+FROM test_runs
+"""
+
+RUN_HOURS_SQL = """
+SELECT id, owner, repo, run_id, commit_hash, test_name, status, timezone('UTC', run_at) AS run_at, duration_ms, position,
+       CAST(hour(timezone('UTC', run_at)) AS INTEGER) AS hour
+FROM test_runs
+"""
+
+FILL_MISSING_SCORES_SQL = f"""
+WITH tests AS (
+    SELECT owner, repo, test_name, count(*) AS total_runs FROM ({_NAMED_SQL}) GROUP BY ALL HAVING count(*) >= 5
+), scores AS ({TIME_SCORE_SQL})
+SELECT t.owner, t.repo, t.test_name, t.total_runs, coalesce(s.failures, 0) AS failures, coalesce(s.time_score, 0.0) AS time_score
+FROM tests t LEFT JOIN scores s USING (owner, repo, test_name)
+"""
+
+COMPOSITE_SCORE_SQL = f"SELECT owner, repo, test_name, composite_score FROM ({MERGE_SCORES_SQL})"

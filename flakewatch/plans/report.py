@@ -75,6 +75,16 @@ def flakiness_report(
     return scored.withColumn("rank", _project_rank()).where(F.col("rank") <= F.lit(top)).select(*REPORT_COLUMNS)
 
 
+def top_flaky(history: DataFrame, owner: str, repo: str, top: int = DEFAULT_TOP, **kwargs) -> DataFrame:
+    """One project's ``top`` flakiest qualifying tests, highest composite first, ties by name.
+
+    The project filter reaches the scan, so only that project's rows are read.
+    """
+    top = _check_top(top)
+    project = history.where((F.col("owner") == F.lit(owner)) & (F.col("repo") == F.lit(repo)))
+    return flakiness_report(project, top=top, **kwargs)
+
+
 def flakiness_as_of(history: DataFrame, cutoff, top: int | None = None, **kwargs) -> DataFrame:
     """The scores as they stood at ``cutoff``: only executions with run_at at or before it."""
     past = history.where(F.col("run_at") <= F.lit(cutoff).cast("timestamp"))
@@ -272,6 +282,11 @@ FROM (
 ) WHERE overall_rank <= 5
 """
 
+TOP_FLAKY_SQL = f"""
+SELECT * FROM ({FLAKINESS_SCORES_SQL})
+WHERE owner = 'northwind-labs' AND repo = 'core-platform' AND rank <= 5
+"""
+
 SEVERITY_BANDS_SQL = f"""
 SELECT owner, repo, rank, test_name,
        CASE WHEN composite_score > 0.40 THEN 'red' WHEN composite_score > 0.15 THEN 'yellow' ELSE 'green' END AS composite_band,

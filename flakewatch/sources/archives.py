@@ -169,3 +169,28 @@ def junit_document_status(archives: DataFrame, member: str = junit.REPORT_MEMBER
     return parsed_documents(archives, member).select(
         "artifact_key", "status", F.col("case_count").alias("cases"), "failures"
     )
+
+
+def raw_cases(archives: DataFrame, member: str = junit.REPORT_MEMBER) -> DataFrame:
+    """Every case of every well-formed report, whatever its document status, with its raw fields."""
+    raw = keyed(archives).mapInArrow(_parse_batches(member, None), _PARSED_SCHEMA)
+    exploded = raw.select("artifact_key", F.posexplode("cases").alias("pos", "case"))
+    return exploded.select(
+        "artifact_key",
+        (F.col("pos") + F.lit(1)).cast("int").alias("position"),
+        F.col("case.name").alias("test_name"),
+        F.col("case.time").alias("time_text"),
+        F.col("case.has_failure").alias("has_failure"),
+    )
+
+
+def case_statuses(archives: DataFrame, member: str = junit.REPORT_MEMBER) -> DataFrame:
+    """Each case's status: Failed only with a direct failure child; error and skipped cases pass."""
+    return raw_cases(archives, member).withColumn("status", case_status("has_failure"))
+
+
+def case_durations(archives: DataFrame, member: str = junit.REPORT_MEMBER) -> DataFrame:
+    """Each case's time text as truncated milliseconds: 0 when absent, null when not a finite number."""
+    cases = raw_cases(archives, member)
+    millis = F.when(valid_seconds("time_text"), duration_millis("time_text"))
+    return cases.select("artifact_key", "position", "test_name", "time_text", millis.alias("duration_ms"))

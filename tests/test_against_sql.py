@@ -58,6 +58,11 @@ CASES = {
     "request_volume": (jobs.request_volume, REQUESTS_SQL["request_volume"]),
     "listing_page_check": (jobs.listing_page_check, listings.LISTING_PAGE_CHECK_SQL),
     "artifact_listing": (jobs.artifact_listing, listings.ARTIFACT_LISTING_SQL),
+    "passed_flag": (jobs.passed_flag, scoring.FLAGGED_ROWS_SQL),
+    "run_hour": (jobs.run_hour, scoring.RUN_HOURS_SQL),
+    "fill_missing_scores": (jobs.fill_missing_scores, scoring.FILL_MISSING_SCORES_SQL),
+    "composite_score": (jobs.composite_score, scoring.COMPOSITE_SCORE_SQL),
+    "top_flaky": (jobs.top_flaky, report.TOP_FLAKY_SQL),
 }
 
 

@@ -135,6 +135,7 @@ def page(owner, repo, seq, landed, artifacts=None, raw=None):
 
 
 def pages_frame(spark):
+    # Made up for the test: pages, artifacts, URLs and the error body imitate a CI service's listings.
     rows = [
         # Newest first, as listed; run 7 has two usable shards, only the first in listing order counts.
         page("acme", "web", 1, T0, [
@@ -290,3 +291,18 @@ def test_streaming_harvest_equals_batch(spark, built):
     _, expected = brute_force(spark)
     streamed = jobs.incremental_harvest(spark, built)
     assert _sorted(_plain(streamed.toPandas())) == _sorted(expected)
+
+
+def test_case_status_and_duration_of_every_well_formed_report(spark, built):
+    key = {hashlib.sha256(url_for(aid).encode()).hexdigest(): aid for aid in archive_specs()}
+    durations = {(key[r.artifact_key], r.position): (r.time_text, r.duration_ms) for r in jobs.duration_millis(spark, built).collect()}
+    # Rejected times stay visible here as nulls; their archives are not ingested.
+    assert durations[(107, 1)] == ("1,234.5", None)
+    assert durations[(108, 1)] == ("NaN", None)
+    assert durations[(109, 1)] == ("", None)
+    assert durations[(101, 2)] == ("1.001", 1000)
+    assert durations[(101, 3)] == (None, 0)
+    statuses = {(key[r.artifact_key], r.position): r.status for r in jobs.case_status(spark, built).collect()}
+    assert statuses[(101, 2)] == "Failed" and statuses[(102, 2)] == "Passed" and statuses[(113, 1)] == "Failed"
+    # Malformed, missing, namespaced and non-ZIP reports give no cases.
+    assert not {aid for aid, _ in statuses} & {104, 105, 106, 111, 112}
