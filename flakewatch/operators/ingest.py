@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flakewatch.functions.columns import archive_key_from_path, whole_seconds_between
 from flakewatch.schemas import RUN_KEY
@@ -37,17 +38,34 @@ BAD_OUTCOMES = (
 
 OUTCOME_COLUMNS = ("page_path", "listing_pos", "owner", "repo", "artifact_id", "run_id", "outcome", "cases")
 
-# Above this many rows a lookup table is joined with a shuffle instead of being broadcast.
+# A lookup table is broadcast only within both bounds; above either it is joined with a shuffle.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
+# Bytes counted per value of a fixed-width column, and per row for its overhead.
+_FIXED_WIDTH_BYTES = 8
+_ROW_OVERHEAD_BYTES = 16
 
-def size_checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
 
-    Counting runs a small job; callers use it only on metadata-sized tables (listed
-    runs or artifact keys), never on history or archive bytes.
+def size_checked_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
+) -> DataFrame:
+    """``df`` marked for broadcast when its rows and its estimated bytes are within bounds, else unchanged.
+
+    The estimate adds up the UTF-8 length of every string value (test names can run to
+    thousands of characters, so a row count alone bounds nothing) plus a fixed width for
+    other values. Measuring runs one small aggregation; callers use it only on key
+    tables (listed runs, artifact keys, touched segments), never on archive bytes.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    fixed = len(df.columns) - len(strings)
+    stats = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.coalesce(F.sum(F.octet_length(F.col(c))), F.lit(0)).alias(f"bytes_{i}") for i, c in enumerate(strings)],
+    ).first()
+    rows = int(stats["rows"])
+    estimate = rows * (_ROW_OVERHEAD_BYTES + fixed * _FIXED_WIDTH_BYTES) + sum(int(v) for v in stats[1:])
+    return F.broadcast(df) if rows <= max_rows and estimate <= max_bytes else df
 
 
 def listed_runs(listing: DataFrame) -> DataFrame:
