@@ -170,15 +170,24 @@ def segment_stream(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         written = changelog.write_changes(with_segments(_named(batch)), batch_id, rows_path)
-        touched_segments = size_checked_broadcast(written.select(*seg_key).distinct())
-        stored = spark.read.schema(written.schema).parquet(rows_path).drop("batch_id")
-        affected = join_segments(stored, touched_segments, TEST_KEY, "left_semi")
+        # Batch ids start at 0, so the first batch (also when replayed) finds no earlier
+        # rows or summaries: everything stored is its own, and every segment is touched.
+        first = batch_id == 0
+        if first:
+            affected = written.drop("batch_id")
+        else:
+            touched_segments = size_checked_broadcast(written.select(*seg_key).distinct())
+            stored = spark.read.schema(written.schema).parquet(rows_path).drop("batch_id")
+            affected = join_segments(stored, touched_segments, TEST_KEY, "left_semi")
         tiebreak = ("id",)
         rows = ordered_rows(affected.drop(*SEGMENT_COLUMNS), TEST_KEY, tiebreak)
         summaries = changelog.write_changes(summarize_segments(rows, TEST_KEY), batch_id, segments_path)
         touched = summaries.select(*TEST_KEY).distinct()
-        current = changelog.current(spark, segments_path, seg_key)
-        mine = current.join(size_checked_broadcast(touched), list(TEST_KEY), "left_semi")
+        if first:
+            mine = summaries.drop("batch_id")
+        else:
+            current = changelog.current(spark, segments_path, seg_key)
+            mine = current.join(size_checked_broadcast(touched), list(TEST_KEY), "left_semi")
         derive(spark, stitch_segments(mine, TEST_KEY), touched, batch_id)
 
     return (
