@@ -159,22 +159,44 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_
     return ToxicityModel(buckets, weights * ratios, intercept)
 
 
+def _score(texts: pa.Array, model: ToxicityModel, wanted: np.ndarray) -> np.ndarray:
+    sums = np.full(len(texts), model.intercept)
+    for rows, buckets in _held(texts, wanted):
+        weights = model.weights[np.searchsorted(model.buckets, buckets)]
+        sums += np.bincount(rows, weights, minlength=len(texts))
+    return 1 / (1 + np.exp(-np.clip(sums, -50, 50)))
+
+
+def _wanted(model: ToxicityModel) -> np.ndarray:
+    wanted = np.zeros(1 << _BUCKET_BITS, dtype=bool)
+    wanted[model.buckets] = True
+    return wanted
+
+
 def toxicity_scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher: likelier toxic) of every row; a null text scores as an empty one."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.zeros(1 << _BUCKET_BITS, dtype=bool)
-        wanted[model.buckets] = True
+        wanted = _wanted(model)
         for batch in batches:
-            sums = np.full(batch.num_rows, model.intercept)
-            for rows, buckets in _held(batch.column(1), wanted):
-                weights = model.weights[np.searchsorted(model.buckets, buckets)]
-                sums += np.bincount(rows, weights, minlength=batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(sums, -50, 50))))], names=["doc_id", "score"])
+            scores = pa.array(_score(batch.column(1), model, wanted))
+            yield pa.RecordBatch.from_arrays([batch.column(0), scores], names=["doc_id", "score"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, "doc_id long, score double")
 
 
+def keep_harmless(documents: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The rows of ``documents``, with all their columns, whose ``text`` scores below ``limit``."""
+    place = documents.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = _wanted(model)
+        for batch in batches:
+            yield batch.filter(pa.array(_score(batch.column(place), model, wanted) < limit))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def held_out(fold: int) -> F.Column:
     """Whether a document belongs to the given one of five folds, by the checksum of its id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == fold, F.lit(False))
