@@ -108,10 +108,10 @@ def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
     before = F.pmod(F.col("range") - 1, F.lit(len(firsts)))
     own, lent = (F.struct(r.alias("range"), F.lit(x).alias("lent")) for r, x in ((F.col("range"), False), (before, True)))
     rows = rows.withColumn("put", F.explode(F.when(is_first, F.array(own, lent)).otherwise(F.array(own))))
-    order = Window.partitionBy("put.range").orderBy("put.lent", F.desc("id"), "text")
-    for column in columns:
-        rows = rows.withColumn(f"next_{column}", F.lead(column).over(order))
-    return rows.where("NOT put.lent").drop("id", "range", "put")
+    rows = rows.select(*documents.columns, "id", F.col("put.range").alias("range"), F.col("put.lent").alias("lent"))
+    order = Window.partitionBy("range").orderBy("lent", F.desc("id"), "text")
+    rows = rows.select("*", *(F.lead(column).over(order).alias(f"next_{column}") for column in columns))
+    return rows.where("NOT lent").drop("id", "range", "lent")
 
 
 def fingerprint_edits(documents: DataFrame) -> DataFrame:
