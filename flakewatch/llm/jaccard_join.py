@@ -9,7 +9,7 @@ similarity given both sizes is discarded. Full rows are compared for what remain
 
 Large groups of copies would fill the product with pairs, so they are linked first:
 equal sets are one row of the matrix, and every row is compared with two leaders of the
-columns it shares. The product then only counts pairs that are not connected yet.
+columns it shares, in a few rounds. The product then only counts pairs that are not connected yet.
 """
 
 from __future__ import annotations
@@ -35,6 +35,9 @@ _COMMON_IN_BATCH = 3
 # Rows of one shingle that one task takes, about.
 _ROWS_PER_SHINGLE = 2000
 
+# Rounds in which documents are compared with leaders before all pairs that are still open are counted.
+LEADER_ROUNDS = 2
+
 _PROFILE = "doc_id long, n_shingles long, content long, shingle long, frequency long"
 _INCIDENCE = "shingle long, part int, content long, n_shingles long, common boolean"
 _SETS = "content long, shingles binary"
@@ -143,7 +146,7 @@ def _similar(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
 def _similar_pairs(pairs: DataFrame, documents: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``a``, ``b`` of contents whose whole sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
+    wanted = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
     holders = profiles.join(wanted, "content").groupBy("content").agg(F.min("doc_id").alias("holder"))
     holders = size_checked_broadcast(holders.select("holder").distinct())
     texts = documents.join(holders, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi").select("text")
@@ -152,29 +155,37 @@ def _similar_pairs(pairs: DataFrame, documents: DataFrame, profiles: DataFrame,
     return full.select("a", "b", "left_set", "right_set").mapInArrow(_similar(percent), "a long, b long")
 
 
-def _leader_pairs(incidence: DataFrame) -> DataFrame:
-    """Each content with up to two leaders of the shingles it shares, those that it meets most often."""
-    mixed = F.struct(F.xxhash64("content"), F.col("content").alias("content"))
-    leaders = incidence.groupBy("shingle").agg(F.min("content").alias("one"), F.min(mixed).getField("content").alias("two"))
-    met = incidence.join(leaders, "shingle").select(
+def _open_rows(incidence: DataFrame, components: DataFrame | None) -> DataFrame:
+    """Rows of shingles that unconnected documents share, with each row's component and the shingle's largest one."""
+    if components is None:
+        rows = incidence.withColumn("component", F.col("content"))
+    else:
+        named = components.withColumnRenamed("node", "content")
+        rows = incidence.join(named, "content", "left").withColumn("component", F.coalesce("component", "content"))
+    counts = rows.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = F.max(F.struct("n", "component")).getField("component")
+    main = counts.groupBy("shingle").agg(largest.alias("main"), F.count(F.lit(1)).alias("components"))
+    return rows.join(main.where("components > 1").drop("components"), "shingle")
+
+
+def _leader_pairs(rows: DataFrame, number: int) -> DataFrame:
+    """Each unconnected content with up to two leaders of the shingles it shares, those that it meets most often.
+
+    A shingle's leaders come from its largest component, other ones for each ``number``.
+    """
+    leader = [F.struct(F.xxhash64(F.lit(2 * number + k), "content"), F.col("content").alias("content")) for k in (0, 1)]
+    leaders = rows.where("component = main").groupBy("shingle").agg(*(F.min(x).getField("content").alias(n) for x, n in zip(leader, ("one", "two"), strict=True)))
+    met = rows.where("component <> main").join(leaders, "shingle").select(
         F.col("content").alias("a"), "n_shingles", F.explode(F.array_distinct(F.array("one", "two"))).alias("b")
     )
-    often = met.where("a <> b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("times"), F.max("n_shingles").alias("size"))
+    often = met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("times"), F.max("n_shingles").alias("size"))
     first = Window.partitionBy("a").orderBy(F.desc("times"), "b")
     often = often.where("50 * times >= size").withColumn("place", F.row_number().over(first))
     return often.where("place <= 2").select("a", "b")
 
 
-def _open_pairs(incidence: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(rows: DataFrame, percent: int) -> DataFrame:
     """Pairs not connected yet whose shared shingles can still add up to the wanted similarity."""
-    rows = incidence.join(components.withColumnRenamed("node", "content"), "content", "left").withColumn(
-        "component", F.coalesce("component", "content")
-    )
-    counts = rows.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = counts.groupBy("shingle").agg(
-        F.max(F.struct("n", "component")).getField("component").alias("main"), F.count(F.lit(1)).alias("components")
-    )
-    rows = rows.join(main.where("components > 1").drop("components"), "shingle")
     outside = rows.where("component <> main").select(
         "shingle", F.col("content").alias("a"), F.col("component").alias("of_a"), F.col("n_shingles").alias("size_a")
     )
@@ -214,9 +225,13 @@ def near_duplicate_components(documents: DataFrame, percent: int = SIMILARITY_PE
     rows = rows.withColumn("shared", F.min("content").over(column) != F.max("content").over(column))
     incidence = rows.where("shared OR common").select("shingle", "content", "n_shingles").distinct().checkpoint()
 
-    links = _similar_pairs(_leader_pairs(incidence).checkpoint(), documents, profiles, percent).checkpoint()
-    components = connected_components(links)
-    more = _open_pairs(incidence, components, percent).checkpoint()
+    links, components = None, None
+    for number in range(LEADER_ROUNDS):
+        pairs = _leader_pairs(_open_rows(incidence, components), number).checkpoint()
+        found = _similar_pairs(pairs, documents, profiles, percent)
+        links = (found if links is None else links.unionByName(found)).checkpoint()
+        components = connected_components(links)
+    more = _open_pairs(_open_rows(incidence, components), percent).checkpoint()
     if not more.isEmpty():
         components = connected_components(links.unionByName(_similar_pairs(more, documents, profiles, percent)))
 
