@@ -39,11 +39,10 @@ def list_members(content: bytes | None) -> list[tuple[str, int]] | None:
         return [(info.filename, info.file_size) for info in archive.infolist()]
 
 
-def read_member(content: bytes | None, member: str = REPORT_MEMBER, max_bytes: int | None = None) -> tuple[str, bytes | None]:
+def read_member(content: bytes | None, member: str = REPORT_MEMBER) -> tuple[str, bytes | None]:
     """(status, bytes) of one member: ``bad_archive``, ``no_results_xml`` or ``ok``.
 
-    The member's bytes come back unchanged, with no decoding. With ``max_bytes`` set,
-    a member whose recorded size exceeds it is treated as unreadable.
+    The member's bytes come back unchanged, with no decoding.
     """
     archive = open_archive(content)
     if archive is None:
@@ -53,8 +52,6 @@ def read_member(content: bytes | None, member: str = REPORT_MEMBER, max_bytes: i
             info = archive.getinfo(member)
         except KeyError:
             return NO_RESULTS_XML, None
-        if max_bytes is not None and info.file_size > max_bytes:
-            return BAD_ARCHIVE, None
         try:
             return OK, archive.read(info)
         except (zipfile.BadZipFile, ValueError, OSError, EOFError, NotImplementedError, RuntimeError):

@@ -527,7 +527,7 @@ def _harvest_stream(spark: SparkSession, tables_dir: str, name: str) -> tuple[st
     source = harvest_streams.page_table_stream(spark, *_stream_source(spark, tables_dir, "listing_pages"))
     query = harvest_streams.incremental_harvest(
         source,
-        archives(spark, tables_dir),
+        lambda: archives(spark, tables_dir),
         history_path,
         outcomes_path,
         f"{base}/checkpoint",

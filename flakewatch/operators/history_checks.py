@@ -155,7 +155,8 @@ _EDGE_SPACE = r"(?U)^\s+|\s+$"
 def name_variants(history: DataFrame) -> DataFrame:
     """Stored names of a project that collide once trimmed and lower-cased."""
     per_name = named(history).groupBy("owner", "repo", "test_name").agg(F.count(F.lit(1)).alias("rows"))
-    normalized = F.lower(F.regexp_replace("test_name", _EDGE_SPACE, ""))
+    # Lower-casing whole strings maps a final sigma and a dotted capital I by context; here each letter has one form.
+    normalized = F.lower(F.translate(F.regexp_replace("test_name", _EDGE_SPACE, ""), "\u0130\u03a3", "i\u03c3"))
     per_name = per_name.withColumn("normalized", normalized)
     group = Window.partitionBy("owner", "repo", "normalized")
     return (

@@ -79,12 +79,12 @@ def archive_members(archives: DataFrame) -> DataFrame:
     return keyed(archives).mapInArrow(_members_batches(), _MEMBERS_SCHEMA)
 
 
-def _extract_batches(member: str, max_bytes: int | None):
+def _extract_batches(member: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             statuses, payloads = [], []
             for content in batch.column("content").to_pylist():
-                status, data = junit.read_member(content, member, max_bytes)
+                status, data = junit.read_member(content, member)
                 statuses.append(status)
                 payloads.append(data)
             yield pa.RecordBatch.from_arrays(
@@ -95,17 +95,17 @@ def _extract_batches(member: str, max_bytes: int | None):
     return run
 
 
-def archive_extract(archives: DataFrame, member: str = junit.REPORT_MEMBER, max_bytes: int | None = None) -> DataFrame:
+def archive_extract(archives: DataFrame, member: str = junit.REPORT_MEMBER) -> DataFrame:
     """The report member of every archive, bytes unchanged, with ``ok``, ``bad_archive`` or ``no_results_xml``."""
-    return keyed(archives).mapInArrow(_extract_batches(member, max_bytes), _EXTRACT_SCHEMA)
+    return keyed(archives).mapInArrow(_extract_batches(member), _EXTRACT_SCHEMA)
 
 
-def _parse_batches(member: str, max_bytes: int | None):
+def _parse_batches(member: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             statuses, documents = [], []
             for content in batch.column("content").to_pylist():
-                status, data = junit.read_member(content, member, max_bytes)
+                status, data = junit.read_member(content, member)
                 cases: list[dict] = []
                 if status == junit.OK:
                     well_formed, raw = junit.parse_report(data)
@@ -122,14 +122,14 @@ def _parse_batches(member: str, max_bytes: int | None):
     return run
 
 
-def parsed_documents(archives: DataFrame, member: str = junit.REPORT_MEMBER, max_bytes: int | None = None) -> DataFrame:
+def parsed_documents(archives: DataFrame, member: str = junit.REPORT_MEMBER) -> DataFrame:
     """One row per archive: its key, document ``status``, raw ``cases``, ``case_count`` and ``failures``.
 
     Status is the first that applies: bad_archive, no_results_xml, malformed_xml,
     bad_duration (a case's time is present but not a finite number), no_testcases,
     else ok. Only ok documents keep their cases.
     """
-    raw = keyed(archives).mapInArrow(_parse_batches(member, max_bytes), _PARSED_SCHEMA)
+    raw = keyed(archives).mapInArrow(_parse_batches(member), _PARSED_SCHEMA)
     bad_time = F.exists("cases", lambda c: ~valid_seconds(c["time"]))
     status = (
         F.when(F.col("read_status") != junit.OK, F.col("read_status"))
@@ -173,7 +173,7 @@ def junit_document_status(archives: DataFrame, member: str = junit.REPORT_MEMBER
 
 def raw_cases(archives: DataFrame, member: str = junit.REPORT_MEMBER) -> DataFrame:
     """Every case of every well-formed report, whatever its document status, with its raw fields."""
-    raw = keyed(archives).mapInArrow(_parse_batches(member, None), _PARSED_SCHEMA)
+    raw = keyed(archives).mapInArrow(_parse_batches(member), _PARSED_SCHEMA)
     exploded = raw.select("artifact_key", F.posexplode("cases").alias("pos", "case"))
     return exploded.select(
         "artifact_key",

@@ -5,19 +5,23 @@ stands after the earlier batches (see :func:`flakewatch.plans.harvest.harvest`),
 with the batch id as the harvest id. The stream's checkpoint records which pages
 were taken; a batch replayed after a stop reuses its written outcomes and appends
 only runs that are still missing, so no page is skipped or repeated and no run is
-stored twice. Archives are read as a table in full on every batch.
+stored twice. Archives are read anew, as a table in full, on every batch. An artifact
+whose archive has not landed yet is tried again with every later batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flakewatch.operators.ingest import outcome_counts
 from flakewatch.plans.harvest import harvest
 from flakewatch.schemas import ARCHIVES, LISTING_PAGES
-from flakewatch.sources.archives import parsed_documents, document_cases
+from flakewatch.session import path_exists
+from flakewatch.sources.archives import document_cases, parsed_documents
 from flakewatch.sources.tables import landed_pages_from_files
 from flakewatch.streaming import changelog
 
@@ -45,7 +49,7 @@ def landed_page_stream(spark: SparkSession, listings_dir: str, max_files_per_tri
 
 def incremental_harvest(
     pages: DataFrame,
-    archives: DataFrame,
+    read_archives: Callable[[], DataFrame],
     history_path: str,
     outcomes_path: str,
     checkpoint: str,
@@ -53,18 +57,31 @@ def incremental_harvest(
     base_history: DataFrame | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start harvesting each batch of landed pages into the history table."""
+    """Start harvesting each batch of landed pages into the history table.
+
+    ``read_archives`` is called for every batch, so that it lists the archives landed by then. Pages with
+    artifacts that still lack theirs are kept beside the outcomes and harvested again with the next batch.
+    """
+    waiting = f"{outcomes_path.rstrip('/')}-waiting"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        pages = batch.select(*LISTING_PAGES.fieldNames())
+        before = f"{waiting}/{batch_id - 1}"
+        if path_exists(spark, before):
+            pages = pages.unionByName(spark.read.schema(LISTING_PAGES).parquet(before))
         harvest(
-            batch.sparkSession,
-            batch,
-            archives,
+            spark,
+            pages,
+            read_archives(),
             history_path,
             outcomes_path,
             base_history=base_history,
             harvest_id=f"{batch_id:012d}",
         )
+        missing = current_outcomes(spark.read.parquet(outcomes_path)).where("outcome = 'archive_missing'")
+        late = missing.select(F.col("page_path").alias("path")).distinct()
+        pages.join(late, "path", "left_semi").write.mode("overwrite").parquet(f"{waiting}/{batch_id}")
 
     return (
         pages.writeStream.option("checkpointLocation", checkpoint)
@@ -74,10 +91,16 @@ def incremental_harvest(
     )
 
 
+def current_outcomes(outcomes: DataFrame) -> DataFrame:
+    """One outcome per listed artifact: the first that did not find its archive missing, if there is one."""
+    tries = Window.partitionBy("page_path", "listing_pos").orderBy(F.col("outcome") == "archive_missing", "harvest_id")
+    return outcomes.withColumn("try", F.row_number().over(tries)).where("try = 1").drop("try")
+
+
 def outcome_counts_table(spark: SparkSession, outcomes_path: str) -> DataFrame:
     """Outcome counts over every batch written so far."""
     written = spark.read.parquet(outcomes_path)
-    return outcome_counts(written)
+    return outcome_counts(current_outcomes(written))
 
 
 def archive_stream(
