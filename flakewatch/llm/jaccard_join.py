@@ -30,6 +30,8 @@ SIMILARITY_PERCENT = 75
 
 # Shingles with a known frequency, at most; the order of all others is their hash.
 COMMON_SHINGLES = 1 << 17
+# Whole sets are sent to all executors up to this size, and joined with a shuffle beyond it.
+BROADCAST_SET_BYTES = 32 << 20
 # A shingle counts as possibly common from so many documents of one batch.
 _COMMON_IN_BATCH = 3
 # Rows of one shingle that one task takes, about.
@@ -147,12 +149,18 @@ def _similar(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 def _similar_pairs(pairs: DataFrame, documents: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``a``, ``b`` of contents whose whole sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
-    holders = profiles.join(wanted, "content").groupBy("content").agg(F.min("doc_id").alias("holder"))
-    holders = size_checked_broadcast(holders.select("holder").distinct())
+    known = profiles.join(wanted, "content").groupBy("content").agg(F.min("doc_id").alias("holder"), F.max("n_shingles").alias("size"))
+    size = 8 * (known.agg(F.sum("size")).first()[0] or 0)
+    holders = size_checked_broadcast(known.select("holder").distinct())
     texts = documents.join(holders, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi").select("text")
     sets = texts.mapInArrow(_set_rows, _SETS)
-    full = pairs.join(sets.toDF("a", "left_set"), "a").join(sets.toDF("b", "right_set"), "b")
-    return full.select("a", "b", "left_set", "right_set").mapInArrow(_similar(percent), "a long, b long")
+    if size <= BROADCAST_SET_BYTES:
+        sets = sets.join(wanted, "content", "left_semi").dropDuplicates(["content"])
+    left, right = (sets.select(F.col("content").alias(n), F.col("shingles").alias(f"{n}_set")) for n in ("a", "b"))
+    if size <= BROADCAST_SET_BYTES:
+        left, right = F.broadcast(left), F.broadcast(right)
+    full = pairs.join(left, "a").join(right, "b")
+    return full.select("a", "b", "a_set", "b_set").mapInArrow(_similar(percent), "a long, b long")
 
 
 def _open_rows(incidence: DataFrame, components: DataFrame | None) -> DataFrame:

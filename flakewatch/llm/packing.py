@@ -27,7 +27,7 @@ SEQUENCE_LENGTH = 4096
 END_ID = 1
 
 # Words whose ids a worker process remembers between batches and tasks.
-_REMEMBERED_WORDS = 1_500_000
+_REMEMBERED_WORDS = 1_000_000
 # Parts in which the pieces of one length are numbered.
 _PARTS = 64
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
