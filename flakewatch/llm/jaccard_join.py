@@ -31,7 +31,7 @@ SIMILARITY_PERCENT = 75
 # Shingles with a known frequency, at most; the order of all others is their hash.
 COMMON_SHINGLES = 1 << 17
 # Whole sets are sent to all executors up to this size, and joined with a shuffle beyond it.
-BROADCAST_SET_BYTES = 32 << 20
+BROADCAST_SET_BYTES = 12 << 20
 # A shingle counts as possibly common from so many documents of one batch.
 _COMMON_IN_BATCH = 3
 # Rows of one shingle that one task takes, about.
