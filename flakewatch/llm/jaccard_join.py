@@ -4,8 +4,9 @@ The join is a sparse product of the document by shingle incidence matrix with it
 transpose. Only a part of each row takes part: with a document's shingles put in one
 order for all documents, rare ones first, two similar documents must share shingles
 within the first quarter of both. The product is taken in blocks of shingle columns,
-shared shingles are counted per pair, and a pair whose count cannot reach the
-similarity given both sizes is discarded. Full rows are compared for what remains.
+shared shingles are counted per pair, and a pair that cannot reach the similarity is
+discarded: before counting by sizes and by short parity summaries of both sets, after it
+by the count. Full rows are compared for what remains.
 
 Large groups of copies would fill the product with pairs, so they are linked first:
 equal sets are one row of the matrix, and every row is compared with two leaders of the
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from flakewatch.llm.components import connected_components
 from flakewatch.llm.text_hashing import mix, shingle_sets
 from flakewatch.operators.ingest import size_checked_broadcast
-from flakewatch.session import checkpoint_dir
+from flakewatch.session import checkpoint_dir, scratch_path
 
 SIMILARITY_PERCENT = 75
 
@@ -40,9 +41,12 @@ _ROWS_PER_SHINGLE = 2000
 # Rounds in which documents are compared with leaders before all pairs that are still open are counted.
 LEADER_ROUNDS = 2
 
-_PROFILE = "doc_id long, n_shingles long, content long, shingle long, frequency long"
-_INCIDENCE = "shingle long, part int, content long, n_shingles long, common boolean"
+_PROFILE = "doc_id long, n_shingles long, content long, parity array<long>, shingle long, frequency long"
+_INCIDENCE = "shingle long, part int, content long, n_shingles int, common boolean"
 _SETS = "content long, shingles binary"
+_SHARE = "most / n_shingles"
+# Words of 64 bits that sum up a set: each bit tells whether an odd number of its shingles fall on it.
+_PARITY_WORDS = 4
 
 
 def _signed(values: np.ndarray) -> np.ndarray:
@@ -55,6 +59,16 @@ def _contents(sets: list[np.ndarray]) -> np.ndarray:
     return _signed(mix(sums + np.fromiter(map(len, sets), dtype=np.uint64, count=len(sets))))
 
 
+def _parities(sets: list[np.ndarray]) -> pa.Array:
+    """Bits that differ between two sets, at most as many as shingles that only one of them holds."""
+    bits = 64 * _PARITY_WORDS
+    odd = np.zeros((len(sets), bits), dtype=np.uint8)
+    for row, held in zip(odd, sets, strict=True):
+        row[:] = np.bincount((held % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    offsets = np.arange(0, _PARITY_WORDS * len(sets) + 1, _PARITY_WORDS, dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.packbits(odd, axis=1).reshape(-1).view(np.int64)))
+
+
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per document, then one per shingle that several different documents of the batch hold."""
     for batch in batches:
@@ -63,8 +77,8 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         contents = _contents(sets)
         size = len(sets)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes), pa.array(contents), pa.nulls(size, pa.int64()), pa.nulls(size, pa.int64())],
-            names=["doc_id", "n_shingles", "content", "shingle", "frequency"],
+            [batch.column(0), pa.array(sizes), pa.array(contents), _parities(sets), pa.nulls(size, pa.int64()), pa.nulls(size, pa.int64())],
+            names=["doc_id", "n_shingles", "content", "parity", "shingle", "frequency"],
         )
         different = np.unique(contents, return_index=True)[1]
         held = np.sort(np.concatenate([np.zeros(0, np.uint64), *(sets[i] for i in different)]))
@@ -73,8 +87,8 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         firsts, counts = firsts[counts >= _COMMON_IN_BATCH], counts[counts >= _COMMON_IN_BATCH]
         none = pa.nulls(len(firsts), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, none, none, pa.array(_signed(held[firsts])), pa.array(counts.astype(np.int64))],
-            names=["doc_id", "n_shingles", "content", "shingle", "frequency"],
+            [none, none, none, pa.nulls(len(firsts), pa.list_(pa.int64())), pa.array(_signed(held[firsts])), pa.array(counts.astype(np.int64))],
+            names=["doc_id", "n_shingles", "content", "parity", "shingle", "frequency"],
         )
 
 
@@ -98,14 +112,14 @@ def _incidence(common, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
                     continue
                 done.add(content)
                 size = prefix_size(len(held), percent)
-                places = np.minimum(np.searchsorted(known, held), len(known) - 1)
-                frequency = np.where(known[places] == held, frequencies[places], 0)
+                found = np.minimum(np.searchsorted(known, held), len(known) - 1)
+                frequency = np.where(known[found] == held, frequencies[found], 0)
                 order = np.argsort(frequency, kind="stable")[:size]
                 frequency = frequency[order]
                 taken.append(held[order])
                 parts.append(content % (frequency // _ROWS_PER_SHINGLE + 1))
                 owners.append(np.full(size, content))
-                sizes.append(np.full(size, len(held)))
+                sizes.append(np.full(size, len(held), dtype=np.int32))
                 marks.append(frequency > 0)
             if taken:
                 yield pa.RecordBatch.from_arrays(
@@ -164,14 +178,17 @@ def _similar_pairs(pairs: DataFrame, documents: DataFrame, profiles: DataFrame,
 
 
 def _open_rows(incidence: DataFrame, components: DataFrame | None) -> DataFrame:
-    """Rows of shingles that unconnected documents share, with each row's component and the shingle's largest one."""
+    """Rows of shingles that unconnected documents share, with each row's component and the shingle's largest one.
+
+    Of equally large components the one of the document that can share most of its shingles counts as largest.
+    """
     if components is None:
         rows = incidence.withColumn("component", F.col("content"))
     else:
         named = components.withColumnRenamed("node", "content")
         rows = incidence.join(named, "content", "left").withColumn("component", F.coalesce("component", "content"))
-    counts = rows.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
-    largest = F.max(F.struct("n", "component")).getField("component")
+    counts = rows.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"), F.max(F.expr(_SHARE)).alias("share"))
+    largest = F.max(F.struct("n", "share", "component")).getField("component")
     main = counts.groupBy("shingle").agg(largest.alias("main"), F.count(F.lit(1)).alias("components"))
     return rows.join(main.where("components > 1").drop("components"), "shingle")
 
@@ -179,10 +196,13 @@ def _open_rows(incidence: DataFrame, components: DataFrame | None) -> DataFrame:
 def _leader_pairs(rows: DataFrame, number: int) -> DataFrame:
     """Each unconnected content with up to two leaders of the shingles it shares, those that it meets most often.
 
-    A shingle's leaders come from its largest component, other ones for each ``number``.
+    A shingle's leaders come from its largest component: the document that can share most of its shingles,
+    since edited copies are closest to the text they were made from, and another one for each ``number``.
     """
-    leader = [F.struct(F.xxhash64(F.lit(2 * number + k), "content"), F.col("content").alias("content")) for k in (0, 1)]
-    leaders = rows.where("component = main").groupBy("shingle").agg(*(F.min(x).getField("content").alias(n) for x, n in zip(leader, ("one", "two"), strict=True)))
+    leaders = rows.where("component = main").groupBy("shingle").agg(
+        F.max_by("content", F.struct(F.expr(_SHARE), F.xxhash64(F.lit(number), "content"))).alias("one"),
+        F.min_by("content", F.xxhash64(F.lit(number), "content")).alias("two"),
+    )
     met = rows.where("component <> main").join(leaders, "shingle").select(
         F.col("content").alias("a"), "n_shingles", F.explode(F.array_distinct(F.array("one", "two"))).alias("b")
     )
@@ -194,17 +214,20 @@ def _leader_pairs(rows: DataFrame, number: int) -> DataFrame:
 
 def _open_pairs(rows: DataFrame, percent: int) -> DataFrame:
     """Pairs not connected yet whose shared shingles can still add up to the wanted similarity."""
-    outside = rows.where("component <> main").select(
-        "shingle", F.col("content").alias("a"), F.col("component").alias("of_a"), F.col("n_shingles").alias("size_a")
-    )
-    inside = rows.select("shingle", "main", F.col("content").alias("b"), F.col("component").alias("of_b"), F.col("n_shingles").alias("size_b"))
-    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    kept = ("content", "component", "n_shingles", "most", "parity")
+    outside = rows.where("component <> main").select("shingle", *(F.col(c).alias(f"{c}_a") for c in kept))
+    inside = rows.select("shingle", "main", *(F.col(c).alias(f"{c}_b") for c in kept))
+    smaller, larger = F.least("n_shingles_a", "n_shingles_b"), F.greatest("n_shingles_a", "n_shingles_b")
+    differing = sum(F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(_PARITY_WORDS))
+    possible = F.least("most_a", "most_b", F.floor((smaller + larger - differing) / 2))
     shared = outside.join(inside, "shingle").where(
-        (F.col("of_a") != F.col("of_b"))
-        & ((F.col("of_b") == F.col("main")) | (F.col("a") < F.col("b")))
+        (F.col("component_a") != F.col("component_b"))
+        & ((F.col("component_b") == F.col("main")) | (F.col("content_a") < F.col("content_b")))
         & (100 * smaller >= percent * larger)
+        & ((100 + percent) * possible >= percent * (smaller + larger))
     )
-    pair = shared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), smaller.alias("low"), larger.alias("high"))
+    a, b = F.least("content_a", "content_b").alias("a"), F.greatest("content_a", "content_b").alias("b")
+    pair = shared.select(a, b, smaller.alias("low"), larger.alias("high"))
     # What lies behind the compared part of the larger document can add its whole length at most.
     needed = F.ceil(percent * (F.col("low") + F.col("high")) / (100 + percent))
     behind = F.ceil(percent * F.col("high") / 100) - 1
@@ -231,7 +254,14 @@ def near_duplicate_components(documents: DataFrame, percent: int = SIMILARITY_PE
     rows = documents.select("text").mapInArrow(_incidence(common, percent), _INCIDENCE)
     column = Window.partitionBy("shingle", "part")
     rows = rows.withColumn("shared", F.min("content").over(column) != F.max("content").over(column))
-    incidence = rows.where("shared OR common").select("shingle", "content", "n_shingles").distinct().checkpoint()
+    rows = rows.where("shared OR common").select("shingle", "part", "content", "n_shingles").distinct()
+    # Shingles of the compared part that no other document holds have no row here and cannot be shared.
+    most = F.ceil(percent * F.col("n_shingles") / 100) - 1 + F.count(F.lit(1)).over(Window.partitionBy("content"))
+    parities = found.where("n_shingles > 0").select("content", "parity").dropDuplicates(["content"])
+    incidence = rows.select("shingle", "content", "n_shingles", most.alias("most")).join(parities, "content")
+    path = scratch_path(spark, "shingle-incidence")
+    incidence.write.parquet(path)
+    incidence = spark.read.parquet(path)
 
     links, components = None, None
     for number in range(LEADER_ROUNDS):
