@@ -94,7 +94,9 @@ def harvest_decisions(listing: DataFrame, documents: DataFrame, stored: DataFram
     entries = listing.join(docs, "artifact_key", "left").join(stored_flag, list(RUN_KEY), "left")
     order = F.struct(*LISTING_ORDER)
     usable = F.col("run_id").isNotNull() & F.col("stored").isNull() & (F.col("doc_status") == "ok")
-    first_ok = F.min(F.when(usable, order)).over(Window.partitionBy(*RUN_KEY))
+    # Entries without a run have nothing to compare; their page keeps them from forming one large group.
+    loose = F.when(F.col("run_id").isNull(), F.col("page_path"))
+    first_ok = F.min(F.when(usable, order)).over(Window.partitionBy(*RUN_KEY, loose))
     outcome = (
         F.when(F.col("run_id").isNull(), F.lit("missing_run"))
         .when(F.col("stored"), F.lit("already_stored"))
