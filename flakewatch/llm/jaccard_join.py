@@ -42,7 +42,7 @@ _ROWS_PER_SHINGLE = 2000
 LEADER_ROUNDS = 2
 
 _PROFILE = "doc_id long, n_shingles long, content long, parity array<long>, shingle long, frequency long"
-_INCIDENCE = "shingle long, part int, content long, n_shingles int, common boolean"
+_INCIDENCE = "shingle long, part int, content long, n_shingles int, last int, common boolean"
 _SETS = "content long, shingles binary"
 _SHARE = "most / n_shingles"
 # Words of 64 bits that sum up a set: each bit tells whether an odd number of its shingles fall on it.
@@ -97,6 +97,11 @@ def prefix_size(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1
 
 
+def _place(frequency: int, shingle: int) -> int:
+    """A shingle's rough place in the order of all shingles; those close together can have equal ones."""
+    return min(int(frequency), (1 << 15) - 1) << 16 | int(shingle) >> 48
+
+
 def _incidence(common, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The part of each document's matrix row that takes part in the product."""
 
@@ -106,7 +111,7 @@ def _incidence(common, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
         for batch in batches:
             sets = shingle_sets(batch.column(0))
             contents = _contents(sets)
-            taken, parts, owners, sizes, marks = [], [], [], [], []
+            taken, parts, owners, sizes, lasts, marks = [], [], [], [], [], []
             for held, content in zip(sets, contents.tolist(), strict=True):
                 if not len(held) or content in done:
                     continue
@@ -120,6 +125,7 @@ def _incidence(common, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
                 parts.append(content % (frequency // _ROWS_PER_SHINGLE + 1))
                 owners.append(np.full(size, content))
                 sizes.append(np.full(size, len(held), dtype=np.int32))
+                lasts.append(np.full(size, _place(frequency[-1], held[order[-1]]), dtype=np.int32))
                 marks.append(frequency > 0)
             if taken:
                 yield pa.RecordBatch.from_arrays(
@@ -128,9 +134,10 @@ def _incidence(common, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
                         pa.array(np.concatenate(parts).astype(np.int32)),
                         pa.array(np.concatenate(owners)),
                         pa.array(np.concatenate(sizes)),
+                        pa.array(np.concatenate(lasts)),
                         pa.array(np.concatenate(marks)),
                     ],
-                    names=["shingle", "part", "content", "n_shingles", "common"],
+                    names=["shingle", "part", "content", "n_shingles", "last", "common"],
                 )
 
     return rows
@@ -214,12 +221,16 @@ def _leader_pairs(rows: DataFrame, number: int) -> DataFrame:
 
 def _open_pairs(rows: DataFrame, percent: int) -> DataFrame:
     """Pairs not connected yet whose shared shingles can still add up to the wanted similarity."""
-    kept = ("content", "component", "n_shingles", "most", "parity")
+    kept = ("content", "component", "n_shingles", "most", "last", "parity")
     outside = rows.where("component <> main").select("shingle", *(F.col(c).alias(f"{c}_a") for c in kept))
     inside = rows.select("shingle", "main", *(F.col(c).alias(f"{c}_b") for c in kept))
     smaller, larger = F.least("n_shingles_a", "n_shingles_b"), F.greatest("n_shingles_a", "n_shingles_b")
     differing = sum(F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(_PARITY_WORDS))
-    possible = F.least("most_a", "most_b", F.floor((smaller + larger - differing) / 2))
+    # Only the document whose compared part ends first has all its shared shingles counted: those of
+    # the other one can lie behind that end. If it is not known which ends first, the larger number holds.
+    most = F.when(F.col("last_a") < F.col("last_b"), F.col("most_a")).when(F.col("last_b") < F.col("last_a"), F.col("most_b"))
+    most = F.coalesce(most, F.greatest("most_a", "most_b"))
+    possible = F.least(most, F.floor((smaller + larger - differing) / 2))
     shared = outside.join(inside, "shingle").where(
         (F.col("component_a") != F.col("component_b"))
         & ((F.col("component_b") == F.col("main")) | (F.col("content_a") < F.col("content_b")))
@@ -254,11 +265,11 @@ def near_duplicate_components(documents: DataFrame, percent: int = SIMILARITY_PE
     rows = documents.select("text").mapInArrow(_incidence(common, percent), _INCIDENCE)
     column = Window.partitionBy("shingle", "part")
     rows = rows.withColumn("shared", F.min("content").over(column) != F.max("content").over(column))
-    rows = rows.where("shared OR common").select("shingle", "part", "content", "n_shingles").distinct()
+    rows = rows.where("shared OR common").select("shingle", "part", "content", "n_shingles", "last").distinct()
     # Shingles of the compared part that no other document holds have no row here and cannot be shared.
     most = F.ceil(percent * F.col("n_shingles") / 100) - 1 + F.count(F.lit(1)).over(Window.partitionBy("content"))
     parities = found.where("n_shingles > 0").select("content", "parity").dropDuplicates(["content"])
-    incidence = rows.select("shingle", "content", "n_shingles", most.alias("most")).join(parities, "content")
+    incidence = rows.select("shingle", "content", "n_shingles", "last", most.alias("most")).join(parities, "content")
     path = scratch_path(spark, "shingle-incidence")
     incidence.write.parquet(path)
     incidence = spark.read.parquet(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import random
 import zlib
@@ -9,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flakewatch.llm import (
@@ -81,6 +83,21 @@ def test_near_duplicates_match_brute_force(documents, nothing):
     assert jaccard_join.near_duplicate_components(nothing).count() == 0
 
 
+def test_growing_versions_link_without_leaders(spark, monkeypatch):
+    """Each version of a text keeps all words of the one before it and adds 30 %; versions lie in different batches."""
+    monkeypatch.setattr(jaccard_join, "_leader_pairs", lambda rows, number: rows.selectExpr("content AS a", "content AS b").limit(0))
+    draw = random.Random(5)
+    chains, versions = 200, 4
+    words = [[f"w{draw.randrange(1 << 40)}" for _ in range(200)] for _ in range(chains)]
+    tables = []
+    for version in range(versions):
+        rows = [(version * chains + chain, " ".join(words[chain][: 4 + round(60 * 1.3**version)])) for chain in range(chains)]
+        tables.append(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    documents = functools.reduce(DataFrame.unionByName, tables)
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicate_components(documents).collect()}
+    assert sum(found[doc_id] != doc_id % chains for doc_id in range(chains * versions)) == 0
+
+
 def test_fingerprints_estimate_similarity_of_edited_texts(spark, nothing):
     rows = sorted({i: t for i, t in texts() if i is not None}.items(), reverse=True)
     frame = spark.createDataFrame(rows, "doc_id long, text string")
