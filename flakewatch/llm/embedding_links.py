@@ -1,16 +1,18 @@
 """Near-duplicate embeddings, found through spherical-cap filters.
 
 A filter is a direction made of one code vector per block of dimensions, so that few random
-code vectors give very many directions. A vector belongs to every filter whose direction it
-exceeds a threshold with; its filters are decoded block by block without scoring them all.
-Vectors at a small angle share filters with near certainty. Vectors meet by filter and are
-compared exactly, each pair in the first filter that both belong to.
+code vectors give very many directions. A vector belongs to the filters whose directions are
+closest to it; they are decoded block by block without scoring them all. How often vectors at
+the wanted angle share a filter is measured on random pairs, and as many independent sets of
+directions are used as the wanted recall needs. Vectors meet by filter and are compared
+exactly, each pair in the first filter that both belong to.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from statistics import NormalDist
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +25,16 @@ from flakewatch.session import checkpoint_dir
 
 MIN_COSINE = 0.98
 
-# Independent sets of directions; filters of each that a vector belongs to, on average; vectors of a filter, about.
-CODES = 4
+# Pairs at the smallest cosine that links share a filter at least this likely.
+MIN_RECALL = 0.999
+# Filters that a vector belongs to in each set of directions; vectors of a filter, about.
 FILTERS_PER_VECTOR = 12
 VECTORS_PER_FILTER = 4
 _BLOCKS = 3
+# Random pairs that recall is measured on.
+_PAIRS = 2000
+# Filters of one set of directions are numbered below this power of two.
+_FILTER_BITS = 48
 # Rows of one filter that are compared at once; larger filters are cut into parts that meet two by two.
 _PART_ROWS = 1024
 
@@ -46,28 +53,48 @@ def code_vectors(dimensions: int, size: int, seed: int) -> tuple[np.ndarray, lis
     return rotation, codes
 
 
-def decode_filters(vectors: np.ndarray, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, filter) for every filter direction that a unit vector exceeds the threshold with.
+def decode_filters(vectors: np.ndarray, size: int, seed: int) -> np.ndarray:
+    """The ``FILTERS_PER_VECTOR`` filters closest to each unit vector, one row per vector (all filters if there are fewer).
 
-    The threshold lets a random vector into ``FILTERS_PER_VECTOR`` filters on average. A vector
-    that exceeds none belongs to its best filter.
+    The best sums over some blocks only extend the best sums over the blocks before, so no others are kept.
     """
     rotation, codes = code_vectors(vectors.shape[1], size, seed)
     turned = vectors @ rotation
     blocks = np.array_split(np.arange(vectors.shape[1]), len(codes))
-    scores = [turned[:, block] @ code.T for block, code in zip(blocks, codes, strict=True)]
-    share = min(0.5, FILTERS_PER_VECTOR / size ** len(codes))
-    best = [s.max(axis=1) for s in scores]
-    rest = sum(best)
-    needed = NormalDist().inv_cdf(1 - share) * np.sqrt(len(codes) / vectors.shape[1])
-    needed = np.minimum(needed, rest) - 1e-9  # the best filter always counts
-    rows, filters, sums = np.arange(len(vectors)), np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
-    for score, most in zip(scores, best, strict=True):
-        rest = rest - most
-        total = sums[:, None] + score[rows]
-        place, code = np.nonzero(total + rest[rows][:, None] >= needed[rows][:, None])
-        rows, filters, sums = rows[place], filters[place] * size + code, total[place, code]
-    return rows, filters
+    filters, sums = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1))
+    for block, code in zip(blocks, codes, strict=True):
+        scores = turned[:, block] @ code.T
+        best = _largest(scores)
+        sums = (sums[:, :, None] + np.take_along_axis(scores, best, axis=1)[:, None, :]).reshape(len(vectors), -1)
+        filters = (filters[:, :, None] * size + best[:, None, :]).reshape(len(vectors), -1)
+        kept = _largest(sums)
+        filters, sums = np.take_along_axis(filters, kept, axis=1), np.take_along_axis(sums, kept, axis=1)
+    return filters
+
+
+def _largest(scores: np.ndarray) -> np.ndarray:
+    """Places of each row's ``FILTERS_PER_VECTOR`` largest scores."""
+    count = min(FILTERS_PER_VECTOR, scores.shape[1])
+    return np.argpartition(-scores, count - 1, axis=1)[:, :count]
+
+
+@lru_cache
+def codes_needed(dimensions: int, size: int, min_cosine: float, recall: float = MIN_RECALL) -> int:
+    """Sets of directions with which a pair at ``min_cosine`` shares a filter as likely as ``recall``."""
+    random = np.random.default_rng([dimensions, size])
+    one, other = random.standard_normal((2, _PAIRS, dimensions))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    if dimensions > 1:
+        other -= (other * one).sum(axis=1, keepdims=True) * one
+        other /= np.linalg.norm(other, axis=1, keepdims=True)
+        cosine = min(max(min_cosine, -1.0), 1.0)
+        other = cosine * one + math.sqrt(1 - cosine**2) * other
+    else:
+        other = one
+    left, right = decode_filters(one, size, 0), decode_filters(other, size, 0)
+    met = int((left[:, :, None] == right[:, None, :]).any(axis=(1, 2)).sum())
+    missed = 1 - min(max(met, 1), _PAIRS - 1) / _PAIRS
+    return math.ceil(math.log(1 - recall) / math.log(missed))
 
 
 def unit_vectors(column: pa.Array) -> np.ndarray:
@@ -77,7 +104,7 @@ def unit_vectors(column: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _members(size: int):
+def _members(size: int, min_cosine: float):
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             widths = pc.list_value_length(batch.column(2)).to_numpy()
@@ -86,10 +113,11 @@ def _members(size: int):
                 for chunk in np.array_split(own, len(own) // 256 + 1):
                     part = batch.take(pa.array(chunk))
                     vectors = unit_vectors(part.column(2))
-                    for code in range(CODES):
-                        rows, filters = decode_filters(vectors, size, code)
-                        kinds = (part.column(i).take(pa.array(rows)) for i in (0, 1))
-                        yield pa.RecordBatch.from_arrays([pa.array(filters * CODES + code), *kinds], names=["filter", "id", "kind"])
+                    for code in range(codes_needed(int(width), size, min_cosine)):
+                        filters = decode_filters(vectors, size, code) + (code << _FILTER_BITS)
+                        rows = pa.array(np.repeat(np.arange(len(filters)), filters.shape[1]))
+                        kinds = (part.column(i).take(rows) for i in (0, 1))
+                        yield pa.RecordBatch.from_arrays([pa.array(filters.reshape(-1)), *kinds], names=["filter", "id", "kind"])
 
     return rows_of
 
@@ -196,7 +224,7 @@ def link_embeddings(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> Da
     distinct = distinct.select("id", "kind", "weight", "embedding").checkpoint()
     size = max(2, round((distinct.count() * FILTERS_PER_VECTOR / VECTORS_PER_FILTER) ** (1 / _BLOCKS)))
 
-    members = distinct.select("id", "kind", "embedding").mapInArrow(_members(size), _MEMBERS)
+    members = distinct.select("id", "kind", "embedding").mapInArrow(_members(size, min_cosine), _MEMBERS)
     sizes = members.groupBy("kind", "filter").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     own = F.collect_list(F.struct("filter", F.ceil(F.col("n") / _PART_ROWS).cast("int").alias("parts"))).alias("own")
     shared = members.join(sizes, ["kind", "filter"]).groupBy("id").agg(own)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
+from flakewatch.llm import embedding_links
 from flakewatch.llm.embedding_links import link_embeddings
 from flakewatch.llm.transcripts import canonical_turns, fit_speakers, parse_transcripts
 
@@ -27,6 +29,22 @@ def test_links_match_all_cosines(spark):
     assert link_embeddings(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("vectors", [20_000, 1_000_000, 30_000_000])
+def test_close_vectors_share_filters_at_every_table_size(vectors):
+    size = round((vectors * embedding_links.FILTERS_PER_VECTOR / embedding_links.VECTORS_PER_FILTER) ** (1 / 3))
+    random = np.random.default_rng(8)
+    one = embedding_links.code_vectors(64, 2, 5)[0][:, :2].T  # two vectors at a right angle
+    turns = np.linalg.qr(random.standard_normal((1000, 64, 64)))[0]
+    left = turns @ one[0]
+    right = turns @ (0.98 * one[0] + np.sqrt(1 - 0.98**2) * one[1])
+    met = np.zeros(len(left), dtype=bool)
+    for code in range(embedding_links.codes_needed(64, size, 0.98)):
+        own, other = (embedding_links.decode_filters(v, size, code) for v in (left, right))
+        assert own.shape == (1000, embedding_links.FILTERS_PER_VECTOR)
+        met |= (own[:, :, None] == other[:, None, :]).any(axis=(1, 2))
+    assert met.mean() >= 0.995
+
+
 def test_speakers_are_recovered_without_some_markers(spark):
     # Chat turns made up for the test.
     def chat(k: int, marked: bool) -> tuple[int, str, list[int]]:
