@@ -72,7 +72,7 @@ def fit_speakers(labelled: DataFrame) -> SpeakerModel:
     """Count the model's probabilities on transcripts with known states.
 
     ``labelled`` has ``text`` and ``states``, one number per line of the text (see ``SpeakerModel.states``).
-    Rows where either is null or their lengths differ are ignored.
+    Rows where either is null or their lengths differ are ignored, and so are single lines whose state is null.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,10 +82,13 @@ def fit_speakers(labelled: DataFrame) -> SpeakerModel:
                 lines = (text or "").split("\n")
                 if not states or len(states) != len(lines):
                     continue
-                counts["first", "", states[0]] += 1
-                counts.update(("after", str(a), b) for a, b in zip(states, states[1:], strict=False))
+                if states[0] is not None:
+                    counts["first", "", states[0]] += 1
+                following = zip(states, states[1:], strict=False)
+                counts.update(("after", str(a), b) for a, b in following if a is not None and b is not None)
                 for line, state in zip(lines, states, strict=True):
-                    counts.update((str(k), str(v), state) for k, v in enumerate(_seen(line)))
+                    if state is not None:
+                        counts.update((str(k), str(v), state) for k, v in enumerate(_seen(line)))
         rows = [(*key, n) for key, n in counts.items()]
         yield pa.RecordBatch.from_pylist([dict(zip(("kind", "value", "state", "n"), r, strict=True)) for r in rows], _COUNTS_SCHEMA)
 
