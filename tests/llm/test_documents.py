@@ -189,6 +189,20 @@ def test_quality_rejects_what_trusted_text_is_not(spark, documents, nothing):
     assert quality.judge_quality(nothing, labels).count() == 0
 
 
+def test_quality_tells_texts_of_rare_scripts_apart(spark):
+    """Most trusted text is Latin; Greek junk has the letters of no trusted Greek text, in the same places."""
+    greek = str.maketrans("abdefgiou", "αβδεφγιου")
+    junk = str.maketrans("abdefgiou", "ψξζθχωηκλ")
+    rows = [(k, prose(k, 100).translate(greek if k % 10 == 0 else {}), "el" if k % 10 == 0 else "en") for k in range(400)]
+    rows += [(1000 + k, prose(3000 + k, 100).translate(junk if k % 2 else greek), "el") for k in range(20)]
+    many = "".join(chr(0x4E00 + k) for k in range(60))  # frequent characters of another script
+    rows += [(2000 + k, many * 100, "zh") for k in range(40)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = frame.where("doc_id < 1000 OR doc_id >= 2000").select("doc_id", F.lit(1).alias("quality"))
+    judged = quality.judge_quality(frame, labels).where("doc_id BETWEEN 1000 AND 1999").collect()
+    assert [r.doc_id for r in judged if r.accepted != (r.doc_id % 2 == 0)] == []
+
+
 def test_language_model_counts_and_beats_independent_words(spark, documents, nothing):
     rows = [(k, " ".join(["ga do fi"] * 20 if k % 2 else ["bu ba"] * 30)) for k in range(200)] + [(500, None), (501, "unseen")]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
