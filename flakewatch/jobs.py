@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flakewatch.functions.columns import archive_key_from_path
-from flakewatch.operators import history_checks, ingest, requests, scoring
+from flakewatch.operators import cofailures, history_checks, ingest, requests, run_comparison, scoring
+from flakewatch.operators import regressions as regression_search
 from flakewatch.plans import harvest as harvest_plan
 from flakewatch.plans import report
 from flakewatch.schemas import HISTORY, TEST_KEY
@@ -210,6 +211,33 @@ def history_dedup(spark: SparkSession, tables_dir: str, output_path: str | None
     return tables.read_parquet(spark, target, HISTORY)
 
 
+def failure_cooccurrence(spark: SparkSession, tables_dir: str, min_common: int = cofailures.MIN_COMMON) -> DataFrame:
+    """Pairs of tests that keep failing in the same runs."""
+    return cofailures.failure_cooccurrence(history(spark, tables_dir), min_common)
+
+
+def failure_groups(spark: SparkSession, tables_dir: str, min_jaccard: float = cofailures.MIN_JACCARD) -> DataFrame:
+    """Groups of tests that keep failing together."""
+    return cofailures.failure_groups(history(spark, tables_dir), min_jaccard=min_jaccard)
+
+
+def regressions(spark: SparkSession, tables_dir: str, min_streak: int = regression_search.MIN_STREAK) -> DataFrame:
+    """Where tests broke for a while, with the suspect commit and the run that repaired them."""
+    return regression_search.regressions(history(spark, tables_dir), min_streak)
+
+
+def run_diff(spark: SparkSession, tables_dir: str, changes_path: str | None = None) -> DataFrame:
+    """Compare every run with the one before it; the changed tests go to a table of their own."""
+    target = changes_path or scratch_path(spark, "changed-tests")
+    run_comparison.changed_tests(history(spark, tables_dir)).write.mode("overwrite").parquet(target)
+    return run_comparison.run_diff(history(spark, tables_dir), spark.read.parquet(target))
+
+
+def failed_run_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which failed runs were false alarms, by other runs of the same commit."""
+    return run_comparison.failed_run_triage(history(spark, tables_dir))
+
+
 # Report requests ----------------------------------------------------------------------------
 
 

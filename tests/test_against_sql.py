@@ -9,7 +9,7 @@ import pytest
 from flakewatch import jobs
 from flakewatch.operators import history_checks as checks
 from flakewatch.operators import requests as req
-from flakewatch.operators import scoring
+from flakewatch.operators import cofailures, regressions, run_comparison, scoring
 from flakewatch.plans import report
 from flakewatch.sources import listings
 
@@ -63,6 +63,10 @@ CASES = {
     "fill_missing_scores": (jobs.fill_missing_scores, scoring.FILL_MISSING_SCORES_SQL),
     "composite_score": (jobs.composite_score, scoring.COMPOSITE_SCORE_SQL),
     "top_flaky": (jobs.top_flaky, report.TOP_FLAKY_SQL),
+    "failure_cooccurrence": (jobs.failure_cooccurrence, cofailures.FAILURE_COOCCURRENCE_SQL),
+    "regressions": (jobs.regressions, regressions.REGRESSIONS_SQL),
+    "run_diff": (jobs.run_diff, run_comparison.RUN_DIFF_SQL),
+    "failed_run_triage": (jobs.failed_run_triage, run_comparison.FAILED_RUN_TRIAGE_SQL),
 }
 
 
