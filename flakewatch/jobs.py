@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flakewatch.functions.columns import archive_key_from_path
-from flakewatch.operators import cofailures, history_checks, ingest, requests, run_comparison, scoring
+from flakewatch.operators import cofailures, forecast, history_checks, ingest, requests, run_comparison, scoring
 from flakewatch.operators import regressions as regression_search
 from flakewatch.plans import harvest as harvest_plan
 from flakewatch.plans import report
@@ -238,6 +238,13 @@ def failed_run_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_comparison.failed_run_triage(history(spark, tables_dir))
 
 
+def failure_forecast(
+    spark: SparkSession, tables_dir: str, cutoff: _dt.datetime = _dt.datetime(2026, 6, 1, tzinfo=_dt.timezone.utc)
+) -> DataFrame:
+    """How likely each execution from ``cutoff`` on was to fail, by what was known before."""
+    return forecast.failure_forecast(history(spark, tables_dir), cutoff)
+
+
 # Report requests ----------------------------------------------------------------------------
 
 
