@@ -78,3 +78,18 @@ def parse_report(xml: bytes) -> tuple[bool, list[tuple[str | None, str | None, b
     for case in root.iter("testcase"):
         cases.append((case.get("name"), case.get("time"), case.find("failure") is not None))
     return True, cases
+
+
+def first_failure_text(case: ET.Element) -> str | None:
+    """All character data of a case's first direct ``failure`` child, nested elements included; None if it has none."""
+    failure = case.find("failure")
+    return None if failure is None else "".join(failure.itertext())
+
+
+def parse_failures(xml: bytes) -> tuple[bool, list[tuple[str | None, str | None, str | None]]]:
+    """(well_formed, cases) as :func:`parse_report` finds them, each as (name, time text, text of its failure or None)."""
+    try:
+        root = ET.fromstring(xml)
+    except (ET.ParseError, LookupError, ValueError, UnicodeError):
+        return False, []
+    return True, [(case.get("name"), case.get("time"), first_failure_text(case)) for case in root.iter("testcase")]

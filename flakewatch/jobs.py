@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flakewatch.functions.columns import archive_key_from_path
-from flakewatch.operators import cofailures, forecast, history_checks, ingest, requests, run_comparison, scoring
+from flakewatch.operators import cofailures, failure_texts, forecast, history_checks, ingest, requests, run_comparison, scoring
 from flakewatch.operators import regressions as regression_search
 from flakewatch.plans import harvest as harvest_plan
 from flakewatch.plans import report
@@ -390,6 +390,11 @@ def late_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.late_archives(firsts, archives(spark, tables_dir))
 
 
+def failure_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures grouped by their error text, whatever numbers it holds."""
+    return failure_texts.failure_signatures(archives(spark, tables_dir), artifact_listing(spark, tables_dir))
+
+
 def _decisions(spark: SparkSession, tables_dir: str, outcomes_path: str | None = None) -> DataFrame:
     """Decide and write the outcomes of harvesting every landed page against the stored history."""
     folder = outcomes_path or scratch_path(spark, "harvest-outcomes")

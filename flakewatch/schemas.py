@@ -110,6 +110,15 @@ RAW_CASE = T.StructType(
     ]
 )
 
+# A raw test case with the text of its failure, null for cases that did not fail.
+FAILURE_CASE = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("time", T.StringType()),
+        T.StructField("failure", T.StringType()),
+    ]
+)
+
 HARVEST_OUTCOMES = T.StructType(
     [
         T.StructField("page_path", T.StringType()),

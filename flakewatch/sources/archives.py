@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from flakewatch.functions import junit
 from flakewatch.functions.columns import archive_key_from_path, case_status, duration_millis, valid_seconds
-from flakewatch.schemas import RAW_CASE
+from flakewatch.schemas import FAILURE_CASE, RAW_CASE
 
 # The per-document helpers travel with the tasks, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(junit)
@@ -51,6 +51,13 @@ _ARROW_CASES = pa.list_(
     pa.struct([pa.field("name", pa.string()), pa.field("time", pa.string()), pa.field("has_failure", pa.bool_())])
 )
 
+_FAILURES_SCHEMA = T.StructType([*_PARSED_SCHEMA.fields[:2], T.StructField("cases", T.ArrayType(FAILURE_CASE))])
+_ARROW_FAILURES = pa.list_(
+    pa.struct([pa.field("name", pa.string()), pa.field("time", pa.string()), pa.field("failure", pa.string())])
+)
+# Reports parsed before their cases are handed on; bounds the texts held at a time.
+_REPORTS_AT_ONCE = 64
+
 
 def keyed(archives: DataFrame) -> DataFrame:
     """Archives with their artifact key (last path segment without ``.zip``) and bytes only."""
@@ -122,6 +129,36 @@ def _parse_batches(member: str):
     return run
 
 
+def _failure_batches(member: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for first in range(0, whole.num_rows, _REPORTS_AT_ONCE):
+                batch = whole.slice(first, _REPORTS_AT_ONCE)
+                statuses, documents = [], []
+                for content in batch.column("content"):
+                    status, data = junit.read_member(content.as_py(), member)
+                    raw: list[tuple] = []
+                    if status == junit.OK:
+                        well_formed, raw = junit.parse_failures(data)
+                        status = status if well_formed else junit.MALFORMED_XML
+                    statuses.append(status)
+                    documents.append([{"name": n, "time": t, "failure": f} for n, t, f in raw])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("artifact_key"), pa.array(statuses, pa.string()), pa.array(documents, _ARROW_FAILURES)],
+                    names=["artifact_key", "read_status", "cases"],
+                )
+
+    return run
+
+
+def case_failures(archives: DataFrame, member: str = junit.REPORT_MEMBER) -> DataFrame:
+    """The failed cases of every archive whose report is usable: ``artifact_key``, ``test_name``, ``failure`` text."""
+    raw = keyed(archives).mapInArrow(_failure_batches(member), _FAILURES_SCHEMA)
+    usable = raw.where((F.col("read_status") == junit.OK) & F.forall("cases", lambda c: valid_seconds(c["time"])))
+    failed = usable.select("artifact_key", F.explode(F.filter("cases", lambda c: c["failure"].isNotNull())).alias("case"))
+    return failed.select("artifact_key", F.col("case.name").alias("test_name"), "case.failure")
+
+
 def parsed_documents(archives: DataFrame, member: str = junit.REPORT_MEMBER) -> DataFrame:
     """One row per archive: its key, document ``status``, raw ``cases``, ``case_count`` and ``failures``.
 
