@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flakewatch.functions.columns import archive_key_from_path
-from flakewatch.operators import cofailures, failure_texts, forecast, history_checks, ingest, requests, run_comparison, scoring
+from flakewatch.operators import cofailures, failure_texts, fetches, forecast, history_checks, ingest, requests, run_comparison, scoring
 from flakewatch.operators import regressions as regression_search
 from flakewatch.plans import harvest as harvest_plan
 from flakewatch.plans import report
-from flakewatch.schemas import HISTORY, TEST_KEY
+from flakewatch.schemas import HISTORY, REST_RESPONSES, TEST_KEY
 from flakewatch.session import is_directory, scratch_path
 from flakewatch.sources import archives as archive_source
 from flakewatch.sources import listings, tables
@@ -395,6 +395,17 @@ def failure_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return failure_texts.failure_signatures(archives(spark, tables_dir), artifact_listing(spark, tables_dir))
 
 
+def fetch_listings(spark: SparkSession, tables_dir: str, pages_path: str | None = None) -> DataFrame:
+    """What each recorded fetch of listings and archives obtained, and where it stopped.
+
+    The listing pages obtained are written as a table that the harvest can read.
+    """
+    responses = tables.read_parquet(spark, table_path(tables_dir, "rest_responses"), REST_RESPONSES)
+    known = fetches.answers(responses)
+    fetches.fetched_pages(known).write.mode("overwrite").parquet(pages_path or scratch_path(spark, "fetched-pages"))
+    return fetches.fetch_summaries(known)
+
+
 def _decisions(spark: SparkSession, tables_dir: str, outcomes_path: str | None = None) -> DataFrame:
     """Decide and write the outcomes of harvesting every landed page against the stored history."""
     folder = outcomes_path or scratch_path(spark, "harvest-outcomes")

@@ -75,6 +75,23 @@ REPORT_REQUESTS = T.StructType(
     ]
 )
 
+# Recorded answers of the CI service's REST interface.
+REST_RESPONSES = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("fetch_id", T.LongType()),
+        T.StructField("owner", T.StringType()),
+        T.StructField("repo", T.StringType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("responded_at", T.TimestampType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("link", T.StringType()),
+        T.StructField("retry_after", T.LongType()),
+        T.StructField("rate_limit_reset", T.LongType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 # The fields of an artifact listing page that the harvest uses. Everything else in
 # the page is ignored by the parser.
 WORKFLOW_RUN = T.StructType(

@@ -7,7 +7,7 @@ JSON object whose ``artifacts`` is an array.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flakewatch.functions.columns import artifact_key, iso_instant
@@ -17,9 +17,8 @@ from flakewatch.schemas import LISTING_BODY
 LISTING_ORDER = ("landed_at", "page_path", "listing_pos")
 
 
-
-def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Pages with ``page_status`` (ok, no_artifacts, malformed) and the parsed ``artifacts``."""
+def with_artifacts(pages: DataFrame) -> DataFrame:
+    """``pages`` with ``page_status`` (ok, no_artifacts, malformed) and the ``artifacts`` parsed from ``body``."""
     doc = F.from_json("body", LISTING_BODY)
     keys = F.json_object_keys("body")
     is_object = keys.isNotNull()
@@ -27,18 +26,13 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
     status = F.when(~is_object | F.col("body").isNull(), F.lit("malformed")).when(has_array, F.lit("ok")).otherwise(
         F.lit("no_artifacts")
     )
-    return (
-        pages.withColumn("doc", doc)
-        .withColumn("page_status", status)
-        .select(
-            F.col("path").alias("page_path"),
-            "owner",
-            "repo",
-            "landed_at",
-            "page_status",
-            F.when(F.col("page_status") == "ok", F.col("doc.artifacts")).alias("artifacts"),
-        )
-    )
+    parsed = pages.withColumn("doc", doc).withColumn("page_status", status)
+    return parsed.withColumn("artifacts", F.when(F.col("page_status") == "ok", F.col("doc.artifacts"))).drop("doc")
+
+
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Pages with ``page_status`` and ``artifacts`` (see :func:`with_artifacts`), without their text."""
+    return with_artifacts(pages).select(F.col("path").alias("page_path"), "owner", "repo", "landed_at", "page_status", "artifacts")
 
 
 def listing_page_check(pages: DataFrame) -> DataFrame:
@@ -111,11 +105,6 @@ def distinct_artifacts(listing: DataFrame) -> DataFrame:
     )
 
 
-def listing_rank(partition_cols: tuple[str, ...]):
-    """Row number of an entry in listing order within ``partition_cols``."""
-    return F.row_number().over(Window.partitionBy(*partition_cols).orderBy(*LISTING_ORDER))
-
-
 # DuckDB statements of the listing queries over a ``listing_pages`` view, used to test them.
 _PAGES_SQL = """
 SELECT path AS page_path, owner, repo, landed_at, body,
