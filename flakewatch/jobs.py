@@ -24,7 +24,7 @@ from flakewatch.session import is_directory, scratch_path
 from flakewatch.sources import archives as archive_source
 from flakewatch.sources import listings, tables
 from flakewatch.streaming import changelog as stream_changelog
-from flakewatch.streaming import harvest_streams, history_streams
+from flakewatch.streaming import harvest_streams, history_streams, landing_harvest
 
 # The project a single-project job reports on when the caller names none.
 HOT_OWNER = "northwind-labs"
@@ -482,7 +482,8 @@ def history_append(spark: SparkSession, tables_dir: str, history_path: str | Non
 #
 # Each streaming job reads its source folder as a file stream, runs until every file
 # present is processed (an ``availableNow`` trigger) and returns the result table.
-# Progress and state live in a checkpoint under the session's checkpoint folder.
+# Progress, state and results live under ``state_path``. A job called again with the same folder
+# goes on where it stopped; without one, each call starts afresh under the session's checkpoint folder.
 
 
 def _run(query) -> None:
@@ -503,47 +504,47 @@ def _history_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history_streams.history_stream(spark, *_stream_source(spark, tables_dir, "test_runs"))
 
 
-def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str, str]:
-    base = scratch_path(spark, name)
+def _stream_paths(spark: SparkSession, name: str, state_path: str | None) -> tuple[str, str, str]:
+    base = state_path.rstrip("/") if state_path else scratch_path(spark, name)
     return f"{base}/result", f"{base}/work", f"{base}/checkpoint"
 
 
-def streaming_run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    result, _, checkpoint = _stream_paths(spark, "stream-run-stats")
+def streaming_run_stats(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
+    result, _, checkpoint = _stream_paths(spark, "stream-run-stats", state_path)
     _run(history_streams.run_stats_stream(_history_source(spark, tables_dir), result, checkpoint))
     return stream_changelog.current(spark, result, list(TEST_KEY)).select(*TEST_KEY, "total_runs", "passes", "pass_rate")
 
 
-def streaming_failure_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    result, _, checkpoint = _stream_paths(spark, "stream-failure-hours")
+def streaming_failure_hours(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
+    result, _, checkpoint = _stream_paths(spark, "stream-failure-hours", state_path)
     source = _history_source(spark, tables_dir)
     _run(history_streams.failure_hours_stream(source, result, checkpoint))
     return stream_changelog.current(spark, result, [*TEST_KEY, "hour"]).select(*TEST_KEY, "hour", "failures")
 
 
-def streaming_duration_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    result, _, checkpoint = _stream_paths(spark, "stream-duration-score")
+def streaming_duration_score(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
+    result, _, checkpoint = _stream_paths(spark, "stream-duration-score", state_path)
     source = _history_source(spark, tables_dir)
     _run(history_streams.duration_score_stream(source, result, checkpoint))
     return stream_changelog.current(spark, result, list(TEST_KEY)).select(*TEST_KEY, "duration_score")
 
 
-def streaming_time_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    result, _, checkpoint = _stream_paths(spark, "stream-time-score")
+def streaming_time_score(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
+    result, _, checkpoint = _stream_paths(spark, "stream-time-score", state_path)
     source = _history_source(spark, tables_dir)
     _run(history_streams.time_score_stream(source, result, checkpoint))
     return stream_changelog.current(spark, result, list(TEST_KEY)).select(*TEST_KEY, "failures", "time_score")
 
 
-def streaming_flip_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    result, work, checkpoint = _stream_paths(spark, "stream-flip-score")
+def streaming_flip_score(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
+    result, work, checkpoint = _stream_paths(spark, "stream-flip-score", state_path)
     source = _history_source(spark, tables_dir)
     _run(history_streams.flip_score_stream(source, result, work, checkpoint))
     return stream_changelog.current(spark, result, list(TEST_KEY)).select(*TEST_KEY, "total_runs", "flips", "flip_score")
 
 
-def streaming_test_last_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    result, work, checkpoint = _stream_paths(spark, "stream-last-status")
+def streaming_test_last_status(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
+    result, work, checkpoint = _stream_paths(spark, "stream-last-status", state_path)
     source = _history_source(spark, tables_dir)
     _run(history_streams.last_status_stream(source, result, work, checkpoint))
     return stream_changelog.current(spark, result, list(TEST_KEY)).select(
@@ -551,29 +552,29 @@ def streaming_test_last_status(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-def streaming_flakiness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    result, work, checkpoint = _stream_paths(spark, "stream-report")
+def streaming_flakiness_report(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
+    result, work, checkpoint = _stream_paths(spark, "stream-report", state_path)
     source = _history_source(spark, tables_dir)
     _run(history_streams.flakiness_report_stream(source, result, work, checkpoint))
     return history_streams.current_report(spark, result)
 
 
-def streaming_same_commit_flips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    result, _, checkpoint = _stream_paths(spark, "stream-same-commit")
+def streaming_same_commit_flips(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
+    result, _, checkpoint = _stream_paths(spark, "stream-same-commit", state_path)
     source = _history_source(spark, tables_dir)
     _run(history_streams.same_commit_flips_stream(source, result, checkpoint))
     return history_streams.current_same_commit_flips(spark, result)
 
 
-def streaming_junit_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    result, work, checkpoint = _stream_paths(spark, "stream-junit")
+def streaming_junit_cases(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
+    result, work, checkpoint = _stream_paths(spark, "stream-junit", state_path)
     source = harvest_streams.archive_stream(spark, *_stream_source(spark, tables_dir, "archives"))
     _run(harvest_streams.junit_cases_stream(source, result, f"{work}/quarantine", checkpoint))
     return spark.read.parquet(result).drop("batch_id")
 
 
-def _harvest_stream(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
-    base = scratch_path(spark, name)
+def _harvest_stream(spark: SparkSession, tables_dir: str, name: str, state_path: str | None) -> tuple[str, str]:
+    base = state_path.rstrip("/") if state_path else scratch_path(spark, name)
     history_path, outcomes_path = f"{base}/history", f"{base}/outcomes"
     source = harvest_streams.page_table_stream(spark, *_stream_source(spark, tables_dir, "listing_pages"))
     query = harvest_streams.incremental_harvest(
@@ -588,18 +589,27 @@ def _harvest_stream(spark: SparkSession, tables_dir: str, name: str) -> tuple[st
     return history_path, outcomes_path
 
 
-def incremental_harvest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_harvest(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
     """Harvest landed pages as a stream; return every row appended to the history."""
-    history_path, _ = _harvest_stream(spark, tables_dir, "stream-harvest")
+    history_path, _ = _harvest_stream(spark, tables_dir, "stream-harvest", state_path)
     return tables.read_history(spark, history_path).drop("id")
 
 
-def streaming_history_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_history_append(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
     """Harvest landed pages as a stream; return the whole history afterwards, ids included."""
-    history_path, _ = _harvest_stream(spark, tables_dir, "stream-history-append")
+    history_path, _ = _harvest_stream(spark, tables_dir, "stream-history-append", state_path)
     return history(spark, tables_dir).unionByName(tables.read_history(spark, history_path))
 
 
-def streaming_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, outcomes_path = _harvest_stream(spark, tables_dir, "stream-outcome-counts")
+def streaming_outcome_counts(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
+    _, outcomes_path = _harvest_stream(spark, tables_dir, "stream-outcome-counts", state_path)
     return harvest_streams.outcome_counts_table(spark, outcomes_path)
+
+
+def harvest_late_archives(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
+    """Harvest pages and archives as both land; return the cases of every run stored so far."""
+    state = state_path or scratch_path(spark, "stream-landing-harvest")
+    pages = harvest_streams.page_table_stream(spark, *_stream_source(spark, tables_dir, "listing_pages"))
+    landed = harvest_streams.archive_stream(spark, *_stream_source(spark, tables_dir, "archives"))
+    _run(landing_harvest.harvest_as_landed(pages, landed, state, history(spark, tables_dir)))
+    return landing_harvest.harvested_cases(spark, state)
