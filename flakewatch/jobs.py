@@ -4,7 +4,7 @@ Each job takes a session and the folder that holds the tables as
 ``<folder>/<table>.parquet`` (``test_runs``, ``listing_pages``, ``archives``,
 ``report_requests``), reads what it needs against explicit schemas and returns a
 DataFrame. Jobs that write tables put them under the session's checkpoint folder,
-which must be shared by all executors.
+which must be shared by all executors. A path given for a result must not exist yet.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from flakewatch.operators import regressions as regression_search
 from flakewatch.plans import harvest as harvest_plan
 from flakewatch.plans import report
 from flakewatch.schemas import HISTORY, REST_RESPONSES, TEST_KEY
-from flakewatch.session import is_directory, scratch_path
+from flakewatch.session import is_directory, path_exists, scratch_path
 from flakewatch.sources import archives as archive_source
 from flakewatch.sources import listings, tables
 from flakewatch.streaming import changelog as stream_changelog
@@ -207,7 +207,7 @@ def history_dedup(spark: SparkSession, tables_dir: str, output_path: str | None
     """Write the history with duplicate runs collapsed, partitioned by project; return the written table."""
     target = output_path or scratch_path(spark, "history-dedup")
     deduped = history_checks.history_dedup(history(spark, tables_dir))
-    deduped.write.mode("overwrite").partitionBy("owner", "repo").parquet(target)
+    harvest_plan.write_history(deduped, target)
     return tables.read_parquet(spark, target, HISTORY)
 
 
@@ -229,7 +229,7 @@ def regressions(spark: SparkSession, tables_dir: str, min_streak: int = regressi
 def run_diff(spark: SparkSession, tables_dir: str, changes_path: str | None = None) -> DataFrame:
     """Compare every run with the one before it; the changed tests go to a table of their own."""
     target = changes_path or scratch_path(spark, "changed-tests")
-    run_comparison.changed_tests(history(spark, tables_dir)).write.mode("overwrite").parquet(target)
+    run_comparison.changed_tests(history(spark, tables_dir)).write.parquet(target)
     return run_comparison.run_diff(history(spark, tables_dir), spark.read.parquet(target))
 
 
@@ -324,7 +324,7 @@ def listing_page_check(spark: SparkSession, tables_dir: str, quarantine_path: st
     """Validate every landed page and write the pages that cannot be harvested to a quarantine table."""
     checked = listings.listing_page_check(listing_pages(spark, tables_dir))
     target = quarantine_path or scratch_path(spark, "quarantined-pages")
-    checked.where(F.col("status") != "ok").write.mode("overwrite").parquet(target)
+    checked.where(F.col("status") != "ok").write.parquet(target)
     return checked
 
 
@@ -344,7 +344,7 @@ def junit_document_status(spark: SparkSession, tables_dir: str, quarantine_path:
     """Classify every archive's report; archives whose report is unusable go to a quarantine table."""
     statuses = archive_source.junit_document_status(archives(spark, tables_dir)).checkpoint(eager=True)
     target = quarantine_path or scratch_path(spark, "quarantined-archives")
-    statuses.where(F.col("status") != "ok").write.mode("overwrite").parquet(target)
+    statuses.where(F.col("status") != "ok").write.parquet(target)
     return statuses
 
 
@@ -402,15 +402,16 @@ def fetch_listings(spark: SparkSession, tables_dir: str, pages_path: str | None
     """
     responses = tables.read_parquet(spark, table_path(tables_dir, "rest_responses"), REST_RESPONSES)
     known = fetches.answers(responses)
-    fetches.fetched_pages(known).write.mode("overwrite").parquet(pages_path or scratch_path(spark, "fetched-pages"))
+    fetches.fetched_pages(known).write.parquet(pages_path or scratch_path(spark, "fetched-pages"))
     return fetches.fetch_summaries(known)
 
 
 def _decisions(spark: SparkSession, tables_dir: str, outcomes_path: str | None = None) -> DataFrame:
     """Decide and write the outcomes of harvesting every landed page against the stored history."""
     folder = outcomes_path or scratch_path(spark, "harvest-outcomes")
+    listing = listings.artifact_listing(listing_pages(spark, tables_dir), with_landed_at=True)
     written, _ = harvest_plan.record_outcomes(
-        spark, listing_pages(spark, tables_dir), archives(spark, tables_dir), history(spark, tables_dir), folder
+        spark, listing, archives(spark, tables_dir), history(spark, tables_dir), folder
     )
     return written
 
@@ -436,7 +437,7 @@ def quarantine_bad_artifacts(spark: SparkSession, tables_dir: str, quarantine_pa
     """Write every unusable listed entry and page, with its reason, to a quarantine table; return it."""
     target = quarantine_path or scratch_path(spark, "quarantine")
     bad = ingest.quarantine(_decisions(spark, tables_dir), listing_pages(spark, tables_dir))
-    bad.write.mode("overwrite").parquet(target)
+    bad.write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -472,10 +473,16 @@ def harvest_project(spark: SparkSession, tables_dir: str, owner: str = HOT_OWNER
 
 
 def history_append(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
-    """Harvest into the history and return the whole history after the append, ids included."""
+    """Harvest into a history table partitioned by project and return all of it, ids included.
+
+    A table that does not exist yet starts with the stored ``test_runs``.
+    """
     target = history_path or scratch_path(spark, "history")
-    harvest(spark, tables_dir, history_path=target)
-    return history(spark, tables_dir).unionByName(tables.read_history(spark, target))
+    if not path_exists(spark, target):
+        harvest_plan.write_history(history(spark, tables_dir), target)
+    pages, outcomes = listing_pages(spark, tables_dir), scratch_path(spark, "harvest-outcomes")
+    harvest_plan.harvest(spark, pages, archives(spark, tables_dir), target, outcomes)
+    return tables.read_history(spark, target)
 
 
 # Streams ------------------------------------------------------------------------------------------

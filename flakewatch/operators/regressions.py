@@ -18,8 +18,6 @@ from flakewatch.schemas import TEST_KEY
 
 MIN_STREAK = 3
 
-# Stands in for the hour of rows without run_at, which come last.
-_NO_HOUR = 1 << 40
 _SEGMENT = [*TEST_KEY, *SEGMENT_COLUMNS]
 
 
@@ -29,8 +27,7 @@ def _reversed(order: list[str]) -> list:
 
 def _marked_rows(history: DataFrame) -> DataFrame:
     """Rows with their place ``rn`` in their segment and, inside it, the nearest rows that end a streak."""
-    rows = with_segments(named(history)).withColumn("seg_hour", F.coalesce("seg_hour", F.lit(_NO_HOUR)))
-    rows = rows.withColumns({"passed": passed_flag(), "failed": failed_flag()})
+    rows = with_segments(named(history)).withColumns({"passed": passed_flag(), "failed": failed_flag()})
     ahead = Window.partitionBy(*_SEGMENT).orderBy(*time_order())
     back = Window.partitionBy(*_SEGMENT).orderBy(*_reversed(["run_at", "run_id", "position", "id"]))
     rows = rows.withColumn("rn", F.row_number().over(ahead)).withColumns(

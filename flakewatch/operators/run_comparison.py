@@ -20,7 +20,7 @@ def previous_runs(runs: DataFrame) -> DataFrame:
     Runs without a time come last. They are ordered within each hour, then hours follow each other, so no
     task sorts all runs of a project.
     """
-    runs = with_segments(runs).withColumn("seg_hour", F.coalesce("seg_hour", F.lit(1 << 40)))
+    runs = with_segments(runs)
     segment = ["owner", "repo", "seg_hour", "seg_block"]
     inside = Window.partitionBy(*segment).orderBy("run_at", "run_id")
     last = runs.groupBy(*segment).agg(F.max(F.struct("run_at", "run_id")).getField("run_id").alias("last"))

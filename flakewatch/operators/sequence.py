@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from flakewatch.functions.columns import epoch_hour, failed_flag, passed_flag
 
 SEGMENT_COLUMNS = ("seg_hour", "seg_block")
+# The hour of rows without run_at, which come last. A value, not a null, so that segments join by plain equality.
+NO_HOUR = 1 << 40
 
 # Rows without run_at are ordered by run id; this many consecutive run ids form a segment.
 DEFAULT_RUN_BLOCK = 1024
@@ -35,23 +37,17 @@ def time_order(tiebreak: Sequence[str] = ("id",)) -> list[Column]:
 
 
 def join_segments(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on the test key and segment columns; rows without run_at have a null hour, so it matches null-safely."""
-    cols = [*key, *SEGMENT_COLUMNS]
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
-    cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in cols]
-    joined = left.join(r, cond, how)
-    if how in ("left_semi", "left_anti", "semi", "anti"):
-        return joined
-    return joined.drop(*[f"_r_{c}" for c in cols])
+    """Join on the test key, which must not be null, and the segment columns; it reuses their partitioning."""
+    return left.join(right, [*key, *SEGMENT_COLUMNS], how)
 
 
 def segment_order() -> list[Column]:
-    return [F.col("seg_hour").asc_nulls_last(), F.col("seg_block").asc_nulls_last()]
+    return [F.col(c).asc() for c in SEGMENT_COLUMNS]
 
 
 def with_segments(df: DataFrame, run_block: int = DEFAULT_RUN_BLOCK) -> DataFrame:
-    """Add the segment columns: the UTC epoch hour of run_at, or a run-id block when it is null."""
-    return df.withColumn("seg_hour", epoch_hour("run_at")).withColumn(
+    """Add the segment columns: the UTC epoch hour of run_at, or :data:`NO_HOUR` and a run-id block when it is null."""
+    return df.withColumn("seg_hour", F.coalesce(epoch_hour("run_at"), F.lit(NO_HOUR))).withColumn(
         "seg_block",
         F.when(F.col("run_at").isNull(), F.floor(F.col("run_id") / F.lit(run_block))).otherwise(F.lit(0)).cast("bigint"),
     )
@@ -166,11 +162,7 @@ def last_status(stitched: DataFrame, key: Sequence[str]) -> DataFrame:
         .when(F.col("last_passed") == F.col("final_passed"), F.col("trail"))
         .otherwise(F.lit(0))
     )
-    position = F.struct(
-        F.col("seg_hour").isNull().alias("late"),
-        F.coalesce("seg_hour", F.lit(0)).alias("hour"),
-        F.col("seg_block").alias("block"),
-    )
+    position = F.struct(*SEGMENT_COLUMNS)
     return s.groupBy(*key).agg(
         F.max_by("last_status", position).alias("last_status"),
         F.max_by("last_run_id", position).alias("last_run_id"),
@@ -209,7 +201,8 @@ def test_totals(summaries: DataFrame, key: Sequence[str]) -> DataFrame:
     ``pass_ms``, ``fail_ms``, ``timed_passes``, ``timed_failures`` (executions with a
     known duration), ``max_hour_failures`` (null when no failure has a run_at).
     """
-    hourly = summaries.groupBy(*key, F.pmod(F.col("seg_hour"), F.lit(24)).alias("hour")).agg(
+    hour = F.when(F.col("seg_hour") < NO_HOUR, F.pmod(F.col("seg_hour"), F.lit(24)))
+    hourly = summaries.groupBy(*key, hour.alias("hour")).agg(
         F.sum("n").alias("n"),
         F.sum("passes").alias("passes"),
         F.sum("failures").alias("failures"),

@@ -173,7 +173,7 @@ def report_records(report: DataFrame) -> DataFrame:
 def write_report_json(report: DataFrame, path: str) -> DataFrame:
     """Write a report as JSON lines, one folder per project; returns the records written."""
     records = report_records(report).checkpoint()
-    records.select("owner", "repo", "record").write.mode("overwrite").partitionBy("owner", "repo").text(path)
+    records.select("owner", "repo", "record").write.partitionBy("owner", "repo").text(path)
     return records
 
 

@@ -23,6 +23,17 @@ from flakewatch.schemas import FAILURE_CASE, RAW_CASE
 # The per-document helpers travel with the tasks, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(junit)
 
+# Archives unpacked before their contents are handed on; bounds what a task holds at a time.
+_ARCHIVES_AT_ONCE = 64
+
+
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, _ARCHIVES_AT_ONCE):
+            yield batch.slice(first, _ARCHIVES_AT_ONCE)
+
+
 _MEMBERS_SCHEMA = T.StructType(
     [
         T.StructField("artifact_key", T.StringType()),
@@ -55,8 +66,6 @@ _FAILURES_SCHEMA = T.StructType([*_PARSED_SCHEMA.fields[:2], T.StructField("case
 _ARROW_FAILURES = pa.list_(
     pa.struct([pa.field("name", pa.string()), pa.field("time", pa.string()), pa.field("failure", pa.string())])
 )
-# Reports parsed before their cases are handed on; bounds the texts held at a time.
-_REPORTS_AT_ONCE = 64
 
 
 def keyed(archives: DataFrame) -> DataFrame:
@@ -88,7 +97,7 @@ def archive_members(archives: DataFrame) -> DataFrame:
 
 def _extract_batches(member: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             statuses, payloads = [], []
             for content in batch.column("content").to_pylist():
                 status, data = junit.read_member(content, member)
@@ -109,7 +118,7 @@ def archive_extract(archives: DataFrame, member: str = junit.REPORT_MEMBER) -> D
 
 def _parse_batches(member: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             statuses, documents = [], []
             for content in batch.column("content").to_pylist():
                 status, data = junit.read_member(content, member)
@@ -131,22 +140,20 @@ def _parse_batches(member: str):
 
 def _failure_batches(member: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for first in range(0, whole.num_rows, _REPORTS_AT_ONCE):
-                batch = whole.slice(first, _REPORTS_AT_ONCE)
-                statuses, documents = [], []
-                for content in batch.column("content"):
-                    status, data = junit.read_member(content.as_py(), member)
-                    raw: list[tuple] = []
-                    if status == junit.OK:
-                        well_formed, raw = junit.parse_failures(data)
-                        status = status if well_formed else junit.MALFORMED_XML
-                    statuses.append(status)
-                    documents.append([{"name": n, "time": t, "failure": f} for n, t, f in raw])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("artifact_key"), pa.array(statuses, pa.string()), pa.array(documents, _ARROW_FAILURES)],
-                    names=["artifact_key", "read_status", "cases"],
-                )
+        for batch in _few(batches):
+            statuses, documents = [], []
+            for content in batch.column("content"):
+                status, data = junit.read_member(content.as_py(), member)
+                raw: list[tuple] = []
+                if status == junit.OK:
+                    well_formed, raw = junit.parse_failures(data)
+                    status = status if well_formed else junit.MALFORMED_XML
+                statuses.append(status)
+                documents.append([{"name": n, "time": t, "failure": f} for n, t, f in raw])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("artifact_key"), pa.array(statuses, pa.string()), pa.array(documents, _ARROW_FAILURES)],
+                names=["artifact_key", "read_status", "cases"],
+            )
 
     return run
 

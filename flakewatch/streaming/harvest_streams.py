@@ -6,27 +6,32 @@ with the batch id as the harvest id. The stream's checkpoint records which pages
 were taken; a batch replayed after a stop reuses its written outcomes and appends
 only runs that are still missing, so no page is skipped or repeated and no run is
 stored twice. Archives are read anew, as a table in full, on every batch. An artifact
-whose archive has not landed yet is tried again with every later batch.
+whose archive has not landed yet is tried again with every later batch: each batch takes
+over the entries that the batch before it left without an archive.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flakewatch.operators.ingest import outcome_counts
-from flakewatch.plans.harvest import harvest
-from flakewatch.schemas import ARCHIVES, LISTING_PAGES
+from flakewatch.plans.harvest import harvest_listing
+from flakewatch.schemas import ARCHIVES, HISTORY, LISTING_PAGES, RUN_KEY
 from flakewatch.session import path_exists
 from flakewatch.sources.archives import document_cases, parsed_documents
-from flakewatch.sources.tables import landed_pages_from_files
+from flakewatch.sources.listings import LISTING_ORDER, artifact_listing
+from flakewatch.sources.tables import landed_pages_from_files, read_history
 from flakewatch.streaming import changelog
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
+# What the harvest needs to know of a listed artifact; the written outcomes hold it too.
+_ENTRY = [*RUN_KEY, "artifact_id", "artifact_key", "commit_hash", "run_at", "expired", *LISTING_ORDER]
+
 
 def page_table_stream(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
@@ -59,29 +64,19 @@ def incremental_harvest(
 ) -> StreamingQuery:
     """Start harvesting each batch of landed pages into the history table.
 
-    ``read_archives`` is called for every batch, so that it lists the archives landed by then. Pages with
-    artifacts that still lack theirs are kept beside the outcomes and harvested again with the next batch.
+    ``read_archives`` is called for every batch, so that it lists the archives landed by then.
     """
-    waiting = f"{outcomes_path.rstrip('/')}-waiting"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        pages = batch.select(*LISTING_PAGES.fieldNames())
-        before = f"{waiting}/{batch_id - 1}"
+        listing = artifact_listing(batch, with_landed_at=True).select(*_ENTRY)
+        before = f"{outcomes_path.rstrip('/')}/harvest_id={batch_id - 1:012d}"
         if path_exists(spark, before):
-            pages = pages.unionByName(spark.read.schema(LISTING_PAGES).parquet(before))
-        harvest(
-            spark,
-            pages,
-            read_archives(),
-            history_path,
-            outcomes_path,
-            base_history=base_history,
-            harvest_id=f"{batch_id:012d}",
-        )
-        missing = current_outcomes(spark.read.parquet(outcomes_path)).where("outcome = 'archive_missing'")
-        late = missing.select(F.col("page_path").alias("path")).distinct()
-        pages.join(late, "path", "left_semi").write.mode("overwrite").parquet(f"{waiting}/{batch_id}")
+            listing = listing.unionByName(spark.read.parquet(before).where("outcome = 'archive_missing'").select(*_ENTRY))
+        history = read_history(spark, history_path)
+        if base_history is not None:
+            history = base_history.select(*HISTORY.fieldNames()).unionByName(history)
+        harvest_listing(spark, listing, read_archives(), history, history_path, outcomes_path, harvest_id=f"{batch_id:012d}")
 
     return (
         pages.writeStream.option("checkpointLocation", checkpoint)
@@ -92,9 +87,19 @@ def incremental_harvest(
 
 
 def current_outcomes(outcomes: DataFrame) -> DataFrame:
-    """One outcome per listed artifact: the first that did not find its archive missing, if there is one."""
-    tries = Window.partitionBy("page_path", "listing_pos").orderBy(F.col("outcome") == "archive_missing", "harvest_id")
-    return outcomes.withColumn("try", F.row_number().over(tries)).where("try = 1").drop("try")
+    """One outcome per listed artifact: the first that did not find its archive missing, if there is one.
+
+    An unusable artifact listed after the one that its run was stored from counts as already stored, as it
+    does when all pages are harvested at once.
+    """
+    order = F.struct(F.col("outcome") == "archive_missing", "harvest_id")
+    values = [c for c in outcomes.columns if c not in ("page_path", "listing_pos")]
+    latest = outcomes.groupBy("page_path", "listing_pos").agg(F.min_by(F.struct(*values), order).alias("o"))
+    latest = latest.select("page_path", "listing_pos", "o.*")
+    first = latest.where("outcome = 'ingested'").groupBy(*RUN_KEY).agg(F.min(F.struct(*LISTING_ORDER)).alias("first"))
+    joined = latest.join(first, list(RUN_KEY), "left")
+    outcome = F.when(F.struct(*LISTING_ORDER) > F.col("first"), "already_stored").otherwise(F.col("outcome"))
+    return joined.withColumn("outcome", outcome).select(*outcomes.columns)
 
 
 def outcome_counts_table(spark: SparkSession, outcomes_path: str) -> DataFrame:

@@ -130,7 +130,7 @@ def harvest_as_landed(
     """
     spark, state = pages.sparkSession, state_path.rstrip("/")
     if not path_exists(spark, f"{state}/stored_runs/_SUCCESS"):
-        starting_history.select(*RUN_KEY).distinct().write.mode("overwrite").parquet(f"{state}/stored_runs")
+        starting_history.select(*RUN_KEY).distinct().write.mode("append").parquet(f"{state}/stored_runs")
     page, archive = F.struct(*LISTING_PAGES.fieldNames()), F.struct(*ARCHIVES.fieldNames())
     page_rows = pages.select(page.alias("page"), F.lit(None).cast(ARCHIVES).alias("archive"))
     landed = page_rows.unionByName(archives.select(F.lit(None).cast(LISTING_PAGES).alias("page"), archive.alias("archive")))
