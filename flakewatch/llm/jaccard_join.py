@@ -3,10 +3,11 @@
 The join is a sparse product of the document by shingle incidence matrix with its
 transpose. Only a part of each row takes part: with a document's shingles put in one
 order for all documents, rare ones first, two similar documents must share shingles
-within the first quarter of both. The product is taken in blocks of shingle columns,
-shared shingles are counted per pair, and a pair that cannot reach the similarity is
-discarded: before counting by sizes and by short parity summaries of both sets, after it
-by the count. Full rows are compared for what remains.
+within the first quarter of both. The product is taken in blocks of shingle columns of
+bounded size. Each block adds up the shared shingles of its pairs, so a pair leaves it as one
+row, however many shingles it shares. A pair that cannot reach the similarity is discarded: by
+sizes, by the count, and by short parity summaries of both sets. Full rows are compared for
+what remains.
 
 Large groups of copies would fill the product with pairs, so they are linked first:
 equal sets are one row of the matrix, and every row is compared with two leaders of the
@@ -38,15 +39,20 @@ _COMMON_IN_BATCH = 3
 # Rows of one shingle that one task takes, about.
 _ROWS_PER_SHINGLE = 2000
 
-# Rounds in which documents are compared with leaders before all pairs that are still open are counted.
-LEADER_ROUNDS = 2
+# Rounds in which documents are compared with leaders before all pairs that are still open are counted. More
+# of them hardly find further links, and each reads the matrix again.
+LEADER_ROUNDS = 1
 
 _PROFILE = "doc_id long, n_shingles long, content long, parity array<long>, shingle long, frequency long"
-_INCIDENCE = "shingle long, part int, content long, n_shingles int, last int, common boolean"
+_INCIDENCE = "shingle long, part int, content long, n_shingles int, common boolean"
+_COUNTS = "a long, b long, low int, high int, n long"
 _SETS = "content long, shingles binary"
 _SHARE = "most / n_shingles"
 # Words of 64 bits that sum up a set: each bit tells whether an odd number of its shingles fall on it.
-_PARITY_WORDS = 4
+_PARITY_WORDS = 16
+# Rows of the matrix that one block of the product takes, about, and additions that it makes at a time.
+_BLOCK_ROWS = 200_000
+_ADDITIONS_AT_ONCE = 1 << 21
 
 
 def _signed(values: np.ndarray) -> np.ndarray:
@@ -97,11 +103,6 @@ def prefix_size(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1
 
 
-def _place(frequency: int, shingle: int) -> int:
-    """A shingle's rough place in the order of all shingles; those close together can have equal ones."""
-    return min(int(frequency), (1 << 15) - 1) << 16 | int(shingle) >> 48
-
-
 def _incidence(common, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The part of each document's matrix row that takes part in the product."""
 
@@ -111,7 +112,7 @@ def _incidence(common, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
         for batch in batches:
             sets = shingle_sets(batch.column(0))
             contents = _contents(sets)
-            taken, parts, owners, sizes, lasts, marks = [], [], [], [], [], []
+            taken, parts, owners, sizes, marks = [], [], [], [], []
             for held, content in zip(sets, contents.tolist(), strict=True):
                 if not len(held) or content in done:
                     continue
@@ -125,7 +126,6 @@ def _incidence(common, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
                 parts.append(content % (frequency // _ROWS_PER_SHINGLE + 1))
                 owners.append(np.full(size, content))
                 sizes.append(np.full(size, len(held), dtype=np.int32))
-                lasts.append(np.full(size, _place(frequency[-1], held[order[-1]]), dtype=np.int32))
                 marks.append(frequency > 0)
             if taken:
                 yield pa.RecordBatch.from_arrays(
@@ -134,10 +134,9 @@ def _incidence(common, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
                         pa.array(np.concatenate(parts).astype(np.int32)),
                         pa.array(np.concatenate(owners)),
                         pa.array(np.concatenate(sizes)),
-                        pa.array(np.concatenate(lasts)),
                         pa.array(np.concatenate(marks)),
                     ],
-                    names=["shingle", "part", "content", "n_shingles", "last", "common"],
+                    names=["shingle", "part", "content", "n_shingles", "common"],
                 )
 
     return rows
@@ -219,30 +218,76 @@ def _leader_pairs(rows: DataFrame, number: int) -> DataFrame:
     return often.where("place <= 2").select("a", "b")
 
 
-def _open_pairs(rows: DataFrame, percent: int) -> DataFrame:
+def _blocks(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt into blocks ``block``, ``one``, ``two`` of the product, each of a bounded size.
+
+    A shingle's largest component decides its block, so that pairs within one group of copies meet in few blocks.
+    Where one component has too many rows, they are split both ways: those of part ``one`` meet those of part ``two``.
+    """
+    sizes = rows.groupBy("main").agg(F.count(F.lit(1)).alias("n"))
+    blocks = (sizes.agg(F.sum("n")).first()[0] or 0) // _BLOCK_ROWS + 1
+    large = size_checked_broadcast(sizes.where(F.col("n") > _BLOCK_ROWS).select("main", F.ceil(F.col("n") / _BLOCK_ROWS).alias("parts")))
+    rows = rows.join(large, "main", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    block = F.when(F.col("parts") > 1, F.col("main")).otherwise(F.pmod(F.xxhash64("main"), F.lit(blocks)))
+    part = F.pmod(F.xxhash64("content"), "parts")
+    others = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    rows = rows.withColumns({"block": block, "part": part})
+    ahead = F.transform(others, lambda k: F.struct(F.col("part").alias("one"), k.alias("two")))
+    back = F.transform(others, lambda k: F.struct(k.alias("one"), F.col("part").alias("two")))
+    cells = F.when(F.col("component") != F.col("main"), F.array_union(ahead, back)).otherwise(back)
+    return rows.select("block", "part", "shingle", "content", "n_shingles", "component", "main", F.inline(cells))
+
+
+def _shared_counts(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Numbers of shared shingles within one block, for pairs of unconnected documents of similar sizes."""
+
+    def count(block: pa.Table) -> pa.Table:
+        column = {c: block[c].to_numpy() for c in ("shingle", "content", "n_shingles", "component", "main", "part", "one", "two")}
+        contents, names = np.unique(column["content"], return_inverse=True)
+        order = np.argsort(column["shingle"], kind="stable")
+        order = order[column["part"][order] == column["two"][order]]
+        shingles = column["shingle"][order]
+        outside = np.flatnonzero((column["component"] != column["main"]) & (column["part"] == column["one"]))
+        begins = np.searchsorted(shingles, column["shingle"][outside], side="left")
+        numbers = np.searchsorted(shingles, column["shingle"][outside], side="right") - begins
+        outside_at = np.argsort(names[outside], kind="stable")  # a document's shingles in a row, so its counts add up
+        outside, begins, numbers = outside[outside_at], begins[outside_at], numbers[outside_at]
+        after = np.cumsum(numbers)
+        found, first = [], 0
+        while first < len(outside):
+            last = max(first + 1, int(np.searchsorted(after, after[first] - numbers[first] + _ADDITIONS_AT_ONCE)))
+            own, size = np.repeat(outside[first:last], numbers[first:last]), numbers[first:last]
+            steps = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)
+            other = order[np.repeat(begins[first:last], size) + steps]
+            low, high = np.minimum(column["n_shingles"][own], column["n_shingles"][other]), np.maximum(column["n_shingles"][own], column["n_shingles"][other])
+            keep = (column["component"][own] != column["component"][other]) & (100 * low.astype(np.int64) >= percent * high.astype(np.int64))
+            keep &= (column["component"][other] == column["main"][other]) | (column["content"][own] < column["content"][other])
+            one, two = names[own[keep]], names[other[keep]]
+            pairs, places, times = np.unique(np.minimum(one, two) * len(contents) + np.maximum(one, two), return_index=True, return_counts=True)
+            found.append((contents[pairs // len(contents)], contents[pairs % len(contents)], low[keep][places], high[keep][places], times))
+            first = last
+        columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 5
+        types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
+        return pa.table([pa.array(c).cast(t) for c, t in zip(columns, types, strict=True)], names=["a", "b", "low", "high", "n"])
+
+    return count
+
+
+def _open_pairs(rows: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
     """Pairs not connected yet whose shared shingles can still add up to the wanted similarity."""
-    kept = ("content", "component", "n_shingles", "most", "last", "parity")
-    outside = rows.where("component <> main").select("shingle", *(F.col(c).alias(f"{c}_a") for c in kept))
-    inside = rows.select("shingle", "main", *(F.col(c).alias(f"{c}_b") for c in kept))
-    smaller, larger = F.least("n_shingles_a", "n_shingles_b"), F.greatest("n_shingles_a", "n_shingles_b")
-    differing = sum(F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(_PARITY_WORDS))
-    # Only the document whose compared part ends first has all its shared shingles counted: those of
-    # the other one can lie behind that end. If it is not known which ends first, the larger number holds.
-    most = F.when(F.col("last_a") < F.col("last_b"), F.col("most_a")).when(F.col("last_b") < F.col("last_a"), F.col("most_b"))
-    most = F.coalesce(most, F.greatest("most_a", "most_b"))
-    possible = F.least(most, F.floor((smaller + larger - differing) / 2))
-    shared = outside.join(inside, "shingle").where(
-        (F.col("component_a") != F.col("component_b"))
-        & ((F.col("component_b") == F.col("main")) | (F.col("content_a") < F.col("content_b")))
-        & (100 * smaller >= percent * larger)
-        & ((100 + percent) * possible >= percent * (smaller + larger))
-    )
-    a, b = F.least("content_a", "content_b").alias("a"), F.greatest("content_a", "content_b").alias("b")
-    pair = shared.select(a, b, smaller.alias("low"), larger.alias("high"))
+    counts = _blocks(rows).groupBy("block", "one", "two").applyInArrow(_shared_counts(percent), _COUNTS)
     # What lies behind the compared part of the larger document can add its whole length at most.
     needed = F.ceil(percent * (F.col("low") + F.col("high")) / (100 + percent))
     behind = F.ceil(percent * F.col("high") / 100) - 1
-    return pair.groupBy("a", "b", "low", "high").count().where(F.col("count") + behind >= needed).select("a", "b")
+    pairs = counts.groupBy("a", "b", "low", "high").agg(F.sum("n").alias("n")).where(F.col("n") + behind >= needed)
+    pairs = pairs.checkpoint()
+    wanted = size_checked_broadcast(pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct())
+    known = parities.join(wanted, "content", "left_semi")
+    for name in ("a", "b"):
+        pairs = pairs.join(known.select(F.col("content").alias(name), F.col("parity").alias(f"parity_{name}")), name)
+    differing = sum(F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(_PARITY_WORDS))
+    possible = F.floor((F.col("low") + F.col("high") - differing) / 2)
+    return pairs.where((100 + percent) * possible >= percent * (F.col("low") + F.col("high"))).select("a", "b")
 
 
 def near_duplicate_components(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -265,11 +310,11 @@ def near_duplicate_components(documents: DataFrame, percent: int = SIMILARITY_PE
     rows = documents.select("text").mapInArrow(_incidence(common, percent), _INCIDENCE)
     column = Window.partitionBy("shingle", "part")
     rows = rows.withColumn("shared", F.min("content").over(column) != F.max("content").over(column))
-    rows = rows.where("shared OR common").select("shingle", "part", "content", "n_shingles", "last").distinct()
+    rows = rows.where("shared OR common").select("shingle", "part", "content", "n_shingles").distinct()
     # Shingles of the compared part that no other document holds have no row here and cannot be shared.
     most = F.ceil(percent * F.col("n_shingles") / 100) - 1 + F.count(F.lit(1)).over(Window.partitionBy("content"))
     parities = found.where("n_shingles > 0").select("content", "parity").dropDuplicates(["content"])
-    incidence = rows.select("shingle", "content", "n_shingles", "last", most.alias("most")).join(parities, "content")
+    incidence = rows.select("shingle", "content", "n_shingles", most.alias("most"))
     path = scratch_path(spark, "shingle-incidence")
     incidence.write.parquet(path)
     incidence = spark.read.parquet(path)
@@ -277,10 +322,10 @@ def near_duplicate_components(documents: DataFrame, percent: int = SIMILARITY_PE
     links, components = None, None
     for number in range(LEADER_ROUNDS):
         pairs = _leader_pairs(_open_rows(incidence, components), number).checkpoint()
-        found = _similar_pairs(pairs, documents, profiles, percent)
-        links = (found if links is None else links.unionByName(found)).checkpoint()
+        near = _similar_pairs(pairs, documents, profiles, percent)
+        links = (near if links is None else links.unionByName(near)).checkpoint()
         components = connected_components(links)
-    more = _open_pairs(_open_rows(incidence, components), percent).checkpoint()
+    more = _open_pairs(_open_rows(incidence, components), parities, percent).checkpoint()
     if not more.isEmpty():
         components = connected_components(links.unionByName(_similar_pairs(more, documents, profiles, percent)))
 
