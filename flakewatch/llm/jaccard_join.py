@@ -226,68 +226,76 @@ def _blocks(rows: DataFrame) -> DataFrame:
     """
     sizes = rows.groupBy("main").agg(F.count(F.lit(1)).alias("n"))
     blocks = (sizes.agg(F.sum("n")).first()[0] or 0) // _BLOCK_ROWS + 1
-    large = size_checked_broadcast(sizes.where(F.col("n") > _BLOCK_ROWS).select("main", F.ceil(F.col("n") / _BLOCK_ROWS).alias("parts")))
+    large = size_checked_broadcast(sizes.where(F.col("n") > _BLOCK_ROWS).select("main", F.ceil(F.col("n") / _BLOCK_ROWS).cast("int").alias("parts")))
     rows = rows.join(large, "main", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     block = F.when(F.col("parts") > 1, F.col("main")).otherwise(F.pmod(F.xxhash64("main"), F.lit(blocks)))
-    part = F.pmod(F.xxhash64("content"), "parts")
-    others = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
-    rows = rows.withColumns({"block": block, "part": part})
+    inside = F.col("component") == F.col("main")
+    rows = rows.withColumns({"block": block, "part": F.pmod(F.xxhash64("content"), "parts").cast("int"), "inside": inside})
+    others = F.sequence(F.lit(0), F.col("parts") - 1)
     ahead = F.transform(others, lambda k: F.struct(F.col("part").alias("one"), k.alias("two")))
     back = F.transform(others, lambda k: F.struct(k.alias("one"), F.col("part").alias("two")))
-    cells = F.when(F.col("component") != F.col("main"), F.array_union(ahead, back)).otherwise(back)
-    return rows.select("block", "part", "shingle", "content", "n_shingles", "component", "main", F.inline(cells))
-
-
-def _shared_counts(percent: int) -> Callable[[pa.Table], pa.Table]:
-    """Numbers of shared shingles within one block, for pairs of unconnected documents of similar sizes."""
-
-    def count(block: pa.Table) -> pa.Table:
-        column = {c: block[c].to_numpy() for c in ("shingle", "content", "n_shingles", "component", "main", "part", "one", "two")}
-        contents, names = np.unique(column["content"], return_inverse=True)
-        order = np.argsort(column["shingle"], kind="stable")
-        order = order[column["part"][order] == column["two"][order]]
-        shingles = column["shingle"][order]
-        outside = np.flatnonzero((column["component"] != column["main"]) & (column["part"] == column["one"]))
-        begins = np.searchsorted(shingles, column["shingle"][outside], side="left")
-        numbers = np.searchsorted(shingles, column["shingle"][outside], side="right") - begins
-        outside_at = np.argsort(names[outside], kind="stable")  # a document's shingles in a row, so its counts add up
-        outside, begins, numbers = outside[outside_at], begins[outside_at], numbers[outside_at]
+    return rows.select("block", "part", "shingle", "content", "inside", F.inline(F.when(inside, back).otherwise(F.array_union(ahead, back))))
+
+
+def _possible_pairs(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Numbers of shared shingles within one block, for pairs of unconnected documents that can be similar."""
+
+    def count(cells: pa.Table, documents: pa.Table) -> pa.Table:
+        documents = documents.sort_by("content")
+        contents, component, size, total = (documents[c].to_numpy().astype(np.int64) for c in ("content", "component", "n_shingles", "open"))
+        parity = documents["parity"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, _PARITY_WORDS)
+        shingles, names = cells["shingle"].to_numpy(), np.searchsorted(contents, cells["content"].to_numpy())
+        inside, part = cells["inside"].to_numpy(zero_copy_only=False), cells["part"].to_numpy()
+        one, two = (cells[c].to_numpy() for c in ("one", "two"))
+        elsewhere = total - np.bincount(names, minlength=len(contents))  # shingles that a document can share in other blocks
+        order = np.argsort(shingles, kind="stable")
+        order = order[part[order] == two[order]]
+        held = shingles[order]
+        outside = np.flatnonzero(~inside & (part == one))
+        outside = outside[np.argsort(names[outside], kind="stable")]  # a document's shingles in a row, so its counts add up
+        begins = np.searchsorted(held, shingles[outside], side="left")
+        numbers = np.searchsorted(held, shingles[outside], side="right") - begins
         after = np.cumsum(numbers)
-        found, first = [], 0
+        found = [(np.zeros(0, np.int64),) * 5]
+        first = 0
         while first < len(outside):
             last = max(first + 1, int(np.searchsorted(after, after[first] - numbers[first] + _ADDITIONS_AT_ONCE)))
-            own, size = np.repeat(outside[first:last], numbers[first:last]), numbers[first:last]
-            steps = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)
-            other = order[np.repeat(begins[first:last], size) + steps]
-            low, high = np.minimum(column["n_shingles"][own], column["n_shingles"][other]), np.maximum(column["n_shingles"][own], column["n_shingles"][other])
-            keep = (column["component"][own] != column["component"][other]) & (100 * low.astype(np.int64) >= percent * high.astype(np.int64))
-            keep &= (column["component"][other] == column["main"][other]) | (column["content"][own] < column["content"][other])
-            one, two = names[own[keep]], names[other[keep]]
-            pairs, places, times = np.unique(np.minimum(one, two) * len(contents) + np.maximum(one, two), return_index=True, return_counts=True)
-            found.append((contents[pairs // len(contents)], contents[pairs % len(contents)], low[keep][places], high[keep][places], times))
+            times = numbers[first:last]
+            steps = np.arange(int(times.sum())) - np.repeat(np.cumsum(times) - times, times)
+            other = order[np.repeat(begins[first:last], times) + steps]
+            a, b = np.repeat(names[outside[first:last]], times), names[other]
+            keep = (component[a] != component[b]) & (inside[other] | (a < b))
+            keep &= 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
+            pairs, shared = np.unique(np.minimum(a[keep], b[keep]) * len(contents) + np.maximum(a[keep], b[keep]), return_counts=True)
+            a, b = np.divmod(pairs, len(contents))
+            low, high = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
+            differing = np.zeros(len(pairs), dtype=np.int64)
+            for word in range(_PARITY_WORDS):
+                differing += np.bitwise_count(parity[a, word] ^ parity[b, word])
+            possible = (low + high - differing) // 2
+            if last - first == len(outside):  # nothing more is added in this block, so the count bounds the pair as well
+                possible = np.minimum(possible, shared + np.minimum(elsewhere[a], elsewhere[b]) + -(-percent * high // 100) - 1)
+            keep = (100 + percent) * possible >= percent * (low + high)
+            found.append(tuple(c[keep] for c in (contents[a], contents[b], low, high, shared)))
             first = last
-        columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 5
         types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
-        return pa.table([pa.array(c).cast(t) for c, t in zip(columns, types, strict=True)], names=["a", "b", "low", "high", "n"])
+        return pa.table([pa.array(np.concatenate(c)).cast(t) for c, t in zip(zip(*found, strict=True), types, strict=True)], names=["a", "b", "low", "high", "n"])
 
     return count
 
 
 def _open_pairs(rows: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
     """Pairs not connected yet whose shared shingles can still add up to the wanted similarity."""
-    counts = _blocks(rows).groupBy("block", "one", "two").applyInArrow(_shared_counts(percent), _COUNTS)
+    keys = ["block", "one", "two"]
+    cells = _blocks(rows).checkpoint()
+    known = rows.groupBy("content").agg(F.max("component").alias("component"), F.max("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("open"))
+    occurring = cells.select(*(F.col(c).alias(c) for c in (*keys, "content"))).distinct()
+    documents = occurring.join(known.join(parities, "content"), "content")
+    counts = cells.groupBy(*keys).cogroup(documents.groupBy(*keys)).applyInArrow(_possible_pairs(percent), _COUNTS)
     # What lies behind the compared part of the larger document can add its whole length at most.
     needed = F.ceil(percent * (F.col("low") + F.col("high")) / (100 + percent))
     behind = F.ceil(percent * F.col("high") / 100) - 1
-    pairs = counts.groupBy("a", "b", "low", "high").agg(F.sum("n").alias("n")).where(F.col("n") + behind >= needed)
-    pairs = pairs.checkpoint()
-    wanted = size_checked_broadcast(pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct())
-    known = parities.join(wanted, "content", "left_semi")
-    for name in ("a", "b"):
-        pairs = pairs.join(known.select(F.col("content").alias(name), F.col("parity").alias(f"parity_{name}")), name)
-    differing = sum(F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(_PARITY_WORDS))
-    possible = F.floor((F.col("low") + F.col("high") - differing) / 2)
-    return pairs.where((100 + percent) * possible >= percent * (F.col("low") + F.col("high"))).select("a", "b")
+    return counts.groupBy("a", "b", "low", "high").agg(F.sum("n").alias("n")).where(F.col("n") + behind >= needed).select("a", "b")
 
 
 def near_duplicate_components(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
