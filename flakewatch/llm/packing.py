@@ -37,7 +37,8 @@ class WordTokenizer:
     """Encodes texts word by word, each distinct word once.
 
     It suits tokenizers whose tokens never hold white space: then a text's ids are the ids of its
-    words in a row. Words are runs of bytes other than ASCII white space.
+    words in a row. Words are runs of bytes other than ASCII white space. Letter case counts, since
+    special tokens keep theirs even where the tokenizer lower-cases all else.
     """
 
     def __init__(self, path: str):
@@ -68,7 +69,7 @@ class WordTokenizer:
         """The ids of all texts in a row, and where each text's ids begin (one more entry at the end)."""
         data, offsets = text_bytes(texts)
         starts, ends, firsts = word_spans(data, offsets)
-        distinct, sample, which = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        distinct, sample, which = np.unique(word_hashes(data, starts, ends, exact=True), return_index=True, return_inverse=True)
         if len(self.words) + len(distinct) > _REMEMBERED_WORDS:
             self._forget()
         known = np.isin(distinct, self.words, assume_unique=True)

@@ -19,13 +19,8 @@ _MIX_2 = np.uint64(0x94D049BB133111EB)
 _PLACES = np.random.default_rng(11).integers(1, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
 
 
-def _byte_values() -> np.ndarray:
-    values = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-    values[65:91] = values[97:123]
-    return values
-
-
-_BYTE_VALUES = _byte_values()
+_EXACT_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+_BYTE_VALUES = np.concatenate([_EXACT_VALUES[:65], _EXACT_VALUES[97:123], _EXACT_VALUES[91:]])
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _powers: dict[str, np.ndarray] = {}
 
@@ -77,8 +72,9 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every word."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, exact: bool = False) -> np.ndarray:
+    """A 64-bit hash of every word; ``exact`` tells A-Z from a-z."""
+    byte_values = _EXACT_VALUES if exact else _BYTE_VALUES
     hashes = np.empty(len(starts), dtype=np.uint64)
     first = 0
     while first < len(starts):
@@ -86,7 +82,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         last = max(first + 1, int(np.searchsorted(ends, base + _SLICE_BYTES)))
         up, down = _power_tables(int(ends[last - 1] - base) + 1)
         sums = np.zeros(int(ends[last - 1] - base) + 1, dtype=np.uint64)
-        values = _BYTE_VALUES[data[base : ends[last - 1]]]
+        values = byte_values[data[base : ends[last - 1]]]
         values *= up[: len(values)]
         np.cumsum(values, out=sums[1:])
         begin, end = starts[first:last] - base, ends[first:last] - base
