@@ -2,8 +2,8 @@
 
 Every shingle is hashed once. The hash's upper bits choose a bin and each bin keeps its
 smallest hash, of which the fingerprint stores the low-order bits. A bin without shingle
-copies one chosen by hash, in rounds, until none is empty: two texts still agree in a bin
-with the probability of their similarity.
+copies one that has its own, chosen by hash: two texts still agree in a bin with the
+probability of their similarity.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import Window
 
 BINS = 256
 BITS = 4
+# Donors of each empty bin that are drawn beforehand; most bins find a filled one among them.
+_DRAWN_DONORS = 14
 
 SHINGLE_WORDS = 5
 _WHITE_SPACE = r"[ \t-\r]+"
@@ -38,10 +40,25 @@ def shingles_of(documents: DataFrame, text: Column, name: str) -> DataFrame:
     return hashed.withColumn(name, F.when(many, F.slice(run, 1, F.size(own) - (SHINGLE_WORDS - 1))).otherwise(short))
 
 
-def _fill_empty(bins: Column, donors: Column) -> Column:
-    """``bins`` with each empty one copied from its donor, which may be empty too."""
-    copied = F.transform(bins, lambda x, i: F.coalesce(x, F.get(bins, F.get(donors, i))))
-    return F.when(F.exists(bins, lambda x: x.isNull()), copied).otherwise(bins)
+def _fill_empty(bins: Column) -> Column:
+    """``bins`` with each empty one copied from a bin that holds a shingle of its own.
+
+    An empty bin asks the others in a random order that is the same for all texts. The first few
+    places of that order are drawn beforehand; a bin that finds nothing there takes the filled bin
+    with the smallest hash. Without any filled bin all stay empty.
+    """
+    draw = random.Random(3)
+    drawn = [F.array(*(F.lit(draw.randrange(BINS)) for _ in range(BINS))) for _ in range(_DRAWN_DONORS)]
+    filled = F.filter(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda j: F.get(bins, j).isNotNull())
+
+    def last_resort(i: Column, places: Column) -> Column:
+        ranked = F.array_min(F.transform(places, lambda j: F.struct(F.xxhash64(i, j).alias("rank"), j.alias("place"))))
+        return F.get(bins, ranked["place"])
+
+    def fill(places: Column) -> Column:
+        return F.transform(bins, lambda x, i: F.coalesce(x, *(F.get(bins, F.get(d, i)) for d in drawn), last_resort(i, places)))
+
+    return F.get(F.transform(F.array(filled), fill), F.lit(0))
 
 
 def with_fingerprint(documents: DataFrame, text: Column, name: str) -> DataFrame:
@@ -56,10 +73,7 @@ def with_fingerprint(documents: DataFrame, text: Column, name: str) -> DataFrame
     rest = (1 << shift) - 1
     kept = F.transform(smallest, lambda x: F.when(x.bitwiseAND(F.lit(rest)) != rest, x))
     filled = hashed.withColumn(name, kept)
-    rounds = random.Random(3)
-    for _ in range(BINS.bit_length() + 5):
-        donors = F.array(*(F.lit(rounds.randrange(BINS)) for _ in range(BINS)))
-        filled = filled.withColumn(name, _fill_empty(F.col(name), donors))
+    filled = filled.withColumn(name, _fill_empty(F.col(name)))
     # Bins that hold the same hash get bits of their own, so that a short text is not all or nothing.
     low = F.lit((1 << BITS) - 1)
     bits = F.transform(name, lambda x, i: F.xxhash64(x + i).bitwiseAND(low).cast("tinyint"))

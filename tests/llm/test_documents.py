@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -115,6 +116,18 @@ def test_fingerprints_estimate_similarity_of_edited_texts(spark, nothing):
     assert fingerprints.fingerprint_edits(nothing).count() == 0
 
 
+def test_fingerprints_of_very_short_texts_fill_every_bin(spark):
+    """Texts of one to three shingles: unrelated ones are unlike, and sharing half of them shows."""
+    rows = [(k, prose(k, 3)) for k in range(60)] + [(100, "ba be bi bo bu da"), (101, "ba be bi bo bu de"), (102, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    marks = dict(fingerprints.with_fingerprint(frame, F.col("text"), "marks").select("doc_id", "marks").collect())
+    assert marks.pop(102) == [] and all(len(m) == fingerprints.BINS and None not in m for m in marks.values())
+    pairs = spark.createDataFrame([(k, marks[k], marks[k + 1]) for k in [*range(59), 100]], "k long, one array<int>, two array<int>")
+    near = dict(pairs.select("k", fingerprints.likeness(F.col("one"), F.col("two"))).collect())
+    assert max(near[k] for k in range(59)) < 0.15
+    assert near[100] == pytest.approx(1 / 3, abs=0.4)
+
+
 def test_neighbours_across_ranges(spark):
     ids = random.Random(4).sample(range(10**12), 1000)
     frame = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string").repartition(5)
@@ -142,6 +155,15 @@ def test_packing_places_every_id_once(documents, nothing):
     assert packing.pack_documents(nothing, packing.default_tokenizer()).count() == 0
 
 
+def test_word_ids_do_not_depend_on_words_seen_before():
+    texts = ["<|endoftext|> <|ENDOFTEXT|>", "<|ENDOFTEXT|> <|endoftext|>", "Word WORD word", "a<|endoftext|>b A<|EndOfText|>B"]
+    for order in (texts, texts[::-1]):
+        words = packing.WordTokenizer(packing.default_tokenizer())
+        for text in order:
+            ids, _ = words.encode(pa.array([text]))
+            assert ids.tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_exact_complements():
     available = np.bincount([30, 30, 25, 10, 5], minlength=101)
     assert packing.exact_complement(25, available) == (25,)
