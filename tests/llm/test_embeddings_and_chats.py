@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pytest
 
 from flakewatch.llm import embedding_links
 from flakewatch.llm.embedding_links import link_embeddings
-from flakewatch.llm.transcripts import canonical_turns, fit_speakers, parse_transcripts
+from flakewatch.llm.transcripts import _seen, canonical_turns, fit_speakers, parse_transcripts
 
 
 def test_links_match_all_cosines(spark):
@@ -61,3 +63,38 @@ def test_speakers_are_recovered_without_some_markers(spark):
     ]
     assert turns[1].rendered == "<|user|>\nwhat is 1000?\n<|end|>\n"
     assert parse_transcripts(labelled.limit(0), fit_speakers(labelled.limit(0))).count() == 0
+
+
+def chats(count: int) -> list[tuple[int, str, list[int]]]:
+    """Chat turns made up for the tests: no role ever speaks twice in a row, and some turns have no marker."""
+    rows = []
+    for k in range(count):
+        mark = "User: " if k % 7 else ""
+        text = f"System: be brief\n{mark}what is {k}?\nand why?\nAssistant: it is {k}.\nmore about it.\nUser: thanks"
+        rows.append((k, text, [0, 2, 3, 4, 5, 2]))
+    return rows
+
+
+def test_marked_turns_stay_apart_and_keep_their_words(spark):
+    model = fit_speakers(spark.createDataFrame(chats(200), "conv_id long, text string, states array<int>"))
+    text = "User: compare them?\nboth of them\nUser: ok?\nAssistant: Note: they differ.\nSystem: stop"
+    rows = [(1, text), (2, "Note: remember this\nAssistant: done."), (2, "Note: remember this\nAssistant: done."), (3, "x " * 200_000)]
+    frame = spark.createDataFrame([(*r, "x", "y") for r in rows], "conv_id long, text string, turn string, role string")
+    found = sorted((t.conv_id, t.turn, t.role, t.text) for t in parse_transcripts(frame, model).collect())
+    assert [t[2:] for t in found if t[0] == 1] == [
+        ("user", "compare them?\nboth of them"), ("user", "ok?"), ("assistant", "Note: they differ."), ("system", "stop"),
+    ]
+    assert [t[3] for t in found if t[0] == 2] == ["Note: remember this"] * 2 + ["done."] * 2
+    assert [len(t[3]) for t in found if t[0] == 3] == [399_999]
+
+
+def test_states_are_the_most_likely_of_all_paths(spark):
+    model = fit_speakers(spark.createDataFrame(chats(50), "conv_id long, text string, states array<int>"))
+    for lines in (["User: a?", "b", "User: c"], ["d", "Note: e", "f.", "Assistant: g"], ["?", "?"], [""]):
+        def chance(path, lines=lines):
+            steps = model.first[path[0]] + sum(model.following[a, b] for a, b in itertools.pairwise(path))
+            seen = (values.get(v, values[None])[s] for line, s in zip(lines, path, strict=True) for values, v in zip(model.features, _seen(line), strict=True))
+            return steps + sum(seen)
+
+        best = max(map(chance, itertools.product(range(6), repeat=len(lines))))
+        assert chance(model.states(lines)) == pytest.approx(best)
