@@ -251,3 +251,12 @@ def test_license_notices_are_found_inside_texts(spark, documents, nothing):
     assert license_scan.scan_licenses(documents, notices).count() == 0
     assert license_scan.scan_licenses(nothing, notices).count() == 0
     assert license_scan.scan_licenses(frame, notices.limit(0)).count() == 0
+
+
+def test_related_licenses_are_told_apart(spark):
+    notices = license_scan.license_notices(spark)
+    gnu = {name: text for name, text in license_scan.NOTICES if "free software" in text}
+    rows = [(k, f"{prose(k, 50)} {text.upper().replace(',', ' ')} {prose(k, 50)}") for k, text in enumerate(gnu.values())]
+    rows += [(10, "Released under the MIT License, see below"), (11, "(released under the MIT License)"), (12, gnu["GPL-3.0"] + prose(3, 200) + gnu["AGPL-3.0"])]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), notices)
+    assert {(r.doc_id, r.license) for r in found.collect()} == {*enumerate(gnu), (10, "MIT"), (11, "MIT"), (12, "GPL-3.0"), (12, "AGPL-3.0")}
