@@ -8,15 +8,13 @@ probability of their similarity.
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 BINS = 256
 BITS = 4
-# Donors of each empty bin that are drawn beforehand; most bins find a filled one among them.
+# Donors that an empty bin tries one by one before it looks at all filled bins.
 _DRAWN_DONORS = 14
 
 SHINGLE_WORDS = 5
@@ -44,19 +42,20 @@ def _fill_empty(bins: Column) -> Column:
     """``bins`` with each empty one copied from a bin that holds a shingle of its own.
 
     An empty bin asks the others in a random order that is the same for all texts. The first few
-    places of that order are drawn beforehand; a bin that finds nothing there takes the filled bin
+    places of that order are drawn one by one; a bin that finds nothing there takes the filled bin
     with the smallest hash. Without any filled bin all stay empty.
     """
-    draw = random.Random(3)
-    drawn = [F.array(*(F.lit(draw.randrange(BINS)) for _ in range(BINS))) for _ in range(_DRAWN_DONORS)]
     filled = F.filter(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda j: F.get(bins, j).isNotNull())
 
     def last_resort(i: Column, places: Column) -> Column:
         ranked = F.array_min(F.transform(places, lambda j: F.struct(F.xxhash64(i, j).alias("rank"), j.alias("place"))))
         return F.get(bins, ranked["place"])
 
+    def drawn(i: Column, attempt: int) -> Column:
+        return F.get(bins, F.pmod(F.xxhash64(i, F.lit(-attempt)), F.lit(BINS)).cast("int"))
+
     def fill(places: Column) -> Column:
-        return F.transform(bins, lambda x, i: F.coalesce(x, *(F.get(bins, F.get(d, i)) for d in drawn), last_resort(i, places)))
+        return F.transform(bins, lambda x, i: F.coalesce(x, *(drawn(i, k) for k in range(1, _DRAWN_DONORS + 1)), last_resort(i, places)))
 
     return F.get(F.transform(F.array(filled), fill), F.lit(0))
 
@@ -64,8 +63,8 @@ def _fill_empty(bins: Column) -> Column:
 def with_fingerprint(documents: DataFrame, text: Column, name: str) -> DataFrame:
     """``documents`` with the text's fingerprint as a new column: one small number per bin, or none without words."""
     shift = 64 - (BINS - 1).bit_length()
-    ends = [((b << shift) | ((1 << shift) - 1)) for b in range(BINS)]  # the largest hash of each bin marks it as empty
-    ends = F.array(*(F.lit(e - (1 << 64) if e >= 1 << 63 else e) for e in ends))
+    # The largest hash of each bin marks it as empty.
+    ends = F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda b: F.shiftleft(b.cast("long"), shift).bitwiseOR(F.lit((1 << shift) - 1)))
     hashed = shingles_of(documents, text, name)
     hashed = hashed.withColumn(name, F.sort_array(F.concat(F.col(name), ends)))
     own = F.col(name)
