@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from flakewatch.functions.columns import failed_flag, passed_flag, utc_hour
+from flakewatch.operators.history_checks import same_commit_flips
 from flakewatch.operators.ingest import size_checked_broadcast
 from flakewatch.operators.scoring import (
     MIN_FAILURES,
@@ -276,39 +277,23 @@ REPORT_SCHEMA = T.StructType(
 def same_commit_flips_stream(stream: DataFrame, result_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the tests that both passed and failed on one commit current.
 
-    Distinct runs are counted from a per (commit, test, run) streaming aggregate:
-    each batch re-derives only the touched (commit, test) groups.
+    Each batch stores its rows and counts anew the (commit, test) groups it touched, from all their
+    stored rows. Only groups with both results are kept; the others are counted again when rows come.
     """
     key = ("owner", "repo", "commit_hash", "test_name")
-    runs_path = f"{result_path.rstrip('/')}_runs"
-    per_run = (
-        stream.where(F.col("test_name").isNotNull() & F.col("commit_hash").isNotNull())
-        .groupBy(*key, "run_id")
-        .agg(
-            F.count(F.when(passed_flag(), 1)).alias("passes"),
-            F.count(F.when(failed_flag(), 1)).alias("failures"),
-            F.min("run_at").alias("first_run_at"),
-            F.max("run_at").alias("last_run_at"),
-        )
-    )
+    rows_path = f"{result_path.rstrip('/')}_rows"
+    rows = stream.where(F.col("test_name").isNotNull() & F.col("commit_hash").isNotNull()).select(*key, "run_id", "status", "run_at")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        written = changelog.write_changes(batch, batch_id, runs_path)
-        touched = written.select(*key).distinct()
-        runs = changelog.current(spark, runs_path, [*key, "run_id"]).join(
-            size_checked_broadcast(touched), list(key), "left_semi"
-        )
-        per_group = runs.groupBy(*key).agg(
-            F.count(F.lit(1)).alias("runs"),
-            F.sum("passes").cast("bigint").alias("passes"),
-            F.sum("failures").cast("bigint").alias("failures"),
-            F.min("first_run_at").alias("first_run_at"),
-            F.max("last_run_at").alias("last_run_at"),
-        )
-        changelog.write_changes(per_group, batch_id, result_path)
-
-    return _start(per_run, on_batch, checkpoint, trigger=trigger)
+        written = changelog.write_changes(batch, batch_id, rows_path)
+        # Batch ids start at 0: the first batch, also when replayed, finds no earlier rows.
+        if batch_id > 0:
+            touched = size_checked_broadcast(written.select(*key).distinct())
+            stored = batch.sparkSession.read.schema(written.schema).parquet(rows_path).drop("batch_id")
+            written = stored.join(touched, list(key), "left_semi")
+        changelog.write_changes(same_commit_flips(written), batch_id, result_path)
+
+    return _start(rows, on_batch, checkpoint, "append", trigger)
 
 
 def current_same_commit_flips(spark: SparkSession, result_path: str) -> DataFrame:
