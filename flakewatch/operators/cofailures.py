@@ -31,39 +31,46 @@ def failed_tests(history: DataFrame) -> DataFrame:
     return history.where(F.col("test_name").isNotNull() & failed_flag()).select(*RUN_KEY, "test_name").distinct()
 
 
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with a number each. They are stored, so that a repeated task cannot number them anew."""
+    return rows.withColumn(name, F.monotonically_increasing_id()).checkpoint()
+
+
 def failure_classes(failures: DataFrame, min_common: int) -> DataFrame:
-    """Tests with at least ``min_common`` failed runs, with a ``class`` shared by those that failed in the same runs."""
+    """Tests with at least ``min_common`` failed runs, with the number of a ``class`` shared by those that failed in the same runs."""
     runs = [F.bit_xor(F.xxhash64("run_id", F.lit(part))).cast("string") for part in ("one", "two")]
     tests = failures.groupBy(*TEST_KEY).agg(F.count(F.lit(1)).alias("failed"), F.concat_ws(" ", *runs).alias("runs"))
     name = F.md5(F.concat_ws("/", F.sha2("owner", 256), F.sha2("repo", 256), F.col("failed").cast("string"), "runs"))
-    return tests.where(F.col("failed") >= min_common).select(*TEST_KEY, "failed", name.alias("class"))
+    tests = tests.where(F.col("failed") >= min_common).select(*TEST_KEY, "failed", name.alias("name")).checkpoint()
+    return tests.join(_numbered(tests.select("name").distinct(), "class"), "name").drop("name")
 
 
 def _class_runs(failures: DataFrame, tests: DataFrame) -> DataFrame:
-    """The failed runs of every class, with the number of classes that failed in each run (``fullness``)."""
+    """The failed runs of every class, as numbers, with how many classes failed in each run (``fullness``)."""
     one = tests.groupBy("owner", "repo", "class").agg(F.min("test_name").alias("test_name"))
     runs = failures.join(one, list(TEST_KEY)).select(*RUN_KEY, "class")
-    return runs.join(runs.groupBy(*RUN_KEY).agg(F.count(F.lit(1)).alias("fullness")), list(RUN_KEY))
+    numbers = _numbered(runs.groupBy(*RUN_KEY).agg(F.count(F.lit(1)).alias("fullness")), "run")
+    return runs.join(numbers, list(RUN_KEY)).select("run", "class", "fullness")
 
 
 def class_pairs(failures: DataFrame, tests: DataFrame, min_common: int) -> DataFrame:
     """Pairs of different classes (``a`` < ``b``) with their number of common failed runs, ``min_common`` at least."""
     runs = _class_runs(failures, tests).checkpoint()
-    fullest = Window.partitionBy("class").orderBy(F.desc("fullness"), F.desc("run_id"))
-    left_out = runs.withColumn("place", F.row_number().over(fullest)).where(F.col("place") < min_common).select(*RUN_KEY, "class")
+    fullest = Window.partitionBy("class").orderBy(F.desc("fullness"), F.desc("run"))
+    left_out = runs.withColumn("place", F.row_number().over(fullest)).where(F.col("place") < min_common).select("run", "class")
     left_out = left_out.checkpoint()
-    compared = runs.join(left_out, [*RUN_KEY, "class"], "left_anti").select(*RUN_KEY, "class")
+    compared = runs.join(left_out, ["run", "class"], "left_anti").select("run", "class")
 
     def side(df: DataFrame, name: str) -> DataFrame:
         return df.withColumnRenamed("class", name)
 
-    met = side(compared, "a").join(side(compared, "b"), list(RUN_KEY)).where("a < b")
+    met = side(compared, "a").join(side(compared, "b"), "run").where("a < b")
     met = met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("common")).checkpoint()
     # Runs left out for one of the two can still be common ones.
-    others = side(left_out, "a").join(met.select("a", "b"), "a").select(*RUN_KEY, "a", "b")
-    others = others.union(side(left_out, "b").join(met.select("a", "b"), "b").select(*RUN_KEY, "a", "b")).distinct()
+    others = side(left_out, "a").join(met.select("a", "b"), "a").select("run", "a", "b")
+    others = others.union(side(left_out, "b").join(met.select("a", "b"), "b").select("run", "a", "b")).distinct()
     for name in ("a", "b"):
-        others = others.join(side(runs, name).select(*RUN_KEY, name), [*RUN_KEY, name], "left_semi")
+        others = others.join(side(runs, name).select("run", name), ["run", name], "left_semi")
     more = others.groupBy("a", "b").agg(F.count(F.lit(1)).alias("more"))
     common = F.col("common") + F.coalesce("more", F.lit(0))
     return met.join(more, ["a", "b"], "left").select("a", "b", common.alias("common")).where(F.col("common") >= min_common)

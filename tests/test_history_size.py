@@ -50,3 +50,9 @@ def test_same_commit_stream_keeps_no_state_and_only_mixed_groups(spark, hourly,
     got = history_streams.current_same_commit_flips(spark, f"{scratch}/result")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, history_checks.same_commit_flips(hourly).collect()))
     assert got.count() == 96
+
+
+def test_failure_classes_are_numbers(spark, hourly):
+    classes = cofailures.failure_classes(cofailures.failed_tests(hourly), 3)
+    assert dict(classes.dtypes)["class"] == "bigint"
+    assert classes.select("class").distinct().count() == 2
