@@ -56,3 +56,11 @@ def test_failure_classes_are_numbers(spark, hourly):
     classes = cofailures.failure_classes(cofailures.failed_tests(hourly), 3)
     assert dict(classes.dtypes)["class"] == "bigint"
     assert classes.select("class").distinct().count() == 2
+
+
+def test_failure_groups_of_classes(spark, hourly):
+    twins = hourly.selectExpr("id + 1000 AS id", "owner", "repo", "run_id", "commit_hash", "test_name || 'x' AS test_name", "status", "run_at", "duration_ms", "position")
+    groups = cofailures.failure_groups(hourly.union(twins)).select("test_name", "group_name", "group_size", "links").collect()
+    assert sorted(map(tuple, groups)) == [("t0", "t0", 2, 1), ("t0x", "t0", 2, 1), ("t1", "t1", 2, 1), ("t1x", "t1", 2, 1)]
+    pairs = cofailures.class_pairs(cofailures.failed_tests(hourly), cofailures.failure_classes(cofailures.failed_tests(hourly), 3), 3)
+    assert dict(pairs.dtypes)["a"] == "bigint"
