@@ -64,3 +64,7 @@ def test_failure_groups_of_classes(spark, hourly):
     assert sorted(map(tuple, groups)) == [("t0", "t0", 2, 1), ("t0x", "t0", 2, 1), ("t1", "t1", 2, 1), ("t1x", "t1", 2, 1)]
     pairs = cofailures.class_pairs(cofailures.failed_tests(hourly), cofailures.failure_classes(cofailures.failed_tests(hourly), 3), 3)
     assert dict(pairs.dtypes)["a"] == "bigint"
+
+
+def test_dedup_sorts_no_part_of_the_input(hourly):
+    assert _dealt_out_first(history_checks.history_dedup(hourly))
