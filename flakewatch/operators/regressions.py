@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flakewatch.functions.columns import failed_flag, passed_flag
 from flakewatch.operators.scoring import named
-from flakewatch.operators.sequence import SEGMENT_COLUMNS, time_order, with_segments
+from flakewatch.operators.sequence import LONG_SEGMENT, SEGMENT_COLUMNS, time_order, with_segments
 from flakewatch.schemas import TEST_KEY
 
 MIN_STREAK = 3
@@ -27,7 +27,7 @@ def _reversed(order: list[str]) -> list:
 
 def _marked_rows(history: DataFrame) -> DataFrame:
     """Rows with their place ``rn`` in their segment and, inside it, the nearest rows that end a streak."""
-    rows = with_segments(named(history)).withColumns({"passed": passed_flag(), "failed": failed_flag()})
+    rows = with_segments(named(history), hours=LONG_SEGMENT).withColumns({"passed": passed_flag(), "failed": failed_flag()})
     ahead = Window.partitionBy(*_SEGMENT).orderBy(*time_order())
     back = Window.partitionBy(*_SEGMENT).orderBy(*_reversed(["run_at", "run_id", "position", "id"]))
     rows = rows.withColumn("rn", F.row_number().over(ahead)).withColumns(

@@ -4,8 +4,8 @@ Flip counting, streaks and status strings need every test's executions in time
 order. A window partitioned by the test alone would put a test's whole history in
 one task, and one test may hold a large share of all rows. Instead each test's
 history is cut into *segments* that are contiguous in time order: one per UTC hour
-of ``run_at``, and, for rows without ``run_at`` (which sort last), one per block of
-run ids. A window runs inside each segment; a second window, over one small summary
+of ``run_at`` (or per :data:`LONG_SEGMENT` hours where no hour of day is asked for), and, for rows
+without ``run_at`` (which sort last), one per block of run ids. A window runs inside each segment; a second window, over one small summary
 row per segment, stitches neighbouring segments together.
 
 The summaries carry everything the scores need, and the hour bucket also gives the
@@ -26,6 +26,10 @@ SEGMENT_COLUMNS = ("seg_hour", "seg_block")
 # The hour of rows without run_at, which come last. A value, not a null, so that segments join by plain equality.
 NO_HOUR = 1 << 40
 
+# Hours per segment where only the order counts. Most tests run about once an hour, so summaries of
+# single hours are as many as the rows; those of a week are few.
+LONG_SEGMENT = 24 * 7
+
 # Rows without run_at are ordered by run id; this many consecutive run ids form a segment.
 DEFAULT_RUN_BLOCK = 1024
 
@@ -45,9 +49,12 @@ def segment_order() -> list[Column]:
     return [F.col(c).asc() for c in SEGMENT_COLUMNS]
 
 
-def with_segments(df: DataFrame, run_block: int = DEFAULT_RUN_BLOCK) -> DataFrame:
-    """Add the segment columns: the UTC epoch hour of run_at, or :data:`NO_HOUR` and a run-id block when it is null."""
-    return df.withColumn("seg_hour", F.coalesce(epoch_hour("run_at"), F.lit(NO_HOUR))).withColumn(
+def with_segments(df: DataFrame, run_block: int = DEFAULT_RUN_BLOCK, hours: int = 1) -> DataFrame:
+    """Add the segment columns: the first UTC epoch hour of the segment of ``hours`` hours that holds run_at,
+    or :data:`NO_HOUR` and a run-id block when it is null."""
+    hour = epoch_hour("run_at")
+    start = hour - F.pmod(hour, F.lit(hours)) if hours > 1 else hour
+    return df.withColumn("seg_hour", F.coalesce(start, F.lit(NO_HOUR))).withColumn(
         "seg_block",
         F.when(F.col("run_at").isNull(), F.floor(F.col("run_id") / F.lit(run_block))).otherwise(F.lit(0)).cast("bigint"),
     )
@@ -58,6 +65,7 @@ def ordered_rows(
     key: Sequence[str],
     tiebreak: Sequence[str] = ("id",),
     run_block: int = DEFAULT_RUN_BLOCK,
+    hours: int = 1,
 ) -> DataFrame:
     """Rows with their segment, rank ``rn`` inside it and the previous row's flag inside it.
 

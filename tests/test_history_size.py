@@ -68,3 +68,7 @@ def test_failure_groups_of_classes(spark, hourly):
 
 def test_dedup_sorts_no_part_of_the_input(hourly):
     assert _dealt_out_first(history_checks.history_dedup(hourly))
+
+
+def test_regressions_sum_up_few_segments(hourly):
+    assert regressions._segments(regressions._marked_rows(hourly)).count() <= 4
