@@ -76,10 +76,13 @@ def failed_run_triage(history: DataFrame) -> DataFrame:
     """
     commit = ["owner", "repo", "commit_hash"]
     rows = named(history).where(F.col("commit_hash").isNotNull())
-    tests = rows.groupBy(*commit, "run_id", "test_name").agg(F.max(failed_flag()).alias("failed"), F.max(passed_flag()).alias("passed"))
+    # Dealt out by commit and test, rows stay where they are for both comparisons. A run's first row tells if the test failed in it.
+    rows = rows.select(*commit, "test_name", "run_id", failed_flag().alias("failed"), passed_flag().alias("passed")).repartition(*commit, "test_name")
     same_test = Window.partitionBy(*commit, "test_name")
     passing = F.when(F.col("passed"), F.col("run_id"))
-    tests = tests.withColumns({"first_pass": F.min(passing).over(same_test), "last_pass": F.max(passing).over(same_test)})
+    place = F.row_number().over(Window.partitionBy(*commit, "test_name", "run_id").orderBy(F.desc("failed")))
+    tests = rows.withColumn("place", place).withColumns({"first_pass": F.min(passing).over(same_test), "last_pass": F.max(passing).over(same_test)})
+    tests = tests.where("place = 1")
     flaky = (F.col("first_pass") != F.col("run_id")) | (F.col("last_pass") != F.col("run_id"))
     runs = tests.groupBy(*commit, "run_id").agg(
         F.count_if("failed").alias("failed_tests"), F.count_if(F.col("failed") & flaky).alias("flaky_tests")

@@ -72,3 +72,8 @@ def test_dedup_sorts_no_part_of_the_input(hourly):
 
 def test_regressions_sum_up_few_segments(hourly):
     assert regressions._segments(regressions._marked_rows(hourly)).count() <= 4
+
+
+def test_triage_groups_no_rows_by_test(hourly):
+    plan = _plan(run_comparison.failed_run_triage(hourly))
+    assert not [line for line in plan if "Aggregate(keys" in line and "test_name" in line.split("functions")[0]]
