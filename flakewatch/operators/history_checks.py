@@ -129,13 +129,18 @@ def commit_summary(history: DataFrame) -> DataFrame:
 
 def run_summary(history: DataFrame) -> DataFrame:
     """One row per stored run: size, failures, nameless cases and total test time."""
-    return history.groupBy(*RUN_KEY).agg(
+    # The smallest of several texts is found by sorting, so each commit of a run is summed up by hashing first.
+    per_commit = history.groupBy(*RUN_KEY, "commit_hash").agg(
         F.min("run_at").alias("run_at"),
-        F.min("commit_hash").alias("commit_hash"),
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(failed_flag(), 1)).alias("failures"),
         F.count(F.when(F.col("test_name").isNull(), 1)).alias("nameless"),
-        F.sum("duration_ms").cast("bigint").alias("total_ms"),
+        F.sum("duration_ms").alias("total_ms"),
+    )
+    return per_commit.groupBy(*RUN_KEY).agg(
+        F.min("run_at").alias("run_at"),
+        F.min("commit_hash").alias("commit_hash"),
+        *(F.sum(c).cast("bigint").alias(c) for c in ("rows", "failures", "nameless", "total_ms")),
     )
 
 

@@ -77,3 +77,7 @@ def test_regressions_sum_up_few_segments(hourly):
 def test_triage_groups_no_rows_by_test(hourly):
     plan = _plan(run_comparison.failed_run_triage(hourly))
     assert not [line for line in plan if "Aggregate(keys" in line and "test_name" in line.split("functions")[0]]
+
+
+def test_run_summary_does_not_sort_the_input(hourly):
+    assert "HashAggregate" in [line for line in _plan(history_checks.run_summary(hourly)) if "Aggregate" in line][-1]
