@@ -37,7 +37,8 @@ def hourly_features(history: DataFrame, base_rate: float) -> DataFrame:
 
     Shares are drawn towards ``base_rate`` (between 0 and 1) as long as there are few executions behind them.
     """
-    hours = history.groupBy(*TEST_KEY, epoch_hour("run_at").alias("hour")).agg(
+    # Most tests run about once an hour, so grouping before the shuffle would only fill memory.
+    hours = history.withColumn("hour", epoch_hour("run_at")).repartition(*_HOUR).groupBy(*_HOUR).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(failed_flag()).alias("failures")
     )
     order = Window.partitionBy(*TEST_KEY).orderBy("hour")

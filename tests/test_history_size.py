@@ -81,3 +81,7 @@ def test_triage_groups_no_rows_by_test(hourly):
 
 def test_run_summary_does_not_sort_the_input(hourly):
     assert "HashAggregate" in [line for line in _plan(history_checks.run_summary(hourly)) if "Aggregate" in line][-1]
+
+
+def test_forecast_groups_hours_after_the_shuffle(hourly):
+    assert _dealt_out_first(forecast.hourly_features(hourly, 0.5))
