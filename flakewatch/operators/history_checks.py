@@ -104,14 +104,16 @@ def same_commit_flips(history: DataFrame) -> DataFrame:
     """Tests that both passed and failed on one commit."""
     rows = history.where(F.col("test_name").isNotNull() & F.col("commit_hash").isNotNull())
     key = ("owner", "repo", "commit_hash", "test_name")
-    per = rows.groupBy(*key).agg(
+    # Most groups have one row or one result. Runs are counted only for the few groups that have both.
+    group = Window.partitionBy(*key)
+    mixed = rows.withColumn("mixed", F.max(passed_flag()).over(group) & F.max(failed_flag()).over(group)).where("mixed")
+    return mixed.groupBy(*key).agg(
         F.count_distinct("run_id").alias("runs"),
         F.count(F.when(passed_flag(), 1)).alias("passes"),
         F.count(F.when(failed_flag(), 1)).alias("failures"),
         F.min("run_at").alias("first_run_at"),
         F.max("run_at").alias("last_run_at"),
     )
-    return per.where((F.col("passes") > 0) & (F.col("failures") > 0))
 
 
 def commit_summary(history: DataFrame) -> DataFrame:

@@ -85,3 +85,7 @@ def test_run_summary_does_not_sort_the_input(hourly):
 
 def test_forecast_groups_hours_after_the_shuffle(hourly):
     assert _dealt_out_first(forecast.hourly_features(hourly, 0.5))
+
+
+def test_same_commit_flips_groups_only_mixed_rows(hourly):
+    assert _dealt_out_first(history_checks.same_commit_flips(hourly))
