@@ -37,7 +37,8 @@ def changed_tests(history: DataFrame) -> DataFrame:
     """
     rows = named(history)
     order = previous_runs(rows.groupBy(*RUN_KEY).agg(F.min("run_at").alias("run_at")))
-    tests = rows.groupBy(*RUN_KEY, "test_name").agg(F.max(failed_flag()).alias("failed"))
+    # Repeated rows of a test need no grouping of their own: the greatest flag per run and test is the same.
+    tests = rows.select(*RUN_KEY, "test_name", failed_flag().alias("failed"))
     following = order.where("prev_run_id IS NOT NULL").select("owner", "repo", F.col("prev_run_id").alias("run_id"), F.col("run_id").alias("next"))
     moved = tests.join(size_checked_broadcast(following), list(RUN_KEY))
     missing = F.lit(None).cast("boolean")
@@ -79,8 +80,8 @@ def failed_run_triage(history: DataFrame) -> DataFrame:
     # Dealt out by commit and test, rows stay where they are for both comparisons. A run's first row tells if the test failed in it.
     rows = rows.select(*commit, "test_name", "run_id", failed_flag().alias("failed"), passed_flag().alias("passed")).repartition(*commit, "test_name")
     same_test = Window.partitionBy(*commit, "test_name")
-    passing = F.when(F.col("passed"), F.col("run_id"))
     place = F.row_number().over(Window.partitionBy(*commit, "test_name", "run_id").orderBy(F.desc("failed")))
+    passing = F.when(F.col("passed"), F.col("run_id"))
     tests = rows.withColumn("place", place).withColumns({"first_pass": F.min(passing).over(same_test), "last_pass": F.max(passing).over(same_test)})
     tests = tests.where("place = 1")
     flaky = (F.col("first_pass") != F.col("run_id")) | (F.col("last_pass") != F.col("run_id"))

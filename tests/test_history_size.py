@@ -89,3 +89,8 @@ def test_forecast_groups_hours_after_the_shuffle(hourly):
 
 def test_same_commit_flips_groups_only_mixed_rows(hourly):
     assert _dealt_out_first(history_checks.same_commit_flips(hourly))
+
+
+def test_changed_tests_shuffles_rows_once(hourly):
+    shuffles = [line for line in _plan(run_comparison.changed_tests(hourly)) if "Exchange hashpartitioning" in line and "test_name" in line]
+    assert len(shuffles) == 1
