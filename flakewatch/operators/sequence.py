@@ -74,8 +74,11 @@ def ordered_rows(
     """
     seg = [*key, *SEGMENT_COLUMNS]
     w = Window.partitionBy(*seg).orderBy(*time_order(tiebreak))
+    # Also without the windows, which a caller may not need, rows are dealt out before they are summed up: most
+    # segments have few rows, and summing them up in each part of the input would only fill memory.
     return (
-        with_segments(df, run_block)
+        with_segments(df, run_block, hours)
+        .repartition(*seg)
         .withColumn("passed", passed_flag())
         .withColumn("failed", failed_flag())
         .withColumn("rn", F.row_number().over(w))

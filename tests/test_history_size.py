@@ -94,3 +94,7 @@ def test_same_commit_flips_groups_only_mixed_rows(hourly):
 def test_changed_tests_shuffles_rows_once(hourly):
     shuffles = [line for line in _plan(run_comparison.changed_tests(hourly)) if "Exchange hashpartitioning" in line and "test_name" in line]
     assert len(shuffles) == 1
+
+
+def test_projects_with_scores_are_grouped_after_the_shuffle(hourly):
+    assert _dealt_out_first(report.flakiness_scores(hourly).select("owner", "repo").distinct())
