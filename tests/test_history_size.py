@@ -98,3 +98,10 @@ def test_changed_tests_shuffles_rows_once(hourly):
 
 def test_projects_with_scores_are_grouped_after_the_shuffle(hourly):
     assert _dealt_out_first(report.flakiness_scores(hourly).select("owner", "repo").distinct())
+
+
+def test_request_volume_groups_scores_after_the_shuffle(spark, hourly):
+    asked = spark.createDataFrame([(1, "o", "r", 5, "web", START), (2, "o", "x", 5, "web", START)], REPORT_REQUESTS)
+    missed = requests.unanswered_requests(asked, report.flakiness_scores(hourly))
+    assert [line for line in _plan(missed) if "Aggregate" in line or "Exchange" in line][-1].count("Exchange") == 1
+    assert sorted((r["repo"], r["unanswered"]) for r in requests.request_volume(asked, missed).collect()) == [("r", 0), ("x", 1)]
