@@ -189,7 +189,7 @@ def row_transitions(
     run_block: int = DEFAULT_RUN_BLOCK,
 ) -> DataFrame:
     """Every row with its rank ``seq`` in its test and the previous row's ``prev_passed``/``prev_run_id``."""
-    rows = ordered_rows(df, key, tiebreak, run_block).withColumn(
+    rows = ordered_rows(df, key, tiebreak, run_block, LONG_SEGMENT).withColumn(
         "prev_run_id_in_seg", F.lag("run_id").over(Window.partitionBy(*key, *SEGMENT_COLUMNS).orderBy(*time_order(tiebreak)))
     )
     stitch = segment_summaries(rows, key).select(

@@ -105,3 +105,9 @@ def test_request_volume_groups_scores_after_the_shuffle(spark, hourly):
     missed = requests.unanswered_requests(asked, report.flakiness_scores(hourly))
     assert [line for line in _plan(missed) if "Aggregate" in line or "Exchange" in line][-1].count("Exchange") == 1
     assert sorted((r["repo"], r["unanswered"]) for r in requests.request_volume(asked, missed).collect()) == [("r", 0), ("x", 1)]
+
+
+def test_transitions_sum_up_few_segments(hourly):
+    rows = sequence.row_transitions(hourly, ("owner", "repo", "test_name"))
+    assert rows.select("test_name", "seg_hour").distinct().count() <= 4
+    assert history_checks.flip_events(hourly).count() == scoring.status_transitions(hourly).where("is_flip").count() == 190
