@@ -111,3 +111,9 @@ def test_transitions_sum_up_few_segments(hourly):
     rows = sequence.row_transitions(hourly, ("owner", "repo", "test_name"))
     assert rows.select("test_name", "seg_hour").distinct().count() <= 4
     assert history_checks.flip_events(hourly).count() == scoring.status_transitions(hourly).where("is_flip").count() == 190
+
+
+def test_transitions_number_rows_across_segments(hourly):
+    rows = sequence.row_transitions(hourly, ("owner", "repo", "test_name")).where("test_name = 't0' AND seg_hour < run_id + 492000")
+    assert scoring.status_transitions(hourly).where("test_name = 't0' AND seq <> id div 2 + 1").count() == 0
+    assert rows.select("seg_hour").distinct().count() <= 2
