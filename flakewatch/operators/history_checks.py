@@ -22,6 +22,7 @@ from flakewatch.functions.columns import (
 )
 from flakewatch.operators.scoring import MIN_RUNS, default_tiebreak, flip_score_expr, named
 from flakewatch.operators.sequence import (
+    LONG_SEGMENT,
     SEGMENT_COLUMNS,
     last_status,
     ordered_rows,
@@ -61,7 +62,7 @@ def broken_tests(history: DataFrame, min_runs: int = MIN_RUNS) -> DataFrame:
 
 def _ordered_segments(history: DataFrame, key: Sequence[str], tiebreak: Sequence[str] | None):
     tb = default_tiebreak(history) if tiebreak is None else tuple(tiebreak)
-    return segment_summaries(ordered_rows(history, key, tb), key)
+    return segment_summaries(ordered_rows(history, key, tb, hours=LONG_SEGMENT), key)
 
 
 def status_sequence(history: DataFrame, tiebreak: Sequence[str] | None = None) -> DataFrame:

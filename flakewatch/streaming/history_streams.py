@@ -9,7 +9,7 @@ from the checkpoint, and a replayed batch rewrites its own changelog folder.
 * Order-free statistics (run stats, failure hours, duration and time scores) are
   native streaming aggregations in update mode.
 * Order-dependent statistics (flips, last status and streak, the ranked report)
-  keep a summary per (test, UTC hour of run_at) segment: a late row only
+  keep a summary per test and segment of time: a late row only
   re-summarises its own segment, and the touched tests are re-stitched from the
   stored segment summaries.
 """
@@ -38,6 +38,7 @@ from flakewatch.operators.scoring import (
 from flakewatch.plans.report import _project_rank
 from flakewatch.session import path_exists
 from flakewatch.operators.sequence import (
+    LONG_SEGMENT,
     SEGMENT_COLUMNS,
     join_segments,
     last_status,
@@ -155,6 +156,7 @@ def segment_stream(
     checkpoint: str,
     derive: Callable[[SparkSession, DataFrame, DataFrame, int], None],
     trigger: dict | None = None,
+    hours: int = 1,
 ) -> StreamingQuery:
     """Maintain per-segment summaries under ``work_path`` and call ``derive`` for the touched tests.
 
@@ -163,6 +165,7 @@ def segment_stream(
     segments, writes the new summaries to the segment changelog and finally calls
     ``derive(spark, stitched, touched, batch_id)`` with the stitched current segments
     of every touched test. All of it is native Spark; no per-group Python runs.
+    A segment spans ``hours`` hours, which must stay the same over restarts.
     """
     rows_path = f"{work_path.rstrip('/')}/rows"
     segments_path = f"{work_path.rstrip('/')}/segments"
@@ -170,7 +173,7 @@ def segment_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        written = changelog.write_changes(with_segments(_named(batch)), batch_id, rows_path)
+        written = changelog.write_changes(with_segments(_named(batch), hours=hours), batch_id, rows_path)
         # Batch ids start at 0, so the first batch (also when replayed) finds no earlier
         # rows or summaries: everything stored is its own, and every segment is touched.
         first = batch_id == 0
@@ -181,7 +184,7 @@ def segment_stream(
             stored = spark.read.schema(written.schema).parquet(rows_path).drop("batch_id")
             affected = join_segments(stored, touched_segments, TEST_KEY, "left_semi")
         tiebreak = ("id",)
-        rows = ordered_rows(affected.drop(*SEGMENT_COLUMNS), TEST_KEY, tiebreak)
+        rows = ordered_rows(affected.drop(*SEGMENT_COLUMNS), TEST_KEY, tiebreak, hours=hours)
         summaries = changelog.write_changes(summarize_segments(rows, TEST_KEY), batch_id, segments_path)
         touched = summaries.select(*TEST_KEY).distinct()
         if first:
@@ -207,7 +210,7 @@ def flip_score_stream(stream: DataFrame, result_path: str, work_path: str, check
         scored = totals.select(*TEST_KEY, "total_runs", "flips", flip_score_expr().alias("flip_score"))
         changelog.write_changes(scored, batch_id, result_path)
 
-    return segment_stream(stream, work_path, checkpoint, derive, trigger)
+    return segment_stream(stream, work_path, checkpoint, derive, trigger, LONG_SEGMENT)
 
 
 def last_status_stream(stream: DataFrame, result_path: str, work_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -216,7 +219,7 @@ def last_status_stream(stream: DataFrame, result_path: str, work_path: str, chec
     def derive(spark, stitched, touched, batch_id):
         changelog.write_changes(last_status(stitched, TEST_KEY), batch_id, result_path)
 
-    return segment_stream(stream, work_path, checkpoint, derive, trigger)
+    return segment_stream(stream, work_path, checkpoint, derive, trigger, LONG_SEGMENT)
 
 
 def flakiness_report_stream(

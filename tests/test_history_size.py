@@ -117,3 +117,10 @@ def test_transitions_number_rows_across_segments(hourly):
     rows = sequence.row_transitions(hourly, ("owner", "repo", "test_name")).where("test_name = 't0' AND seg_hour < run_id + 492000")
     assert scoring.status_transitions(hourly).where("test_name = 't0' AND seq <> id div 2 + 1").count() == 0
     assert rows.select("seg_hour").distinct().count() <= 2
+
+
+def test_last_status_stream_stores_few_segments(spark, hourly, scratch):
+    hourly.write.parquet(f"{scratch}/history")
+    source = history_streams.history_stream(spark, f"{scratch}/history")
+    history_streams.last_status_stream(source, f"{scratch}/result", f"{scratch}/work", f"{scratch}/cp").awaitTermination()
+    assert spark.read.parquet(f"{scratch}/work/segments").count() <= 4
