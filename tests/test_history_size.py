@@ -114,7 +114,7 @@ def test_transitions_sum_up_few_segments(hourly):
 
 
 def test_transitions_number_rows_across_segments(hourly):
-    rows = sequence.row_transitions(hourly, ("owner", "repo", "test_name")).where("test_name = 't0' AND seg_hour < run_id + 492000")
+    rows = sequence.row_transitions(hourly, ("owner", "repo", "test_name")).where("test_name = 't0'")
     assert scoring.status_transitions(hourly).where("test_name = 't0' AND seq <> id div 2 + 1").count() == 0
     assert rows.select("seg_hour").distinct().count() <= 2
 
