@@ -225,6 +225,51 @@ def test_quality_tells_texts_of_rare_scripts_apart(spark):
     assert [r.doc_id for r in judged if r.accepted != (r.doc_id % 2 == 0)] == []
 
 
+def test_perplexities_come_from_joined_counts(spark, monkeypatch, capsys):
+    """Kneser-Ney probabilities worked out one by one; the documents make several blocks."""
+    monkeypatch.setattr(quality, "_BLOCK_CHARACTERS", 1000)
+    rows = [(k, prose(k, 40) if k else None, "en") for k in range(30)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trusted = frame.where("doc_id BETWEEN 1 AND 20")
+    letters = Counter("".join(text for k, text, _ in rows if 1 <= k <= 20))
+    symbol = {"\n": 0} | {c: k for k, c in enumerate(sorted(letters, key=lambda c: (-letters[c], c)), start=1)}
+
+    def grams(text: str | None) -> list[tuple[int, ...]]:
+        codes = [0, 0, 0, *(symbol[c] for c in text or ""), 0]
+        return [tuple(codes[i : i + 4]) for i in range(len(codes) - 3)]
+
+    counts = {4: Counter(g for k, text, _ in rows if 1 <= k <= 20 for g in grams(text))}
+    for order in (3, 2, 1):
+        counts[order] = Counter(g[1:] for g in counts[order + 1])
+    off, totals, freed = {}, {}, {}
+    for order, known in counts.items():
+        n = Counter(known.values())
+        share = n[1] / (n[1] + 2 * n[2]) if n[1] else 0.5
+        steps = [k - (k + 1) * share * n[k + 1] / n[k] if n[k] else 0.5 * k for k in (1, 2, 3)]
+        off[order] = [min(max(s, 0.05), k - 0.05) for k, s in enumerate(steps, start=1)]
+        totals[order], freed[order] = Counter(), Counter()
+        for gram, times in known.items():
+            totals[order][gram[:-1]] += times
+            freed[order][gram[:-1]] += off[order][min(times, 3) - 1]
+
+    def chance(gram: tuple[int, ...]) -> float:
+        if not gram:
+            return 1 / quality.SYMBOLS
+        order, context = len(gram), gram[:-1]
+        if not totals[order][context]:
+            return chance(gram[1:])
+        times = counts[order][gram]
+        own = times - off[order][min(times, 3) - 1] if times else 0
+        return (own + freed[order][context] * chance(gram[1:])) / totals[order][context]
+
+    scores = quality.perplexities(frame, trusted)
+    got = {r.doc_id: r.perplexity for r in scores.collect()}
+    for doc_id, text, _ in rows:
+        assert got[doc_id] == pytest.approx(np.exp(-np.mean([np.log(chance(g)) for g in grams(text)])))
+    scores.explain()
+    assert "FlatMapCoGroupsInArrow" in capsys.readouterr().out  # blocks meet the joined counts; no task gets the whole model
+
+
 def test_language_model_counts_and_beats_independent_words(spark, documents, nothing):
     rows = [(k, " ".join(["ga do fi"] * 20 if k % 2 else ["bu ba"] * 30)) for k in range(200)] + [(500, None), (501, "unseen")]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
