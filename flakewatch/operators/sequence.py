@@ -25,6 +25,9 @@ from flakewatch.functions.columns import epoch_hour, failed_flag, passed_flag
 SEGMENT_COLUMNS = ("seg_hour", "seg_block")
 # The hour of rows without run_at, which come last. A value, not a null, so that segments join by plain equality.
 NO_HOUR = 1 << 40
+# The block of rows without run_at and run_id, which come after all others. As no segment column is ever null, a
+# join needs no filter on one side only, and both sides read the same shuffled history.
+NO_BLOCK = 1 << 60
 
 # Hours per segment where only the order counts. Most tests run about once an hour, so summaries of
 # single hours are as many as the rows; those of a week are few.
@@ -56,7 +59,7 @@ def with_segments(df: DataFrame, run_block: int = DEFAULT_RUN_BLOCK, hours: int
     start = hour - F.pmod(hour, F.lit(hours)) if hours > 1 else hour
     return df.withColumn("seg_hour", F.coalesce(start, F.lit(NO_HOUR))).withColumn(
         "seg_block",
-        F.when(F.col("run_at").isNull(), F.floor(F.col("run_id") / F.lit(run_block))).otherwise(F.lit(0)).cast("bigint"),
+        F.when(F.col("run_at").isNull(), F.coalesce(F.floor(F.col("run_id") / F.lit(run_block)), F.lit(NO_BLOCK))).otherwise(F.lit(0)).cast("bigint"),
     )
 
 
