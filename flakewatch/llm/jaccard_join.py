@@ -39,6 +39,9 @@ _COMMON_IN_BATCH = 3
 # Rows of one shingle that one task takes, about.
 _ROWS_PER_SHINGLE = 2000
 
+# Texts whose shingles are worked out at a time.
+_TEXTS_AT_ONCE = 500
+
 # Rounds in which documents are compared with leaders before all pairs that are still open are counted. More
 # of them hardly find further links, and each reads the matrix again.
 LEADER_ROUNDS = 1
@@ -59,6 +62,12 @@ def _signed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.uint64, copy=False).view(np.int64)
 
 
+def _sets(texts: pa.Array) -> Iterator[list[np.ndarray]]:
+    """The shingle sets of a few texts at a time, since working them out takes many times the memory of the sets."""
+    for start in range(0, len(texts), _TEXTS_AT_ONCE):
+        yield shingle_sets(texts.slice(start, _TEXTS_AT_ONCE))
+
+
 def _contents(sets: list[np.ndarray]) -> np.ndarray:
     """One number per set, equal for equal sets."""
     sums = np.fromiter((int(s.sum(dtype=np.uint64)) for s in sets), dtype=np.uint64, count=len(sets))
@@ -78,7 +87,7 @@ def _parities(sets: list[np.ndarray]) -> pa.Array:
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per document, then one per shingle that several different documents of the batch hold."""
     for batch in batches:
-        sets = shingle_sets(batch.column(1))
+        sets = [held for some in _sets(batch.column(1)) for held in some]
         sizes = np.fromiter(map(len, sets), dtype=np.int64, count=len(sets))
         contents = _contents(sets)
         size = len(sets)
@@ -87,13 +96,15 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_shingles", "content", "parity", "shingle", "frequency"],
         )
         different = np.unique(contents, return_index=True)[1]
-        held = np.sort(np.concatenate([np.zeros(0, np.uint64), *(sets[i] for i in different)]))
-        firsts = np.flatnonzero(np.diff(held, prepend=~held[:1]))
-        counts = np.diff(firsts, append=len(held))
-        firsts, counts = firsts[counts >= _COMMON_IN_BATCH], counts[counts >= _COMMON_IN_BATCH]
+        held = np.concatenate([np.zeros(0, np.uint64), *(sets[i] for i in different)])
+        held.sort()
+        often = held[_COMMON_IN_BATCH - 1 :]
+        common = np.unique(often[often == held[: len(often)]])
+        firsts = np.searchsorted(held, common)
+        counts = np.searchsorted(held, common, side="right") - firsts
         none = pa.nulls(len(firsts), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, none, none, pa.nulls(len(firsts), pa.list_(pa.int64())), pa.array(_signed(held[firsts])), pa.array(counts.astype(np.int64))],
+            [none, none, none, pa.nulls(len(firsts), pa.list_(pa.int64())), pa.array(_signed(common)), pa.array(counts.astype(np.int64))],
             names=["doc_id", "n_shingles", "content", "parity", "shingle", "frequency"],
         )
 
@@ -109,8 +120,7 @@ def _incidence(common, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, frequencies = common.value
         done: set[int] = set()
-        for batch in batches:
-            sets = shingle_sets(batch.column(0))
+        for sets in (some for batch in batches for some in _sets(batch.column(0))):
             contents = _contents(sets)
             taken, parts, owners, sizes, marks = [], [], [], [], []
             for held, content in zip(sets, contents.tolist(), strict=True):
@@ -144,8 +154,7 @@ def _incidence(common, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
 
 def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, 500):
-            sets = shingle_sets(batch.column(0).slice(start, 500))
+        for sets in _sets(batch.column(0)):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(_contents(sets)), pa.array([s.tobytes() for s in sets], pa.binary())], names=["content", "shingles"]
             )

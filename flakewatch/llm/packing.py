@@ -14,6 +14,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ END_ID = 1
 
 # Words whose ids a worker process remembers between batches and tasks.
 _REMEMBERED_WORDS = 1_000_000
+# Words that the tokenizer encodes at a time; what it returns takes far more memory than the ids.
+_WORDS_AT_ONCE = 4096
 # Parts in which the pieces of one length are numbered.
 _PARTS = 64
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -55,15 +58,18 @@ class WordTokenizer:
         self.ids = np.zeros(0, dtype=np.uint32)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        flat = np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=int(sizes.sum()))
+        sizes, flat = [np.zeros(0, dtype=np.int64)], [self.ids]
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(words[first : first + _WORDS_AT_ONCE], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), dtype=np.int64, count=len(found)))
+            flat.append(np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(sizes[-1].sum())))
+        sizes = np.concatenate(sizes)
         begins = len(self.ids) + np.cumsum(sizes) - sizes
         places = np.searchsorted(self.words, hashes)
         self.words = np.insert(self.words, places, hashes)
         self.begins = np.insert(self.begins, places, begins)
         self.sizes = np.insert(self.sizes, places, sizes)
-        self.ids = np.concatenate([self.ids, flat])
+        self.ids = np.concatenate(flat)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids begin (one more entry at the end)."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,8 @@ FEATURES = 512
 MIN_CHI_SQUARE = 12.0
 
 _BUCKET_BITS = 22
-_CHARACTERS_AT_ONCE = 1 << 20
+_CHARACTERS_AT_ONCE = 1 << 18
+_ROWS_AT_ONCE = 500
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35, 0x27D4EB2F, 0x165667B1], dtype=np.uint32)
 
 
@@ -43,12 +45,12 @@ def _pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     A very long text is a run of its own.
     """
     rows, size, first = [], 0, 0
-    values = texts.to_pylist()
-    for row, value in enumerate(values):
+    slices = (texts.slice(start, _ROWS_AT_ONCE).to_pylist() for start in range(0, len(texts), _ROWS_AT_ONCE))
+    for row, value in enumerate(chain.from_iterable(slices)):
         text = " ".join(["", *(value or "").lower().split(), ""])
         rows.append(text)
         size += len(text)
-        if size >= _CHARACTERS_AT_ONCE or row == len(values) - 1:
+        if size >= _CHARACTERS_AT_ONCE or row == len(texts) - 1:
             characters = np.frombuffer("".join(rows).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
             yield first, characters, np.repeat(np.arange(len(rows)), [len(x) for x in rows])
             rows, size, first = [], 0, row + 1
@@ -82,14 +84,14 @@ def _held(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tuple[n
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many toxic and other texts of this task hold each n-gram."""
-    counts = np.zeros((2, 1 << _BUCKET_BITS), dtype=np.int64)
+    counts = np.zeros((2, 1 << _BUCKET_BITS), dtype=np.int32)
     for batch in batches:
         toxic = batch.column(1).to_numpy(zero_copy_only=False)
         for rows, buckets in _held(batch.column(0)):
             for label in (0, 1):
-                counts[label] += np.bincount(buckets[toxic[rows] == label], minlength=counts.shape[1])
-    some = np.flatnonzero(counts.sum(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(some), *(pa.array(c[some]) for c in counts)], names=["bucket", "other", "toxic"])
+                np.add.at(counts[label], buckets[toxic[rows] == label], 1)
+    some = np.flatnonzero(counts[0] | counts[1])
+    yield pa.RecordBatch.from_arrays([pa.array(some), *(pa.array(c[some].astype(np.int64)) for c in counts)], names=["bucket", "other", "toxic"])
 
 
 def _chosen(buckets: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

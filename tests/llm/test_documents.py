@@ -7,6 +7,7 @@ import hashlib
 import random
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -270,6 +271,29 @@ def test_perplexities_come_from_joined_counts(spark, monkeypatch, capsys):
     assert "FlatMapCoGroupsInArrow" in capsys.readouterr().out  # blocks meet the joined counts; no task gets the whole model
 
 
+def test_large_batches_are_worked_out_in_small_lots(monkeypatch):
+    lots = []
+
+    class Letters:
+        def encode_batch_fast(self, words, add_special_tokens):
+            lots.append(len(words))
+            return [SimpleNamespace(ids=[ord(c) for c in word]) for word in words]
+
+    tokenizer = object.__new__(packing.WordTokenizer)
+    tokenizer.tokenizer = Letters()
+    tokenizer._forget()
+    batch = pa.array([prose(k, 20) for k in range(1200)])
+    ids, begins = tokenizer.encode(batch)
+    assert max(lots) <= 4096 < sum(lots)
+    assert ["".join(map(chr, ids[a:b])) for a, b in zip(begins[:-1], begins[1:], strict=True)] == [t.replace(" ", "") for t in batch.to_pylist()]
+    sizes = []
+    whole = jaccard_join.shingle_sets
+    monkeypatch.setattr(jaccard_join, "shingle_sets", lambda texts: sizes.append(len(texts)) or whole(texts))
+    rows = pa.RecordBatch.from_arrays([pa.array(range(1200)), batch], names=["doc_id", "text"])
+    assert next(jaccard_join._profiles(iter([rows])))["n_shingles"].to_pylist() == [len(s) for s in whole(batch)]
+    assert max(sizes) <= 500 and sum(sizes) == 1200
+
+
 def test_language_model_counts_and_beats_independent_words(spark, documents, nothing):
     rows = [(k, " ".join(["ga do fi"] * 20 if k % 2 else ["bu ba"] * 30)) for k in range(200)] + [(500, None), (501, "unseen")]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
