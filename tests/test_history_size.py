@@ -70,7 +70,8 @@ def test_transitions_shuffle_the_history_once_and_keep_rows_without_run(spark, h
     lost = spark.createDataFrame([(1000, "o", "r", None, None, "t0", "Passed", None, 5, 0)], hourly.schema.simpleString()[7:-1])
     found = scoring.status_transitions(hourly.unionByName(lost))
     assert {r.id: r.seq for r in found.collect()}[1000] == 97
-    assert sum("REPARTITION_BY_COL" in line for line in found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()) == 1
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()
+    assert ["ReusedExchange" in line for line in plan if "REPARTITION_BY_COL" in line].count(False) == 1
 
 
 def test_dedup_sorts_no_part_of_the_input(hourly):
