@@ -4,9 +4,9 @@ Counting the common failures of every two tests would pair up all tests that fai
 one run with a broken database fails them all. Two steps avoid that:
 
 * Tests that failed in exactly the same runs are one *class*. Classes are compared, not tests.
-* Two classes with at least ``m`` common runs share one among the runs of each that remain
-  when its ``m - 1`` fullest runs are left out. Only these meet in a join, so a run in which everything
-  failed pairs up few classes. The runs left out are looked up afterwards, for pairs that met.
+* The classes of a project are dealt into *blocks*, and each two blocks are compared in one task. It counts the
+  common runs of their classes itself, so only pairs with enough of them become rows. What is shuffled are the
+  failures, once per block of their project. The counting itself grows with the pairs of classes that failed in one run.
 
 Groups are formed from classes too, so a broken database that fails thousands of tests together costs
 one row per test.
@@ -14,16 +14,25 @@ one row per test.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flakewatch.functions import overlaps
 from flakewatch.functions.columns import failed_flag
 from flakewatch.operators.components import connected_components
 from flakewatch.schemas import RUN_KEY, TEST_KEY
 from flakewatch.session import checkpoint_dir
 
+# The counting travels with the tasks, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(overlaps)
+
 MIN_COMMON = 3
 MIN_JACCARD = 0.5
+# Failures of a block of classes, about; a task holds those of two blocks.
+BLOCK_SIZE = 500_000
 
 
 def failed_tests(history: DataFrame) -> DataFrame:
@@ -31,49 +40,49 @@ def failed_tests(history: DataFrame) -> DataFrame:
     return history.where(F.col("test_name").isNotNull() & failed_flag()).select(*RUN_KEY, "test_name").distinct()
 
 
-def _numbered(rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` with a number each. They are stored, so that a repeated task cannot number them anew."""
-    return rows.withColumn(name, F.monotonically_increasing_id()).checkpoint()
-
-
 def failure_classes(failures: DataFrame, min_common: int) -> DataFrame:
     """Tests with at least ``min_common`` failed runs, with the number of a ``class`` shared by those that failed in the same runs."""
     runs = [F.bit_xor(F.xxhash64("run_id", F.lit(part))).cast("string") for part in ("one", "two")]
     tests = failures.groupBy(*TEST_KEY).agg(F.count(F.lit(1)).alias("failed"), F.concat_ws(" ", *runs).alias("runs"))
     name = F.md5(F.concat_ws("/", F.sha2("owner", 256), F.sha2("repo", 256), F.col("failed").cast("string"), "runs"))
     tests = tests.where(F.col("failed") >= min_common).select(*TEST_KEY, "failed", name.alias("name")).checkpoint()
-    return tests.join(_numbered(tests.select("name").distinct(), "class"), "name").drop("name")
+    # The numbers are stored, so that a repeated task cannot number the classes anew.
+    numbers = tests.select("name").distinct().withColumn("class", F.monotonically_increasing_id()).checkpoint()
+    return tests.join(numbers, "name").drop("name")
 
 
-def _class_runs(failures: DataFrame, tests: DataFrame) -> DataFrame:
-    """The failed runs of every class, as numbers, with how many classes failed in each run (``fullness``)."""
-    one = tests.groupBy("owner", "repo", "class").agg(F.min("test_name").alias("test_name"))
-    runs = failures.join(one, list(TEST_KEY)).select(*RUN_KEY, "class")
-    numbers = _numbered(runs.groupBy(*RUN_KEY).agg(F.count(F.lit(1)).alias("fullness")), "run")
-    return runs.join(numbers, list(RUN_KEY)).select("run", "class", "fullness")
+def _in_blocks(failures: DataFrame, tests: DataFrame, block_size: int) -> DataFrame:
+    """The failed runs of every class, with its block and the number of ``blocks`` of its project, which is a number too."""
+    one = tests.groupBy("owner", "repo", "class").agg(F.min("test_name").alias("test_name"), F.max("failed").alias("failed"))
+    blocks = F.ceil(F.sum("failed") / F.lit(block_size)).alias("blocks")
+    projects = one.groupBy("owner", "repo").agg(F.min("class").alias("project"), blocks)
+    one = one.join(projects, ["owner", "repo"]).withColumn("block", F.pmod(F.xxhash64("class"), "blocks"))
+    runs = failures.where(F.col("run_id").isNotNull()).join(one.drop("failed"), list(TEST_KEY))
+    return runs.select("project", "blocks", "block", "class", "run_id")
 
 
-def class_pairs(failures: DataFrame, tests: DataFrame, min_common: int) -> DataFrame:
-    """Pairs of different classes (``a`` < ``b``) with their number of common failed runs, ``min_common`` at least."""
-    runs = _class_runs(failures, tests).checkpoint()
-    fullest = Window.partitionBy("class").orderBy(F.desc("fullness"), F.desc("run"))
-    left_out = runs.withColumn("place", F.row_number().over(fullest)).where(F.col("place") < min_common).select("run", "class")
-    left_out = left_out.checkpoint()
-    compared = runs.join(left_out, ["run", "class"], "left_anti").select("run", "class")
+def _compare_blocks(min_common: int, min_jaccard: float):
+    def compare(failures: pa.Table) -> pa.Table:
+        i, j, block, classes, runs = (failures.column(c).to_numpy() for c in ("i", "j", "block", "class", "run_id"))
+        left, right = block == i, block == j
+        found = [(np.empty(0, np.int64),) * 3]
+        for a, b, common in overlaps.common_members((classes[left], runs[left]), (classes[right], runs[right]), min_common, min_jaccard):
+            once = (a < b) | (i[0] != j[0])  # a block compared with itself has each pair twice
+            found.append((np.minimum(a, b)[once], np.maximum(a, b)[once], common[once]))
+        return pa.table(dict(zip(("a", "b", "common"), map(np.concatenate, zip(*found)))))
 
-    def side(df: DataFrame, name: str) -> DataFrame:
-        return df.withColumnRenamed("class", name)
+    return compare
 
-    met = side(compared, "a").join(side(compared, "b"), "run").where("a < b")
-    met = met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("common")).checkpoint()
-    # Runs left out for one of the two can still be common ones.
-    others = side(left_out, "a").join(met.select("a", "b"), "a").select("run", "a", "b")
-    others = others.union(side(left_out, "b").join(met.select("a", "b"), "b").select("run", "a", "b")).distinct()
-    for name in ("a", "b"):
-        others = others.join(side(runs, name).select("run", name), ["run", name], "left_semi")
-    more = others.groupBy("a", "b").agg(F.count(F.lit(1)).alias("more"))
-    common = F.col("common") + F.coalesce("more", F.lit(0))
-    return met.join(more, ["a", "b"], "left").select("a", "b", common.alias("common")).where(F.col("common") >= min_common)
+
+def class_pairs(failures: DataFrame, tests: DataFrame, min_common: int, min_jaccard: float = 0.0, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Pairs of different classes (``a`` < ``b``) with their number of common failed runs, ``min_common`` at least.
+
+    Pairs whose common runs are a smaller share than ``min_jaccard`` of the runs that either failed in can be left out.
+    """
+    runs = _in_blocks(failures, tests, block_size)
+    met = runs.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    met = met.select("project", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "class", "run_id")
+    return met.groupBy("project", "i", "j").applyInArrow(_compare_blocks(min_common, min_jaccard), "a long, b long, common long")
 
 
 def _jaccard(common: Column, failed_a: Column, failed_b: Column) -> Column:
@@ -116,7 +125,7 @@ def failure_groups(history: DataFrame, min_common: int = MIN_COMMON, min_jaccard
     failures = failed_tests(history).checkpoint()
     tests = failure_classes(failures, min_common).checkpoint()
     sizes = tests.groupBy("class").agg(F.count(F.lit(1)).alias("tests"), F.max("failed").alias("failed"))
-    pairs = class_pairs(failures, tests, min_common)
+    pairs = class_pairs(failures, tests, min_common, min_jaccard)
     for name in ("a", "b"):
         pairs = pairs.join(sizes.select(*(F.col(c).alias(n) for c, n in (("class", name), ("tests", f"tests_{name}"), ("failed", f"failed_{name}")))), name)
     linked = pairs.where(_jaccard(F.col("common"), F.col("failed_a"), F.col("failed_b")) >= min_jaccard).checkpoint()

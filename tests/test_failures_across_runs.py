@@ -6,9 +6,11 @@ import datetime as dt
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from flakewatch import jobs
+from flakewatch.functions import overlaps
 from flakewatch.operators import cofailures, regressions, run_comparison
 from flakewatch.schemas import HISTORY
 
@@ -76,6 +78,34 @@ def test_pairs_and_groups_match_all_pairs(spark, min_common):
     assert {(r.test_name, r.group_name, r.group_size, r.links, r.failed_runs) for r in groups} == groups_of(failed, min_common, 0.4)
 
 
+@pytest.mark.parametrize("sparse", [0, 10**9])
+def test_common_members_by_sorting_and_by_table(monkeypatch, sparse):
+    monkeypatch.setattr(overlaps, "SPARSE", sparse)
+    monkeypatch.setattr(overlaps, "AT_ONCE", 5)
+    pick = random.Random(3)
+    sets = {k: set(pick.sample(range(30), pick.randint(1, 12))) for k in range(40)}
+    entries = tuple(np.array(column) for column in zip(*((k, m) for k, s in sets.items() for m in s)))
+    found = [pair for lot in overlaps.common_members(entries, entries, 2, 0.2) for pair in zip(*(column.tolist() for column in lot))]
+    both = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a in sets for b in sets]
+    assert found == [(a, b, common) for a, b, common, either in both if common >= 2 and common / either >= 0.2]
+
+
+def test_classes_compared_in_small_blocks_lose_no_pair(spark, monkeypatch):
+    pick = random.Random(7)
+    failed = {f"t{k}": set(pick.sample(range(40), pick.randint(3, 20))) for k in range(50)}
+    failures = cofailures.failed_tests(failing_in(spark, {t: sorted(r) for t, r in failed.items()})).checkpoint()
+    tests = cofailures.failure_classes(failures, 3).checkpoint()
+    monkeypatch.setattr(overlaps, "AT_ONCE", 30)
+    pairs = cofailures.class_pairs(failures, tests, 3, 0.3, block_size=100).collect()
+    name = {r["class"]: r.test_name for r in tests.collect()}
+    assert all(r.a < r.b for r in pairs)
+    assert sorted((*sorted((name[r.a], name[r.b])), r.common) for r in pairs) == [
+        (a, b, len(failed[a] & failed[b]))
+        for a, b in itertools.combinations(sorted(failed), 2)
+        if len(failed[a] & failed[b]) >= max(3, 0.3 * len(failed[a] | failed[b]))
+    ]
+
+
 def test_groups_of_the_stored_history(spark, sf_dir):
     sql = "SELECT DISTINCT owner || '/' || repo AS project, test_name, run_id FROM test_runs WHERE status = 'Failed' AND test_name IS NOT NULL"
     projects: dict[str, dict[str, set]] = {}

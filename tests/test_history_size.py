@@ -66,6 +66,12 @@ def test_failure_groups_of_classes(spark, hourly):
     assert dict(pairs.dtypes)["a"] == "bigint"
 
 
+def test_pairs_of_classes_are_never_shuffled(hourly):
+    failures = cofailures.failed_tests(hourly)
+    plan = _plan(cofailures.class_pairs(failures, cofailures.failure_classes(failures, 3), 3))
+    assert not [line for line in plan if "Exchange hashpartitioning(a#" in line]
+
+
 def test_transitions_shuffle_the_history_once_and_keep_rows_without_run(spark, hourly):
     lost = spark.createDataFrame([(1000, "o", "r", None, None, "t0", "Passed", None, 5, 0)], hourly.schema.simpleString()[7:-1])
     found = scoring.status_transitions(hourly.unionByName(lost))
