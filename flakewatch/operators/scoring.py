@@ -30,6 +30,7 @@ from flakewatch.functions.columns import (
 )
 from flakewatch.operators.sequence import (
     DEFAULT_RUN_BLOCK,
+    LONG_SEGMENT,
     ordered_rows,
     row_transitions,
     segment_summaries,
@@ -186,8 +187,9 @@ def test_summaries(
 ) -> DataFrame:
     """Per-test totals of the segmented scan (see :func:`flakewatch.operators.sequence.test_totals`)."""
     tb = default_tiebreak(history) if tiebreak is None else tuple(tiebreak)
-    rows = ordered_rows(named(history), TEST_KEY, tb, run_block)
-    return test_totals(segment_summaries(rows, TEST_KEY), TEST_KEY)
+    # Summaries of single hours would be almost as many as the rows.
+    rows = ordered_rows(named(history), TEST_KEY, tb, run_block, LONG_SEGMENT)
+    return test_totals(segment_summaries(rows, TEST_KEY, by_hour=True), TEST_KEY)
 
 
 def flip_score(history: DataFrame, tiebreak: Sequence[str] | None = None) -> DataFrame:

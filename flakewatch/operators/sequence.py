@@ -4,12 +4,12 @@ Flip counting, streaks and status strings need every test's executions in time
 order. A window partitioned by the test alone would put a test's whole history in
 one task, and one test may hold a large share of all rows. Instead each test's
 history is cut into *segments* that are contiguous in time order: one per UTC hour
-of ``run_at`` (or per :data:`LONG_SEGMENT` hours where no hour of day is asked for), and, for rows
+of ``run_at`` or, for fewer summaries, per :data:`LONG_SEGMENT` hours, and, for rows
 without ``run_at`` (which sort last), one per block of run ids. A window runs inside each segment; a second window, over one small summary
 row per segment, stitches neighbouring segments together.
 
-The summaries carry everything the scores need, and the hour bucket also gives the
-hour of day of every execution, so the whole flakiness plan needs one shuffle of the
+The summaries carry everything the scores need. The failures per hour of day come from
+the segment's hour or, in longer segments, from a count per hour, so the whole flakiness plan needs one shuffle of the
 history and one of the much smaller summaries.
 """
 
@@ -29,7 +29,7 @@ NO_HOUR = 1 << 40
 # join needs no filter on one side only, and both sides read the same shuffled history.
 NO_BLOCK = 1 << 60
 
-# Hours per segment where only the order counts. Most tests run about once an hour, so summaries of
+# Hours per segment where no summary of a single hour is needed. Most tests run about once an hour, so summaries of
 # single hours are as many as the rows; those of a week are few.
 LONG_SEGMENT = 24 * 7
 
@@ -105,12 +105,20 @@ SUMMARY_FIELDS = (
     "last_run_at",
     "last_status",
 )
+HOURLY_FAILURES = tuple(f"failures_{hour}" for hour in range(24))
 
 
-def summarize_segments(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def hourly_failures() -> list[Column]:
+    """One count of failures per UTC hour of day."""
+    hour = F.pmod(epoch_hour("run_at"), F.lit(24))
+    return [F.count(F.when(F.col("failed") & (hour == h), 1)).alias(name) for h, name in enumerate(HOURLY_FAILURES)]
+
+
+def summarize_segments(rows: DataFrame, key: Sequence[str], by_hour: bool = False) -> DataFrame:
     """One summary row per segment of :func:`ordered_rows` output (see :data:`SUMMARY_FIELDS`).
 
-    ``trail`` counts the rows at the segment's end that share its last status.
+    ``trail`` counts the rows at the segment's end that share its last status. With ``by_hour``
+    the failures are also counted per hour of day (:data:`HOURLY_FAILURES`), for segments longer than an hour.
     """
     seg = [*key, *SEGMENT_COLUMNS]
     pass_rn = F.coalesce(F.max(F.when(F.col("passed"), F.col("rn"))), F.lit(0))
@@ -131,9 +139,10 @@ def summarize_segments(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         F.max_by("run_id", "rn").alias("last_run_id"),
         F.max_by("run_at", "rn").alias("last_run_at"),
         F.max_by("status", "rn").alias("last_status"),
+        *(hourly_failures() if by_hour else []),
     )
     trail = F.col("n") - F.when(F.col("last_passed"), F.col("last_fail_rn")).otherwise(F.col("last_pass_rn"))
-    return summary.withColumn("trail", trail).select(*seg, *SUMMARY_FIELDS)
+    return summary.withColumn("trail", trail).select(*seg, *SUMMARY_FIELDS, *(HOURLY_FAILURES if by_hour else ()))
 
 
 def stitch_segments(summary: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -157,9 +166,9 @@ def stitch_segments(summary: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def segment_summaries(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def segment_summaries(rows: DataFrame, key: Sequence[str], by_hour: bool = False) -> DataFrame:
     """Summaries of every segment, stitched to their predecessors."""
-    return stitch_segments(summarize_segments(rows, key), key)
+    return stitch_segments(summarize_segments(rows, key, by_hour), key)
 
 
 def last_status(stitched: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -215,18 +224,15 @@ def test_totals(summaries: DataFrame, key: Sequence[str]) -> DataFrame:
     ``pass_ms``, ``fail_ms``, ``timed_passes``, ``timed_failures`` (executions with a
     known duration), ``max_hour_failures`` (null when no failure has a run_at).
     """
-    hour = F.when(F.col("seg_hour") < NO_HOUR, F.pmod(F.col("seg_hour"), F.lit(24)))
-    hourly = summaries.groupBy(*key, hour.alias("hour")).agg(
-        F.sum("n").alias("n"),
-        F.sum("passes").alias("passes"),
-        F.sum("failures").alias("failures"),
-        F.sum("flips").alias("flips"),
-        F.sum("pass_ms").alias("pass_ms"),
-        F.sum("fail_ms").alias("fail_ms"),
-        F.sum("timed_passes").alias("timed_passes"),
-        F.sum("timed_failures").alias("timed_failures"),
-    )
-    return hourly.groupBy(*key).agg(
+    sums = ("n", "passes", "failures", "flips", "pass_ms", "fail_ms", "timed_passes", "timed_failures")
+    if HOURLY_FAILURES[0] in summaries.columns:
+        busiest = F.greatest(*[F.sum(c) for c in HOURLY_FAILURES])
+        busiest = F.when(busiest > 0, busiest)
+    else:
+        hour = F.when(F.col("seg_hour") < NO_HOUR, F.pmod(F.col("seg_hour"), F.lit(24)))
+        summaries = summaries.groupBy(*key, hour.alias("hour")).agg(*[F.sum(c).alias(c) for c in sums])
+        busiest = F.max(F.when(F.col("hour").isNotNull() & (F.col("failures") > 0), F.col("failures")))
+    return summaries.groupBy(*key).agg(
         F.sum("n").cast("bigint").alias("total_runs"),
         F.sum("passes").cast("bigint").alias("passes"),
         F.sum("failures").cast("bigint").alias("failures"),
@@ -235,5 +241,5 @@ def test_totals(summaries: DataFrame, key: Sequence[str]) -> DataFrame:
         F.sum("fail_ms").alias("fail_ms"),
         F.sum("timed_passes").cast("bigint").alias("timed_passes"),
         F.sum("timed_failures").cast("bigint").alias("timed_failures"),
-        F.max(F.when(F.col("hour").isNotNull() & (F.col("failures") > 0), F.col("failures"))).alias("max_hour_failures"),
+        busiest.alias("max_hour_failures"),
     )

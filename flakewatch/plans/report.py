@@ -1,7 +1,7 @@
 """The flakiness report: qualifying tests scored, ranked per project and cut to the top N.
 
 Plan shape: one scan of the history (only the seven columns the scores need), one
-shuffle of the rows on (test, hour bucket), one shuffle of the per-segment summaries
+shuffle of the rows on (test, week), one shuffle of the per-segment summaries
 on the test, and a per-project top-N that Spark evaluates with a partial group limit
 before its shuffle. No joins.
 """

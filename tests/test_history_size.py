@@ -121,6 +121,14 @@ def test_request_volume_groups_scores_after_the_shuffle(spark, hourly):
     assert sorted((r["repo"], r["unanswered"]) for r in requests.request_volume(asked, missed).collect()) == [("r", 0), ("x", 1)]
 
 
+def test_scores_sum_up_few_segments(hourly, monkeypatch):
+    summed = []
+    monkeypatch.setattr(scoring, "test_totals", lambda summaries, key: summed.append(summaries.count()) or sequence.test_totals(summaries, key))
+    scores = report.flakiness_scores(hourly).collect()
+    assert summed[0] <= 4
+    assert [(r.test_name, r.total_runs, r.flip_score, r.time_score) for r in scores] == [("t0", 96, 1.0, 4 / 48), ("t1", 96, 1.0, 4 / 48)]
+
+
 def test_transitions_sum_up_few_segments(hourly):
     rows = sequence.row_transitions(hourly, ("owner", "repo", "test_name"))
     assert rows.select("test_name", "seg_hour").distinct().count() <= 4
