@@ -35,8 +35,16 @@ FEATURE_ROWS = 1 << 11
 ROUNDS = 3
 
 _END = np.uint64(0x5851F42D4C957F2D)
+_LETTERS = np.array([0, 0xFF0000, 0xFFFF00, 0xFFFFFF], dtype=np.uint32)
 _FEATURES = 5
+_TEXTS_AT_ONCE = 1000
 _TOKENS_AT_ONCE = 1 << 13
+# Tokens whose class scores are worked out at a time, so that they stay in the processor's cache.
+_SCORES_AT_ONCE = 1 << 10
+# Beyond it, scores are taken relative to the largest one, since ``exp`` would leave the range of single precision.
+_LARGE_SCORE = 80
+# Rows of one feature that are added up in a row; longer runs are summed up part by part.
+_RUN_ROWS = 32
 _PLACE_BITS = 22
 
 
@@ -53,12 +61,11 @@ def read_tokens(texts: pa.Array) -> Tokens:
     data, offsets = text_bytes(texts)
     starts, finishes, firsts = word_spans(data, offsets)
     words = word_hashes(data, starts, finishes)
-    ending = np.zeros(len(words), dtype=np.uint64)
-    for back in (1, 2, 3):
-        place = finishes - back
-        letter = data[np.maximum(place, 0)]
-        letter = np.where((letter >= 65) & (letter <= 90), letter + 32, letter)
-        ending = ending * np.uint64(256) + np.where(place >= starts, letter, 0).astype(np.uint64)
+    # The last three letters as one number: four bytes are read at once, and those before the word are cleared.
+    lower = np.zeros(len(data) + 4, dtype=np.uint8)
+    np.add(data, (data - np.uint8(65) < 26).view(np.uint8) << np.uint8(5), out=lower[4:])
+    last_bytes = np.ndarray(len(data) + 1, dtype="<u4", buffer=lower, strides=(1,))
+    ending = ((last_bytes[finishes] >> 8) & _LETTERS[np.minimum(finishes - starts, 3)]).astype(np.uint64)
     return Tokens(
         np.insert(words, firsts[1:], _END),
         np.insert(mix(ending + np.uint64(1)), firsts[1:], mix(np.array([_END]))[0]),
@@ -88,42 +95,96 @@ def _classes(tokens: Tokens, ranks: np.ndarray) -> np.ndarray:
     return np.where((ranks >= 0) & (ranks < OWN_CLASSES), ranks, _ending_class(tokens.endings))
 
 
+def _feature_row(hashes: np.ndarray) -> np.ndarray:
+    return ((hashes >> np.uint64(40)) & np.uint64(FEATURE_ROWS - 1)).astype(np.int64)
+
+
 def _features(tokens: Tokens) -> np.ndarray:
     """Weight rows of every token's features: the four words before it one by one, and the last two together."""
     size = len(tokens.words)
-    place = np.arange(size) - np.repeat(np.concatenate([[0], tokens.ends[:-1]]), np.diff(tokens.ends, prepend=0))
-    before = []
+    starts = np.concatenate([[0], tokens.ends[:-1]])
+    own, rows = _feature_row(tokens.endings), np.zeros((_FEATURES, size), dtype=np.int64)
+    pair = np.zeros((2, size), dtype=np.uint64)
     for back in range(1, 5):
-        shifted = np.zeros(size, dtype=np.uint64)
-        shifted[back:] = tokens.endings[:-back]
-        before.append(np.where(place >= back, shifted, np.uint64(back)))
-    before.append(mix(before[0] * np.uint64(31) + before[1]))
-    rows = np.stack([(b >> np.uint64(40)) % np.uint64(FEATURE_ROWS) for b in before]).astype(np.int64)
-    return rows + np.arange(_FEATURES)[:, None] * FEATURE_ROWS
-
-
-def _log_chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Natural logarithms of all classes' probabilities for each token; the last weight row is the bias."""
-    scores = weights[rows[0]] + weights[-1]
-    for feature in rows[1:]:
-        scores += weights[feature]
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        # The first words of a text have fewer words before them.
+        missing = (starts[:, None] + np.arange(back)).ravel()
+        missing = missing[missing < np.repeat(tokens.ends, back)]
+        rows[back - 1, back:] = own[:-back]
+        rows[back - 1, missing] = 0
+        if back <= 2:
+            pair[back - 1, back:] = tokens.endings[:-back]
+            pair[back - 1, missing] = back
+    rows[4] = _feature_row(mix(pair[0] * np.uint64(31) + pair[1]))
+    rows += np.arange(_FEATURES)[:, None] * FEATURE_ROWS
+    return rows
+
+
+def _scores(weights: np.ndarray, rows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """All classes' scores for a few tokens at a time, within the range of ``exp``; the last weight row is the bias."""
+    taken = np.empty((_SCORES_AT_ONCE, weights.shape[1]), dtype=weights.dtype)
+    for begin in range(0, rows.shape[1], _SCORES_AT_ONCE):
+        part = slice(begin, min(begin + _SCORES_AT_ONCE, rows.shape[1]))
+        scores = weights.take(rows[0, part], axis=0)
+        for feature in rows[1:, part]:
+            scores += weights.take(feature, axis=0, out=taken[: len(scores)], mode="clip")
+        scores += weights[-1]
+        if max(scores.max(), -scores.min()) > _LARGE_SCORE:
+            scores -= scores.max(axis=1, keepdims=True)
+        yield part, scores
+
+
+def _log_chances(weights: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the probability of each token's class."""
+    chances = np.empty(len(classes), dtype=np.float32)
+    for part, scores in _scores(weights, rows):
+        own = scores[np.arange(len(scores)), classes[part]]
+        chances[part] = own - np.log(np.exp(scores, out=scores) @ np.ones(scores.shape[1], dtype=scores.dtype))
+    return chances
+
+
+def _sums_by_key(values: np.ndarray, rows: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different ``keys`` and, for each, the sum of those ``rows`` of ``values`` that stand beside it; equal keys are in a row."""
+    while True:
+        firsts = np.flatnonzero(np.diff(keys, prepend=-1))
+        place = np.arange(len(keys)) - np.repeat(firsts, np.diff(firsts, append=len(keys)))
+        begins = np.flatnonzero(place % _RUN_ROWS == 0)
+        lengths = np.diff(begins, append=len(keys))
+        order = np.argsort((_RUN_ROWS - lengths).astype(np.uint8), kind="stable")  # longest runs first
+        begins, longer = begins[order], len(begins) - np.cumsum(np.bincount(lengths, minlength=_RUN_ROWS + 1))
+        sums = values.take(rows[begins], axis=0)
+        taken = np.empty_like(sums)
+        for step in range(1, _RUN_ROWS):
+            count = longer[step]
+            sums[:count] += values.take(rows[begins[:count] + step], axis=0, out=taken[:count], mode="clip")
+        keys = keys[begins]
+        if len(begins) == len(firsts):
+            return keys, sums
+        values, rows = sums, np.argsort(keys, kind="stable")
+        keys = keys[rows]
+
+
+def _move(weights: np.ndarray, squares: np.ndarray, touched: np.ndarray, sums: np.ndarray, rate: float) -> None:
+    total = squares[touched]
+    total += sums**2
+    squares[touched] = total
+    total += 1
+    sums *= rate
+    sums /= np.sqrt(total, out=total)
+    weights[touched] += sums
 
 
 def _descend(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes: np.ndarray, rate: float = 0.3) -> None:
     """One gradient step on the given tokens, with a step size of its own for each weight."""
-    slope = -np.exp(_log_chances(weights, rows))
+    slope = np.empty((len(classes), weights.shape[1]), dtype=weights.dtype)
+    for part, scores in _scores(weights, rows):
+        np.exp(scores, out=scores)
+        sums = scores @ np.ones(scores.shape[1], dtype=scores.dtype)
+        np.divide(scores, -sums[:, None], out=slope[part])
     slope[np.arange(len(classes)), classes] += 1
-    for feature in [*rows, None]:
-        if feature is None:
-            touched, sums = np.array([len(weights) - 1]), slope.sum(axis=0, keepdims=True)
-        else:
-            order = np.argsort(feature.astype(np.uint16), kind="stable")
-            firsts = np.flatnonzero(np.diff(feature[order], prepend=-1))
-            touched, sums = feature[order[firsts]], np.add.reduceat(slope[order], firsts, axis=0)
-        squares[touched] += sums**2
-        weights[touched] += rate * sums / np.sqrt(squares[touched] + 1)
+    order = np.argsort(rows.reshape(-1).astype(np.uint16), kind="stable")
+    touched, sums = _sums_by_key(slope, order % len(classes), rows.reshape(-1)[order])
+    _move(weights, squares, touched, sums, rate)
+    _move(weights, squares, np.array([len(weights) - 1]), slope.sum(axis=0, keepdims=True), rate)
 
 
 def train_classes(documents: DataFrame, frequent, rounds: int = ROUNDS) -> np.ndarray:
@@ -140,8 +201,8 @@ def train_classes(documents: DataFrame, frequent, rounds: int = ROUNDS) -> np.nd
         def learn(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
             own, squares, seen = start.value.copy(), np.zeros_like(start.value), 0
             for batch in batches:
-                for first in range(0, batch.num_rows, 1000):
-                    tokens = read_tokens(batch.column(0).slice(first, 1000))
+                for first in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                    tokens = read_tokens(batch.column(0).slice(first, _TEXTS_AT_ONCE))
                     rows, classes = _features(tokens), _classes(tokens, frequent.value.find(tokens.words))
                     for begin in range(0, len(classes), _TOKENS_AT_ONCE):
                         part = slice(begin, begin + _TOKENS_AT_ONCE)
@@ -208,16 +269,12 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logs, spread = np.log10(frequent.value.counts + 0.5), np.log10(sizes)
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                part = batch.slice(first, 1000)
+            for first in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                part = batch.slice(first, _TEXTS_AT_ONCE)
                 tokens = read_tokens(part.column(1))
                 ranks = frequent.value.find(tokens.words)
                 rows, classes = _features(tokens), _classes(tokens, ranks)
-                chances = -spread[classes]
-                for begin in range(0, len(classes), _TOKENS_AT_ONCE):
-                    own = slice(begin, begin + _TOKENS_AT_ONCE)
-                    found = _log_chances(weights.value, rows[:, own])
-                    chances[own] += found[np.arange(len(found)), classes[own]] / np.log(10)
+                chances = _log_chances(weights.value, rows, classes) / np.log(10) - spread[classes]
                 starts = np.concatenate([[0], tokens.ends[:-1]])
                 joined = ranks < 0
                 words = tokens.words[joined].view(np.int64)

@@ -294,6 +294,26 @@ def test_large_batches_are_worked_out_in_small_lots(monkeypatch):
     assert max(sizes) <= 500 and sum(sizes) == 1200
 
 
+def test_gradient_sums_of_long_and_short_runs():
+    draw = np.random.default_rng(3)
+    keys = np.sort(np.concatenate([np.full(5000, 7), np.full(33, 8), np.full(32, 9), draw.integers(10, 400, 2000)])).astype(np.uint16)
+    values, rows = draw.normal(size=(3000, 4)), draw.integers(0, 3000, len(keys))
+    expected = np.zeros((400, 4))
+    np.add.at(expected, keys, values[rows])
+    found, sums = language_model._sums_by_key(values, rows, keys)
+    assert sorted(found) == sorted(set(keys.tolist()))
+    assert np.allclose(sums, expected[found])
+
+
+def test_class_chances_of_very_large_weights():
+    weights = np.zeros((language_model.FEATURE_ROWS * 5 + 1, language_model.CLASSES), dtype=np.float32)
+    weights[0, 3], weights[1, 4] = 500, -500
+    rows = np.array([[0, 0, 1, 2]] + [[2] * 4] * 4)
+    chances = language_model._log_chances(weights, rows, np.array([3, 5, 4, 5]))
+    others = language_model.CLASSES
+    assert chances == pytest.approx([0, -500, -500 - np.log(others - 1), -np.log(others)], rel=1e-5)
+
+
 def test_language_model_counts_and_beats_independent_words(spark, documents, nothing):
     rows = [(k, " ".join(["ga do fi"] * 20 if k % 2 else ["bu ba"] * 30)) for k in range(200)] + [(500, None), (501, "unseen")]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
