@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from flakewatch.operators.components import connected_components
 from flakewatch.llm.text_hashing import mix, shingle_sets
 from flakewatch.operators.ingest import size_checked_broadcast
-from flakewatch.session import checkpoint_dir, scratch_path
+from flakewatch.session import checkpoint_dir, scratch_path, small_batches
 
 SIMILARITY_PERCENT = 75
 
@@ -34,8 +34,9 @@ SIMILARITY_PERCENT = 75
 COMMON_SHINGLES = 1 << 17
 # Whole sets are sent to all executors up to this size, and joined with a shuffle beyond it.
 BROADCAST_SET_BYTES = 12 << 20
-# A shingle counts as possibly common from so many documents of one batch.
-_COMMON_IN_BATCH = 3
+# A shingle counts as possibly common from so many of the documents whose shingles are counted together.
+_COMMON_TOGETHER = 3
+_COUNTED_TOGETHER = 10_000
 # Rows of one shingle that one task takes, about.
 _ROWS_PER_SHINGLE = 2000
 
@@ -85,7 +86,9 @@ def _parities(sets: list[np.ndarray]) -> pa.Array:
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document, then one per shingle that several different documents of the batch hold."""
+    """One row per document, and one per shingle that several different documents of some thousand hold."""
+    together: dict[int, np.ndarray] = {}
+    seen = 0
     for batch in batches:
         sets = [held for some in _sets(batch.column(1)) for held in some]
         sizes = np.fromiter(map(len, sets), dtype=np.int64, count=len(sets))
@@ -95,18 +98,26 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column(0), pa.array(sizes), pa.array(contents), _parities(sets), pa.nulls(size, pa.int64()), pa.nulls(size, pa.int64())],
             names=["doc_id", "n_shingles", "content", "parity", "shingle", "frequency"],
         )
-        different = np.unique(contents, return_index=True)[1]
-        held = np.concatenate([np.zeros(0, np.uint64), *(sets[i] for i in different)])
-        held.sort()
-        often = held[_COMMON_IN_BATCH - 1 :]
-        common = np.unique(often[often == held[: len(often)]])
-        firsts = np.searchsorted(held, common)
-        counts = np.searchsorted(held, common, side="right") - firsts
-        none = pa.nulls(len(firsts), pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [none, none, none, pa.nulls(len(firsts), pa.list_(pa.int64())), pa.array(_signed(common)), pa.array(counts.astype(np.int64))],
-            names=["doc_id", "n_shingles", "content", "parity", "shingle", "frequency"],
-        )
+        together.update(zip(contents.tolist(), sets, strict=True))
+        seen += size
+        if seen >= _COUNTED_TOGETHER:
+            yield _shared_often(together)
+            together, seen = {}, 0
+    yield _shared_often(together)
+
+
+def _shared_often(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
+    held = np.concatenate([np.zeros(0, np.uint64), *sets.values()])
+    held.sort()
+    often = held[_COMMON_TOGETHER - 1 :]
+    common = np.unique(often[often == held[: len(often)]])
+    firsts = np.searchsorted(held, common)
+    counts = np.searchsorted(held, common, side="right") - firsts
+    none = pa.nulls(len(firsts), pa.int64())
+    return pa.RecordBatch.from_arrays(
+        [none, none, none, pa.nulls(len(firsts), pa.list_(pa.int64())), pa.array(_signed(common)), pa.array(counts.astype(np.int64))],
+        names=["doc_id", "n_shingles", "content", "parity", "shingle", "frequency"],
+    )
 
 
 def prefix_size(size: int, percent: int) -> int:
@@ -175,6 +186,16 @@ def _similar(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return rows
 
 
+def _within_reach(pairs: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose sizes and parity summaries allow the similarity, so that few whole sets are joined."""
+    for name in ("a", "b"):
+        pairs = pairs.join(parities.select(F.col("content").alias(name), F.struct("n_shingles", "parity").alias(f"{name}_set")), name)
+    differing = F.expr("aggregate(zip_with(a_set.parity, b_set.parity, (x, y) -> bit_count(x ^ y)), 0, (x, y) -> x + y)")
+    sizes = F.col("a_set.n_shingles") + F.col("b_set.n_shingles")
+    possible = F.least(F.floor((sizes - differing) / 2), "a_set.n_shingles", "b_set.n_shingles")
+    return pairs.where((100 + percent) * possible >= percent * sizes).select("a", "b")
+
+
 def _similar_pairs(pairs: DataFrame, documents: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``a``, ``b`` of contents whose whole sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
@@ -299,7 +320,7 @@ def _open_pairs(rows: DataFrame, parities: DataFrame, percent: int) -> DataFrame
     cells = _blocks(rows).checkpoint()
     known = rows.groupBy("content").agg(F.max("component").alias("component"), F.max("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("open"))
     occurring = cells.select(*(F.col(c).alias(c) for c in (*keys, "content"))).distinct()
-    documents = occurring.join(known.join(parities, "content"), "content")
+    documents = occurring.join(known.join(parities.select("content", "parity"), "content"), "content")
     counts = cells.groupBy(*keys).cogroup(documents.groupBy(*keys)).applyInArrow(_possible_pairs(percent), _COUNTS)
     # What lies behind the compared part of the larger document can add its whole length at most.
     needed = F.ceil(percent * (F.col("low") + F.col("high")) / (100 + percent))
@@ -319,6 +340,7 @@ def near_duplicate_components(documents: DataFrame, percent: int = SIMILARITY_PE
     """
     spark = documents.sparkSession
     checkpoint_dir(spark)
+    small_batches(spark)
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = documents.mapInArrow(_profiles, _PROFILE).checkpoint()
     profiles = found.where("frequency IS NULL").select("doc_id", "n_shingles", "content")
@@ -330,7 +352,7 @@ def near_duplicate_components(documents: DataFrame, percent: int = SIMILARITY_PE
     rows = rows.where("shared OR common").select("shingle", "part", "content", "n_shingles").distinct()
     # Shingles of the compared part that no other document holds have no row here and cannot be shared.
     most = F.ceil(percent * F.col("n_shingles") / 100) - 1 + F.count(F.lit(1)).over(Window.partitionBy("content"))
-    parities = found.where("n_shingles > 0").select("content", "parity").dropDuplicates(["content"])
+    parities = found.where("n_shingles > 0").select("content", "parity", "n_shingles").dropDuplicates(["content"])
     incidence = rows.select("shingle", "content", "n_shingles", most.alias("most"))
     path = scratch_path(spark, "shingle-incidence")
     incidence.write.parquet(path)
@@ -338,7 +360,7 @@ def near_duplicate_components(documents: DataFrame, percent: int = SIMILARITY_PE
 
     links, components = None, None
     for number in range(LEADER_ROUNDS):
-        pairs = _leader_pairs(_open_rows(incidence, components), number).checkpoint()
+        pairs = _within_reach(_leader_pairs(_open_rows(incidence, components), number), parities, percent).checkpoint()
         near = _similar_pairs(pairs, documents, profiles, percent)
         links = (near if links is None else links.unionByName(near)).checkpoint()
         components = connected_components(links)
@@ -376,8 +398,10 @@ def keep_one_per_group(documents: DataFrame, percent: int = SIMILARITY_PERCENT)
     Repeated rows of the kept id count as copies of it, so one of them remains. Rows without an
     id cannot be told apart from their copies and are kept.
     """
-    groups = near_duplicate_components(documents, percent)
-    dropped = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    kept = documents.join(dropped, "doc_id", "left_anti")
-    named = kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    return named.unionByName(kept.where("doc_id IS NULL"))
+    groups = near_duplicate_components(documents, percent).where("doc_id IS NOT NULL")
+    ids = groups.groupBy("doc_id").agg(F.bool_or(F.col("component_id") != F.col("doc_id")).alias("dropped"), F.count(F.lit(1)).alias("rows"))
+    # Most documents stay as they are, so whole texts are only shuffled where an id repeats.
+    special = size_checked_broadcast(ids.where("dropped OR rows > 1").select("doc_id", "dropped").checkpoint())
+    once = documents.join(special, "doc_id", "left_anti")
+    repeated = documents.join(special.where("NOT dropped"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.unionByName(repeated).select(*documents.columns)

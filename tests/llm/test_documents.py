@@ -294,6 +294,31 @@ def test_large_batches_are_worked_out_in_small_lots(monkeypatch):
     assert max(sizes) <= 500 and sum(sizes) == 1200
 
 
+def test_whole_texts_reach_python_in_small_batches(spark, documents):
+    limit = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(limit)
+    sizes = spark.range(0, 5000, 1, 1).mapInArrow(lambda batches: (pa.record_batch({"n": [b.num_rows]}) for b in batches), "n long")
+    try:
+        for own, most in (("10000", 1000), ("0", 1000), ("300", 300)):
+            spark.conf.set(limit, own)
+            jaccard_join.near_duplicate_components(documents)
+            assert sizes.agg(F.max("n"), F.sum("n")).first() == (most, 5000)
+    finally:
+        spark.conf.set(limit, before)
+
+
+def test_common_shingles_are_counted_across_batches():
+    batches = [pa.record_batch({"doc_id": [k], "text": [f"{prose(1, 9)} end{k}"]}) for k in range(6)]
+    counted = [n for rows in jaccard_join._profiles(iter(batches)) for n in rows["frequency"].to_pylist() if n]
+    assert counted == [6] * 5
+
+
+def test_one_row_of_each_repeated_id_remains_without_shuffling_other_texts(spark):
+    rows = [(1, prose(1, 50)), (2, prose(1, 50)), (3, prose(3, 50)), (3, prose(4, 50)), (4, prose(5, 50)), (5, None), (5, None), (None, prose(1, 50)), (None, None)]
+    kept = jaccard_join.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(r.doc_id for r in kept.collect()) == {1: 1, 3: 1, 4: 1, 5: 1, None: 2}
+
+
 def test_gradient_sums_of_long_and_short_runs():
     draw = np.random.default_rng(3)
     keys = np.sort(np.concatenate([np.full(5000, 7), np.full(33, 8), np.full(32, 9), draw.integers(10, 400, 2000)])).astype(np.uint16)
