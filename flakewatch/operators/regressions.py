Read the shuffled history once to find regressions

Symptom: regressions wrote 373 MB of shuffle data for 8.4 million history rows and read 699 MB back.
Evidence: The plan joined the first failures with a summary per segment, and both sides read and sorted the whole shuffled history; the joining stage held 521 MB in one task.
Fix: Windows inside a segment now decide most failures. Only undecided ones and each segment's last row are shuffled again, by test, where windows replace the join; the second sort sees only rows where a streak begins or ends.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1211 -> 801 s, shuffle 5.83 -> 5.68 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 639 -> 306 MB; at 6 GB of input CPU 6714 -> 3667 s, shuffle 35.29 -> 34.17 GB, spill 62.41 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 1648 -> 889 MB; with hot keys, at 1 GB of input CPU 1306 -> 794 s, shuffle 5.89 -> 5.73 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 639 -> 306 MB.

@@ -2,13 +2,14 @@
 
 Both stretches can run over many segments of a test's history (see :mod:`flakewatch.operators.sequence`).
 Inside a segment, windows find for each first failure the last row before it that did not pass
-and the first row after it that did not fail. Where a segment ends before they come up, running
-extremes over one summary row per segment supply them.
+and the first row after it that did not fail. Most first failures are decided by that. Only those that can
+still count go on, beside each segment's last row, which sums up the segment: where a segment ends
+before a streak does, running extremes over the last rows supply the rest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flakewatch.functions.columns import failed_flag, passed_flag
@@ -26,42 +27,60 @@ def _reversed(order: list[str]) -> list:
 
 
 def _marked_rows(history: DataFrame) -> DataFrame:
-    """Rows with their place ``rn`` in their segment and, inside it, the nearest rows that end a streak."""
-    rows = with_segments(named(history), hours=LONG_SEGMENT).withColumns({"passed": passed_flag(), "failed": failed_flag()})
+    """Rows that begin or end a streak of failures or end their segment, with the nearest such rows in the segment.
+
+    ``rn`` is the place in the segment. All other rows only count, and their number shows in the places of those kept.
+    """
+    in_project = named(history).dropna(subset=["owner", "repo"])
+    rows = with_segments(in_project, hours=LONG_SEGMENT).withColumns({"passed": passed_flag(), "failed": failed_flag()})
     ahead = Window.partitionBy(*_SEGMENT).orderBy(*time_order())
     back = Window.partitionBy(*_SEGMENT).orderBy(*_reversed(["run_at", "run_id", "position", "id"]))
     rows = rows.withColumn("rn", F.row_number().over(ahead)).withColumns(
         {
+            "is_last": F.lead(F.lit(True)).over(ahead).isNull(),
             "previous_failed": F.lag("failed").over(ahead),
             "previous_commit": F.lag("commit_hash").over(ahead),
             "last_not_passed": F.max(F.when(~F.col("passed"), F.col("rn"))).over(ahead.rowsBetween(Window.unboundedPreceding, -1)),
         }
     )
+    rows = rows.where((F.col("rn") == 1) | F.col("is_last") | ~F.col("failed").eqNullSafe(F.col("previous_failed")))
     end = F.when(~F.col("failed"), F.struct(F.col("rn").cast("long").alias("seq"), "run_id", "commit_hash"))
-    return rows.withColumn("end", end).withColumn("next_end", F.min("end").over(back.rowsBetween(Window.unboundedPreceding, -1)))
+    rows = rows.withColumn("end", end).withColumn("first_end", F.min("end").over(ahead.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return rows.withColumn("next_end", F.min("end").over(back.rowsBetween(Window.unboundedPreceding, -1)))
+
+
+def _moved(end: str) -> Column:
+    """A streak's end with its place in the test instead of the segment."""
+    return F.when(F.col(end).isNotNull(), F.struct((F.col(f"{end}.seq") + F.col("offset")).alias("seq"), f"{end}.run_id", f"{end}.commit_hash"))
 
 
-def _segments(rows: DataFrame) -> DataFrame:
-    """Per segment: the rows of the test before it and in all, and the nearest streak ends outside it."""
-    summary = rows.groupBy(*_SEGMENT).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max(F.when(~F.col("passed"), F.col("rn"))).alias("own_not_passed"),
-        F.min("end").alias("own_end"),
-        F.max_by("commit_hash", "rn").alias("own_commit"),
+def _segments(rows: DataFrame, min_streak: int = MIN_STREAK) -> DataFrame:
+    """The last row of each segment and the first failures that can still count, with what lies outside their segment.
+
+    That is the number of the test's rows before the segment and in all, and the nearest streak ends outside it.
+    """
+    starts = F.col("failed") & ((F.col("rn") == 1) | ~F.col("previous_failed"))
+    passes, failures = F.col("rn") - 1 - F.col("last_not_passed"), F.col("next_end.seq") - F.col("rn")
+    enough = F.coalesce(passes >= min_streak, F.lit(True)) & F.coalesce(failures >= min_streak, F.lit(True))
+    rows = rows.withColumn("starts", F.coalesce(starts & enough, F.lit(False))).where("starts OR is_last")
+    # What is decided inside its segment needs no other row, so a test with many regressions is not gathered in one task.
+    decided = ~F.col("is_last") & passes.isNotNull() & failures.isNotNull()
+    whole = Window.partitionBy(*TEST_KEY, "decided_in")
+    # In either direction a segment's last row comes after its other rows, which so see other segments only.
+    earlier = whole.orderBy(*SEGMENT_COLUMNS, "rn")
+    later = whole.orderBy(*(F.desc(c) for c in SEGMENT_COLUMNS), "rn")
+    earlier_rows, later_rows = (w.rowsBetween(Window.unboundedPreceding, -1) for w in (earlier, later))
+    last = F.col("is_last")
+    not_passed = F.greatest("last_not_passed", F.when(~F.col("passed"), F.col("rn")))
+    placed = rows.withColumn("decided_in", F.when(decided, F.struct(*SEGMENT_COLUMNS))).withColumns(
+        {"offset": F.coalesce(F.sum(F.when(last, F.col("rn"))).over(earlier_rows), F.lit(0)), "total": F.sum(F.when(last, F.col("rn"))).over(whole)}
     )
-    whole = Window.partitionBy(*TEST_KEY)
-    ahead = whole.orderBy(*SEGMENT_COLUMNS)
-    earlier = ahead.rowsBetween(Window.unboundedPreceding, -1)
-    later = whole.orderBy(*_reversed(list(SEGMENT_COLUMNS))).rowsBetween(Window.unboundedPreceding, -1)
-    placed = summary.withColumns({"offset": F.coalesce(F.sum("n").over(earlier), F.lit(0)), "total": F.sum("n").over(whole)})
-    end = F.when(F.col("own_end").isNotNull(), F.struct((F.col("own_end.seq") + F.col("offset")).alias("seq"), "own_end.run_id", "own_end.commit_hash"))
-    return placed.select(
-        *_SEGMENT,
-        "offset",
-        "total",
-        F.max(F.col("own_not_passed") + F.col("offset")).over(earlier).alias("earlier_not_passed"),
-        F.min(end).over(later).alias("later_end"),
-        F.lag("own_commit").over(ahead).alias("earlier_commit"),
+    return placed.withColumns(
+        {
+            "earlier_not_passed": F.max(F.when(last, not_passed + F.col("offset"))).over(earlier_rows),
+            "later_end": F.min(F.when(last, _moved("first_end"))).over(later_rows),
+            "earlier_commit": F.last(F.when(last, F.struct("commit_hash")), ignorenulls=True).over(earlier_rows)["commit_hash"],
+        }
     )
 
 
@@ -69,15 +88,12 @@ def regressions(history: DataFrame, min_streak: int = MIN_STREAK) -> DataFrame:
     """One row per streak of at least ``min_streak`` failures right after one of at least ``min_streak`` passes.
 
     It names the run and commit that broke the test, the last good commit, and the run and commit that
-    repaired it (null while the test still fails). Rows stored twice count twice; nameless rows are ignored.
+    repaired it (null while the test still fails). Rows stored twice count twice; rows without a name or a project are ignored.
     """
-    rows = _marked_rows(history)
-    starts = rows.where(F.col("failed") & ((F.col("rn") == 1) | ~F.col("previous_failed")))
-    found = starts.join(_segments(rows), _SEGMENT)
+    found = _segments(_marked_rows(history), min_streak).where("starts")
     seq = F.col("offset") + F.col("rn")
     last_not_passed = F.coalesce(F.col("last_not_passed") + F.col("offset"), "earlier_not_passed", F.lit(0))
-    own_end = F.struct((F.col("next_end.seq") + F.col("offset")).alias("seq"), "next_end.run_id", "next_end.commit_hash")
-    found = found.withColumn("end", F.when(F.col("next_end").isNotNull(), own_end).otherwise(F.col("later_end")))
+    found = found.withColumn("end", F.coalesce(_moved("next_end"), "later_end"))
     found = found.withColumns(
         {"passes": seq - 1 - last_not_passed, "failures": (F.coalesce("end.seq", F.col("total") + 1) - seq).cast("bigint")}
     )

@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flakewatch import jobs
 from flakewatch.functions import overlaps
@@ -130,6 +131,31 @@ def test_only_lasting_failures_after_lasting_passes_are_regressions(spark):
     }
 
 
+def test_regressions_match_a_walk_over_each_test(spark):
+    # Made-up tests that keep a status for a while; some rows have no name, commit or time, and some are stored twice.
+    rng = random.Random(5)
+    rows, status = [], "P"
+    for test in ["a", "b", "c", "d", None]:
+        for k in range(150):
+            status = rng.choice("PF") if rng.random() < 0.3 else status
+            rows.append((test, 300 * k, status, None if k > 120 else k * rng.choice([9, 10]), rng.choice([None, f"c{k}"])))
+    table = history(spark, rows)
+    table = table.union(table.where("id % 7 = 0"))
+    expected = set()
+    place = lambda r: (r.run_at is None, r.run_at or START, r.run_id, r.position, r.id)
+    for test in "abcd":
+        walk = sorted((r for r in table.collect() if r.test_name == test), key=place)
+        streaks = [list(g) for _, g in itertools.groupby(walk, key=lambda r: r.status)]
+        for good, bad, after in zip(streaks, streaks[1:], [*streaks[2:], None]):
+            if bad[0].status == "Failed" and len(good) >= 3 and len(bad) >= 3:
+                fixed = (after[0].run_id, after[0].commit_hash) if after else (None, None)
+                expected.add((bad[0].id, test, bad[0].run_id, bad[0].commit_hash, good[-1].commit_hash, len(bad), *fixed))
+    table = table.union(table.withColumn("owner", F.lit(None).cast("string")))  # rows without a project belong to no test
+    found = regressions.regressions(table).drop("owner", "repo", "broke_at").collect()
+    assert len(expected) > 20 and len(found) == len(expected)
+    assert {tuple(r) for r in found} == expected
+
+
 def test_runs_are_compared_with_the_run_before(spark):
     runs = {1: "aP bF cF dP", 2: "aF bP cF eP", 9: "aF", 4: "aP zF"}
     times = {1: 0, 2: 0, 9: 50, 4: None}

@@ -88,6 +88,12 @@ def test_regressions_sum_up_few_segments(hourly):
     assert regressions._segments(regressions._marked_rows(hourly)).count() <= 4
 
 
+def test_regressions_read_the_shuffled_history_once(hourly):
+    plan = _plan(regressions.regressions(hourly))
+    assert not [line for line in plan if "Join" in line or "ReusedExchange" in line]
+    assert len([line for line in plan if "Exchange hashpartitioning" in line and "seg_hour" in line]) == 1
+
+
 def test_triage_groups_no_rows_by_test(hourly):
     plan = _plan(run_comparison.failed_run_triage(hourly))
     assert not [line for line in plan if "Aggregate(keys" in line and "test_name" in line.split("functions")[0]]
