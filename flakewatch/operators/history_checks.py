Drop rows inside streaks before flips are looked for

Symptom: flip_events wrote and read 693 MB of shuffle data for 8.4 million history rows.
Evidence: The rows and the summary of their segments were shuffled apart, as only the rows carry the commit; most rows have the same status as both neighbours and can't be a flip.
Fix: One shuffle orders each test's rows and leaves out those between two of the same status. The existing search for status changes runs on the 1.8 million rows left, and its two sides now share one shuffle.
Effect: at 1 GB of input CPU 1338 -> 863 s, shuffle 9.08 -> 6.51 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.40 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 338 -> 348 MB; at 6 GB of input CPU 5948 -> 3552 s, shuffle 54.65 -> 39.37 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 2.37 GB, longest task 38 -> 46 s, peak JVM execution memory of a task 709 -> 671 MB; with hot keys, at 1 GB of input CPU 1173 -> 861 s, shuffle 9.18 -> 6.57 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.43 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 338 -> 348 MB.

@@ -28,6 +28,7 @@ from flakewatch.operators.sequence import (
     ordered_rows,
     row_transitions,
     segment_summaries,
+    streak_borders,
     test_totals,
 )
 from flakewatch.schemas import HISTORY, RUN_KEY, TEST_KEY
@@ -36,7 +37,9 @@ from flakewatch.schemas import HISTORY, RUN_KEY, TEST_KEY
 def flip_events(history: DataFrame, tiebreak: Sequence[str] | None = None) -> DataFrame:
     """Every execution whose status differs from the test's previous execution."""
     tb = default_tiebreak(history) if tiebreak is None else tuple(tiebreak)
-    rows = row_transitions(named(history), TEST_KEY, tb)
+    borders = streak_borders(named(history), TEST_KEY, tb)
+    # Ordered by commit last, the segments' summaries need the same columns as the rows, so one shuffle serves both.
+    rows = row_transitions(borders, TEST_KEY, (*tb, "commit_hash"))
     flips = rows.where(F.col("prev_passed").isNotNull() & (F.col("prev_passed") != F.col("passed")))
     return flips.select(
         "id",

@@ -194,6 +194,18 @@ def last_status(stitched: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def streak_borders(df: DataFrame, key: Sequence[str], tiebreak: Sequence[str] = ("id",)) -> DataFrame:
+    """Rows without those whose neighbours in their segment both have the same status.
+
+    Between the rows left, each test's status changes at the same places and between the same runs as before.
+    """
+    w = Window.partitionBy(*key, *SEGMENT_COLUMNS).orderBy(*time_order(tiebreak))
+    status = F.col("status")
+    inside = (F.lag("status").over(w) == status) & (F.lead("status").over(w) == status)
+    rows = with_segments(df, hours=LONG_SEGMENT).withColumn("inside", inside)
+    return rows.where(~F.coalesce("inside", F.lit(False))).select(*df.columns)
+
+
 def row_transitions(
     df: DataFrame,
     key: Sequence[str],

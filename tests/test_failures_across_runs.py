@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flakewatch import jobs
 from flakewatch.functions import overlaps
-from flakewatch.operators import cofailures, regressions, run_comparison
+from flakewatch.operators import cofailures, history_checks, regressions, run_comparison
 from flakewatch.schemas import HISTORY
 
 import oracle
@@ -131,8 +131,11 @@ def test_only_lasting_failures_after_lasting_passes_are_regressions(spark):
     }
 
 
-def test_regressions_match_a_walk_over_each_test(spark):
-    # Made-up tests that keep a status for a while; some rows have no name, commit or time, and some are stored twice.
+def odd_history(spark):
+    """Made-up tests that keep a status for a while; some rows lack name, commit, time or owner, and some are stored twice.
+
+    Also each test's rows in time order, without those that belong to no test.
+    """
     rng = random.Random(5)
     rows, status = [], "P"
     for test in ["a", "b", "c", "d", None]:
@@ -141,21 +144,35 @@ def test_regressions_match_a_walk_over_each_test(spark):
             rows.append((test, 300 * k, status, None if k > 120 else k * rng.choice([9, 10]), rng.choice([None, f"c{k}"])))
     table = history(spark, rows)
     table = table.union(table.where("id % 7 = 0"))
+    ordered = sorted(table.collect(), key=lambda r: (r.run_at is None, r.run_at or START, r.run_id, r.position, r.id))
+    return table.union(table.withColumn("owner", F.lit(None).cast("string"))), [[r for r in ordered if r.test_name == test] for test in "abcd"]
+
+
+def test_regressions_match_a_walk_over_each_test(spark):
+    table, walks = odd_history(spark)
     expected = set()
-    place = lambda r: (r.run_at is None, r.run_at or START, r.run_id, r.position, r.id)
-    for test in "abcd":
-        walk = sorted((r for r in table.collect() if r.test_name == test), key=place)
+    for walk in walks:
         streaks = [list(g) for _, g in itertools.groupby(walk, key=lambda r: r.status)]
         for good, bad, after in zip(streaks, streaks[1:], [*streaks[2:], None]):
             if bad[0].status == "Failed" and len(good) >= 3 and len(bad) >= 3:
                 fixed = (after[0].run_id, after[0].commit_hash) if after else (None, None)
-                expected.add((bad[0].id, test, bad[0].run_id, bad[0].commit_hash, good[-1].commit_hash, len(bad), *fixed))
-    table = table.union(table.withColumn("owner", F.lit(None).cast("string")))  # rows without a project belong to no test
+                expected.add((bad[0].id, bad[0].test_name, bad[0].run_id, bad[0].commit_hash, good[-1].commit_hash, len(bad), *fixed))
     found = regressions.regressions(table).drop("owner", "repo", "broke_at").collect()
     assert len(expected) > 20 and len(found) == len(expected)
     assert {tuple(r) for r in found} == expected
 
 
+def test_flips_match_a_walk_over_each_test(spark):
+    table, walks = odd_history(spark)
+    expected = {
+        (row.id, row.test_name, row.run_id, row.commit_hash, before.run_id, f"to_{row.status.lower()}")
+        for walk in walks for before, row in itertools.pairwise(walk) if before.status != row.status
+    }
+    found = history_checks.flip_events(table).drop("owner", "repo", "run_at").collect()
+    assert len(expected) > 50 and len(found) == len(expected)
+    assert {tuple(r) for r in found} == expected
+
+
 def test_runs_are_compared_with_the_run_before(spark):
     runs = {1: "aP bF cF dP", 2: "aF bP cF eP", 9: "aF", 4: "aP zF"}
     times = {1: 0, 2: 0, 9: 50, 4: None}

@@ -8,6 +8,7 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from flakewatch.operators import cofailures, forecast, history_checks, regressions, requests, run_comparison, scoring, sequence
 from flakewatch.plans import report
@@ -80,6 +81,22 @@ def test_transitions_shuffle_the_history_once_and_keep_rows_without_run(spark, h
     assert ["ReusedExchange" in line for line in plan if "REPARTITION_BY_COL" in line].count(False) == 1
 
 
+def test_flips_shuffle_the_history_once(hourly):
+    found = history_checks.flip_events(hourly)
+    assert found.count() == 190
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()
+    assert ["ReusedExchange" in line for line in plan if "REPARTITION_BY_COL" in line] == [False, True]
+    assert len([line for line in plan if "Scan" in line]) == 1
+
+
+def test_streak_borders_leave_out_rows_between_equal_ones(spark, hourly):
+    steady = hourly.withColumn("status", F.expr("CASE WHEN run_id BETWEEN 10 AND 19 THEN 'Failed' WHEN run_id = 50 THEN NULL ELSE 'Passed' END"))
+    left = sequence.streak_borders(steady.where("test_name = 't0'"), ("owner", "repo", "test_name"))
+    # A new segment begins after 72 hours.
+    assert sorted(r.run_id for r in left.collect()) == [0, 9, 10, 19, 20, 49, 50, 51, 71, 72, 95]
+
+
 def test_dedup_sorts_no_part_of_the_input(hourly):
     assert _dealt_out_first(history_checks.history_dedup(hourly))
 
